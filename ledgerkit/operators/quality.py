@@ -47,13 +47,15 @@ def row_checks(spec: TableSpec) -> list[Check]:
     return checks
 
 
-def check_counts(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] | None = None) -> list[tuple[str, str, int]]:
-    """Count the distinct rows breaking each check of ``spec``.
-
-    One job: the rows are grouped by key (the partial aggregate folds the
-    per-row flags), then a global aggregate sums flags and counts the rows of
-    keys seen more than once.  NULL passes every rule but not-null, because a
-    NULL predicate is not counted.
+def check_report(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] | None = None) -> DataFrame:
+    """Count the distinct rows breaking each check of ``spec``, as a DataFrame.
+
+    Columns ``table_name, check_name, column_name, bad_rows``, one row per
+    check, including checks with no bad row.  The rows are grouped by key
+    (the partial aggregate folds the per-row flags before the shuffle), then
+    one global aggregate sums the flags and counts the rows of keys seen on
+    more than one row.  NULL passes every rule but not-null, as a NULL
+    predicate is not counted.
     """
     key = tuple(key if key is not None else spec.key)
     checks = row_checks(spec)
@@ -65,14 +67,26 @@ def check_counts(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] |
             F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("_dup"),
         )
     else:
-        totals = distinct_rows.agg(*flags) if flags else None
-    out: list[tuple[str, str, int]] = []
-    row = totals.collect()[0] if totals is not None else None
-    for i, c in enumerate(checks):
-        out.append((c.check_name, c.column_name, int(row[f"_c{i}"] or 0)))
+        totals = distinct_rows.agg(*flags, F.count(F.lit(1)).alias("_rows"))
+    entries = [
+        F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"), F.col(f"_c{i}").alias("bad"))
+        for i, c in enumerate(checks)
+    ]
     if key:
-        out.append(("unique_key", ",".join(key), int(row["_dup"] or 0)))
-    return out
+        entries.append(
+            F.struct(F.lit("unique_key").alias("check_name"), F.lit(",".join(key)).alias("column_name"), F.col("_dup").alias("bad"))
+        )
+    return totals.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(spec.name).alias("table_name"),
+        F.col("e.check_name").alias("check_name"),
+        F.col("e.column_name").alias("column_name"),
+        F.coalesce(F.col("e.bad"), F.lit(0)).cast("bigint").alias("bad_rows"),
+    )
+
+
+def check_counts(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] | None = None) -> list[tuple[str, str, int]]:
+    """The check report of one table collected as ``(check, column, bad rows)``."""
+    return [(r.check_name, r.column_name, int(r.bad_rows)) for r in check_report(distinct_rows, spec, key).collect()]
 
 
 def validate(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] | None = None) -> None:

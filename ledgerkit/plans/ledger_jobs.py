@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.dates import as_date, day_list, lit_date, report_period
+from ledgerkit.functions.dates import day_list, report_period
 from ledgerkit.functions.money import to_rubles
 from ledgerkit.operators.temporal import lookup_at, rate_lookup
 from ledgerkit.plans import balances as bal
@@ -108,7 +108,7 @@ def account_turnover_range(
 def late_posting_recompute(
     spark: SparkSession,
     source_dir: str,
-    cutoff: dt.datetime = dt.datetime(2018, 7, 1),
+    cutoff: dt.datetime = dt.datetime(2018, 7, 1, tzinfo=dt.timezone.utc),
     before: dt.date = dt.date(2018, 6, 30),
 ) -> DataFrame:
     """Recompute turnover for the days touched by postings that arrived late.
@@ -124,7 +124,7 @@ def late_posting_recompute(
     days = sorted(r.oper_date for r in late.select("oper_date").distinct().collect())
     turn.recompute_days(p.wh, postings, p.accounts, p.src.md_exchange_rate_d, days)
     if not days:
-        return turn.read_turnover(p.wh, before).limit(0)
+        return spark.createDataFrame([], DM_ACCOUNT_TURNOVER_F.schema).select(*turn.TURNOVER_OUT)
     return p.turnover_mart().filter(F.col("on_date").isin(days)).select(*turn.TURNOVER_OUT)
 
 
@@ -363,26 +363,43 @@ def seed_day_rows(wh: Warehouse) -> DataFrame:
     return bal.read_balances(wh, SEED_DAY, SEED_DAY)
 
 
-__all__ = [
-    "LedgerPipeline",
-    "account_turnover_day",
-    "account_turnover_range",
-    "late_posting_recompute",
-    "posting_rate_lookup",
-    "orphan_posting_accounts",
-    "opening_balance_seed",
-    "account_balance_range",
-    "account_balance_range_same_day",
-    "account_balance_day",
-    "balance_daily_catchup",
-    "account_statement",
-    "f101_opening",
-    "f101_turnover",
-    "f101_closing",
-    "ledger_month_close",
-    "f101_report",
-    "f101_report_same_day",
-    "f101_report_monthly",
-    "lit_date",
-    "as_date",
-]
+# -- resumable backfill ------------------------------------------------------
+
+BACKFILL_EVENT = "backfill"
+
+
+def last_complete_day(wh: Warehouse) -> dt.date | None:
+    """The last day a backfill recorded as fully written, from the audit log.
+
+    A chunk is recorded only after both marts' slices of it committed, so a
+    day after the recorded one may be partly written and is rewritten.
+    """
+    log = wh.audit_log().filter((F.col("event") == BACKFILL_EVENT) & (F.col("status") == "COMPLETED"))
+    row = log.agg(F.max(F.to_date(F.regexp_extract("value", r"through: (\d{4}-\d{2}-\d{2})", 1))).alias("d")).first()
+    return row["d"] if row else None
+
+
+def backfill_ledger(
+    p: LedgerPipeline, start: dt.date = YEAR_START, end: dt.date = YEAR_END, chunk_days: int = 92
+) -> None:
+    """Fill turnover and balances from the last complete day onwards, in chunks.
+
+    Each chunk replaces its days in the turnover mart, then in the balance
+    mart (seeded from the mart's slice of the day before the chunk), then
+    records its last day in the audit log.  A rerun after a stop resumes
+    after the last recorded day, rewriting any partly written day, and
+    writes no day twice.
+    """
+    last = last_complete_day(p.wh)
+    if last is None:
+        first = start
+        p.fill_turnover(POSTINGS_START, start - dt.timedelta(days=1))
+        p.fill_seed(start - dt.timedelta(days=1))
+    else:
+        first = last + dt.timedelta(days=1)
+    while first <= end:
+        chunk_end = min(end, first + dt.timedelta(days=chunk_days - 1))
+        p.fill_turnover(first, chunk_end)
+        p.fill_balances(first, chunk_end)
+        p.wh.audit([(BACKFILL_EVENT, DM_ACCOUNT_BALANCE_F.name, "dm", "COMPLETED", f"through: {chunk_end}")])
+        first = chunk_end + dt.timedelta(days=1)

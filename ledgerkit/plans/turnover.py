@@ -90,7 +90,15 @@ def account_turnover(
     missing rate or a NULL rate converts at 1.
     """
     end = start if end is None else end
-    sums = account_day_sums(postings, start, end)
+    return convert_sums(account_day_sums(postings, start, end), accounts, rates)
+
+
+def convert_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ruble amounts to ``(on_date, account_rk, credit_amount, debet_amount)`` sums.
+
+    Two account versions or two rates valid on one day for one row fail the
+    job that evaluates the result.
+    """
     versions = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "currency_rk").dropDuplicates()
     with_version = lookup_at(
         sums, versions, "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["currency_rk"]
@@ -120,9 +128,9 @@ def account_turnover(
     return checked.select(
         "on_date",
         "account_rk",
-        "credit_amount",
+        F.col("credit_amount").cast(MONEY).alias("credit_amount"),
         to_rubles("credit_amount", "rate").alias("credit_amount_rub"),
-        "debet_amount",
+        F.col("debet_amount").cast(MONEY).alias("debet_amount"),
         to_rubles("debet_amount", "rate").alias("debet_amount_rub"),
     )
 

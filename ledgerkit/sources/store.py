@@ -112,9 +112,9 @@ class Warehouse:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(spec))
         )
-        written = {tuple(r) for r in obs.get["written"]}
         if slices is None:
             return
+        written = self._observed_slices(obs, df)
         empty = [tuple(s) for s in slices if tuple(s) not in written]
         if not empty:
             return
@@ -128,6 +128,20 @@ class Warehouse:
                 sub = "/".join(f"{c}={v}" for c, v in zip(cols, values))
                 blank.write.mode("overwrite").parquet(f"{self.path(spec)}/{sub}")
 
+    @staticmethod
+    def _observed_slices(obs: Observation, df: DataFrame) -> set[tuple]:
+        """The slice values a write produced, from its observed metrics.
+
+        A write of no rows reports no metrics; that case is confirmed with an
+        emptiness check so that a written slice is never taken for empty.
+        """
+        try:
+            return {tuple(r) for r in obs.get["written"]}
+        except Exception:
+            if df.isEmpty():
+                return set()
+            raise
+
     def _existing_slices(self, spec: TableSpec) -> set[tuple]:
         if not self.exists(spec):
             return set()
@@ -145,6 +159,10 @@ class Warehouse:
         self._staged.append(path)
         return conform_columns(self.spark.read.parquet(path), spec)
 
+    def next_seq(self) -> int:
+        self._seq += 1
+        return self._seq
+
     # -- audit -----------------------------------------------------------
 
     def audit(self, events: Sequence[tuple[str, str, str, str, str | None]]) -> None:
@@ -152,8 +170,7 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = []
         for event, obj, schema, status, value in events:
-            self._seq += 1
-            rows.append((self.run_id, self._seq, now, event, obj, schema, status, value))
+            rows.append((self.run_id, self.next_seq(), now, event, obj, schema, status, value))
         self.spark.createDataFrame(rows, DATA_LOGS.schema).coalesce(1).write.mode("append").parquet(
             self.path(DATA_LOGS)
         )
