@@ -7,9 +7,10 @@ side), restarts from 0.  Each unbroken run of days is a *segment*, and the
 balance is the running sum of signed turnover within it.
 
 All rows of an account meet in one partition: the inputs are hash
-partitioned by account once, and the per-day aggregate and the window reuse
-that partitioning.  An account holds at most one row per day of the range,
-so no partition grows with the number of postings, however skewed.
+partitioned by account once and sorted once, and every window pass reuses
+that partitioning and order.  An account holds at most two rows per day of
+the range (its balance and its turnover of the day, already aggregated), so
+no partition grows with the number of postings, however skewed.
 """
 
 from __future__ import annotations
@@ -46,9 +47,17 @@ def running_balance(
 
     ``day_rows``: ``account_rk, on_date, sign`` (sign +1, -1 or NULL), one
     row per account and valid day.  ``seed``: ``account_rk, balance_out,
-    balance_out_rub`` of ``start - 1``.  ``turnover``: the turnover mart.
-    With ``turnover_lag=1`` day D adds the turnover of D - 1, and only when
-    the account has a row on D - 1; with 0 it adds the turnover of D.
+    balance_out_rub`` of ``start - 1``.  ``turnover``: the turnover mart,
+    one row per account and day.  With ``turnover_lag=1`` day D adds the
+    turnover of D - 1, and only when the account has a row on D - 1; with 0
+    it adds the turnover of D.
+
+    Seed, day and turnover rows are sorted together once per account, each
+    turnover row placed just before the day row of the day it applies to
+    (its ``on_date + turnover_lag``).  Three window passes over that order
+    follow: offsets (the turnover and the previous row of each day), running
+    sums, and the sum at each segment start.  There is no join and no
+    aggregate, so the rows are shuffled once, by account.
     """
     if turnover_lag not in (0, 1):
         raise ValueError("turnover_lag must be 0 or 1")
@@ -56,13 +65,15 @@ def running_balance(
     seed_day = s - dt.timedelta(days=1)
     null_money = F.lit(None).cast(MONEY)
     null_delta = F.lit(None).cast(DELTA)
+    null_sign = F.lit(None).cast("int")
+    # Row kinds, in their order within one account and day.
+    TURN, SEED, DAY = 0, 1, 2
 
     days = day_rows.filter(F.col("on_date").between(F.lit(s), F.lit(e))).select(
         "account_rk",
         "on_date",
+        F.lit(DAY).alias("_kind"),
         F.col("sign").cast("int").alias("sign"),
-        F.lit(1).alias("_day"),
-        F.lit(0).alias("_seed"),
         null_money.alias("_seed_bal"),
         null_money.alias("_seed_rub"),
         null_delta.alias("_d"),
@@ -71,94 +82,100 @@ def running_balance(
     seeds = seed.select(
         "account_rk",
         F.lit(seed_day).alias("on_date"),
-        F.lit(None).cast("int").alias("sign"),
-        F.lit(0).alias("_day"),
-        F.lit(1).alias("_seed"),
+        F.lit(SEED).alias("_kind"),
+        null_sign.alias("sign"),
         F.col("balance_out").cast(MONEY).alias("_seed_bal"),
         F.col("balance_out_rub").cast(MONEY).alias("_seed_rub"),
         null_delta.alias("_d"),
         null_delta.alias("_d_rub"),
     )
-    shifted = F.date_add(F.col("on_date"), turnover_lag)
-    moves = turnover.filter(
-        F.col("on_date").between(F.lit(s - dt.timedelta(days=turnover_lag)), F.lit(e - dt.timedelta(days=turnover_lag)))
-    ).select(
+    lag_days = dt.timedelta(days=turnover_lag)
+    moves = turnover.filter(F.col("on_date").between(F.lit(s - lag_days), F.lit(e - lag_days))).select(
         "account_rk",
-        shifted.alias("on_date"),
-        F.lit(None).cast("int").alias("sign"),
-        F.lit(0).alias("_day"),
-        F.lit(0).alias("_seed"),
+        F.date_add(F.col("on_date"), turnover_lag).alias("on_date"),
+        F.lit(TURN).alias("_kind"),
+        null_sign.alias("sign"),
         null_money.alias("_seed_bal"),
         null_money.alias("_seed_rub"),
         (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0))).cast(DELTA).alias("_d"),
         (F.coalesce("debet_amount_rub", F.lit(0)) - F.coalesce("credit_amount_rub", F.lit(0))).cast(DELTA).alias("_d_rub"),
     )
+    rows = days.unionByName(seeds).unionByName(moves)
 
-    per_day = (
-        days.unionByName(seeds)
-        .unionByName(moves)
-        .repartition("account_rk")
-        .groupBy("account_rk", "on_date")
-        .agg(
-            F.sum("_day").alias("_days"),
-            F.max("_seed").alias("_seed"),
-            F.max("sign").alias("sign"),
-            F.max("_seed_bal").alias("_seed_bal"),
-            F.max("_seed_rub").alias("_seed_rub"),
-            F.sum("_d").cast(DELTA).alias("_d"),
-            F.sum("_d_rub").cast(DELTA).alias("_d_rub"),
-        )
-        .filter((F.col("_days") > 0) | (F.col("_seed") == 1))
-        .filter(
-            fail_if(
-                F.col("_days") > 1,
-                F.concat(
-                    F.lit("two account versions valid on one day: "),
-                    F.col("account_rk").cast("string"),
-                    F.lit(" "),
-                    F.col("on_date").cast("string"),
-                ),
-            )
-        )
-    )
-
-    w = Window.partitionBy("account_rk").orderBy("on_date")
+    w = Window.partitionBy("account_rk").orderBy("on_date", "_kind")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_seed = F.col("_seed") == 1
-    null_row = (~is_seed) & F.col("sign").isNull()
-    has_prev = F.lag("on_date").over(w) == F.date_sub(F.col("on_date"), 1)
-    prev_null = F.lag(null_row.cast("int")).over(w) == 1
-
-    def increment(seed_col: str, delta_col: str) -> Column:
-        moved = F.coalesce(F.col(delta_col), F.lit(0).cast(DELTA))
-        if turnover_lag == 1:
-            moved = F.when(F.col("_has_prev"), moved).otherwise(F.lit(0).cast(DELTA))
+    kind = F.col("_kind")
+
+    # Pass 1: offsets.  Before a day row sits at most one turnover row (its
+    # own day's), so the previous seed or day row is one or two rows back.
+    p1k, p1d, p1s = F.lag("_kind", 1).over(w), F.lag("on_date", 1).over(w), F.lag("sign", 1).over(w)
+    p2k, p2d, p2s = F.lag("_kind", 2).over(w), F.lag("on_date", 2).over(w), F.lag("sign", 2).over(w)
+    p1_delta, p1_delta_rub = F.lag("_d", 1).over(w), F.lag("_d_rub", 1).over(w)
+    offsets = rows.select(
+        "*",
+        p1k.alias("_p1k"), p1d.alias("_p1d"), p1s.alias("_p1s"),
+        p2k.alias("_p2k"), p2d.alias("_p2d"), p2s.alias("_p2s"),
+        p1_delta.alias("_p1_d"), p1_delta_rub.alias("_p1_d_rub"),
+    ).filter(kind != TURN)
+
+    own_turn = (F.col("_p1k") == TURN) & (F.col("_p1d") == F.col("on_date"))
+    prev_kind = F.when(own_turn, F.col("_p2k")).otherwise(F.col("_p1k"))
+    prev_date = F.when(own_turn, F.col("_p2d")).otherwise(F.col("_p1d"))
+    prev_sign = F.when(own_turn, F.col("_p2s")).otherwise(F.col("_p1s"))
+    has_prev = F.coalesce((prev_kind != TURN) & (prev_date == F.date_sub(F.col("on_date"), 1)), F.lit(False))
+    prev_null = F.coalesce((prev_kind == DAY) & prev_sign.isNull(), F.lit(False))
+    moved = F.when(own_turn, F.col("_p1_d")).otherwise(F.lit(0).cast(DELTA))
+    moved_rub = F.when(own_turn, F.col("_p1_d_rub")).otherwise(F.lit(0).cast(DELTA))
+    if turnover_lag == 1:
+        moved = F.when(has_prev, moved).otherwise(F.lit(0).cast(DELTA))
+        moved_rub = F.when(has_prev, moved_rub).otherwise(F.lit(0).cast(DELTA))
+    duplicate = (kind == DAY) & (F.col("_p1k") == DAY) & (F.col("_p1d") == F.col("on_date"))
+    is_seed = kind == SEED
+
+    def increment(seed_col: str, delta: Column) -> Column:
         return (
             F.when(is_seed, F.coalesce(F.col(seed_col), F.lit(0).cast(MONEY)))
-            .otherwise(F.coalesce(_signed(F.col("sign"), moved), F.lit(0)))
+            .otherwise(F.coalesce(_signed(F.col("sign"), delta), F.lit(0)))
             .cast(RUNNING)
         )
 
-    staged = (
-        per_day.withColumn("_has_prev", F.coalesce(has_prev, F.lit(False)))
-        .withColumn("_new_seg", (~F.col("_has_prev")) | F.coalesce(prev_null, F.lit(False)))
-        .withColumn("_inc", increment("_seed_bal", "_d"))
-        .withColumn("_inc_rub", increment("_seed_rub", "_d_rub"))
-        .withColumn("_cum", F.sum("_inc").over(upto).cast(RUNNING))
-        .withColumn("_cum_rub", F.sum("_inc_rub").over(upto).cast(RUNNING))
+    flagged = offsets.filter(
+        fail_if(
+            duplicate,
+            F.concat(
+                F.lit("two account versions valid on one day: "),
+                F.col("account_rk").cast("string"),
+                F.lit(" "),
+                F.col("on_date").cast("string"),
+            ),
+        )
+    ).select(
+        "account_rk",
+        "on_date",
+        "_kind",
+        "sign",
+        ((~has_prev) | prev_null).alias("_new_seg"),
+        increment("_seed_bal", moved).alias("_inc"),
+        increment("_seed_rub", moved_rub).alias("_inc_rub"),
+    )
+
+    # Pass 2: running sums over the account.  Pass 3: the running sum just
+    # before the latest segment start; the balance is the difference.
+    sums = flagged.select(
+        "*",
+        F.sum("_inc").over(upto).cast(RUNNING).alias("_cum"),
+        F.sum("_inc_rub").over(upto).cast(RUNNING).alias("_cum_rub"),
     )
     base = F.last(F.when(F.col("_new_seg"), F.col("_cum") - F.col("_inc")), ignorenulls=True).over(upto)
     base_rub = F.last(F.when(F.col("_new_seg"), F.col("_cum_rub") - F.col("_inc_rub")), ignorenulls=True).over(upto)
+    known = F.col("sign").isNotNull()
     return (
-        staged.withColumn("_base", base.cast(RUNNING))
-        .withColumn("_base_rub", base_rub.cast(RUNNING))
-        .filter(~is_seed)
+        sums.select("*", base.cast(RUNNING).alias("_base"), base_rub.cast(RUNNING).alias("_base_rub"))
+        .filter(F.col("_kind") == DAY)
         .select(
             "on_date",
             "account_rk",
-            F.when(F.col("sign").isNotNull(), (F.col("_cum") - F.col("_base")).cast(MONEY)).alias("balance_out"),
-            F.when(F.col("sign").isNotNull(), (F.col("_cum_rub") - F.col("_base_rub")).cast(MONEY)).alias(
-                "balance_out_rub"
-            ),
+            F.when(known, (F.col("_cum") - F.col("_base")).cast(MONEY)).alias("balance_out"),
+            F.when(known, (F.col("_cum_rub") - F.col("_base_rub")).cast(MONEY)).alias("balance_out_rub"),
         )
     )

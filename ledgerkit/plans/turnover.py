@@ -48,21 +48,25 @@ def distinct_postings(postings: DataFrame) -> DataFrame:
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
-    """Both legs of each posting: ``oper_date, account_rk, credit, debet``."""
-    zero = F.lit(None).cast(MONEY)
-    credit = postings.select(
-        "oper_date",
-        F.col("credit_account_rk").alias("account_rk"),
-        F.col("credit_amount").alias("credit"),
-        zero.alias("debet"),
-    )
-    debit = postings.select(
-        "oper_date",
-        F.col("debet_account_rk").alias("account_rk"),
-        zero.alias("credit"),
-        F.col("debet_amount").alias("debet"),
+    """Both legs of each posting: ``oper_date, account_rk, credit, debet``.
+
+    One ``explode`` of a two-element array per posting, so the postings are
+    scanned (and deduplicated) once for both sides.
+    """
+    none = F.lit(None).cast(MONEY)
+    legs = F.array(
+        F.struct(
+            F.col("credit_account_rk").alias("account_rk"),
+            F.col("credit_amount").alias("credit"),
+            none.alias("debet"),
+        ),
+        F.struct(
+            F.col("debet_account_rk").alias("account_rk"),
+            none.alias("credit"),
+            F.col("debet_amount").alias("debet"),
+        ),
     )
-    return credit.unionByName(debit)
+    return postings.select("oper_date", F.explode(legs).alias("leg")).select("oper_date", "leg.*")
 
 
 def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:

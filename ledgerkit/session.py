@@ -33,6 +33,9 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # One machine lists a few hundred day partitions faster itself than
+        # through a distributed listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     for k, v in JOB_CONF.items():
         b = b.config(k, v)
