@@ -403,3 +403,39 @@ def backfill_ledger(
         p.fill_balances(first, chunk_end)
         p.wh.audit([(BACKFILL_EVENT, DM_ACCOUNT_BALANCE_F.name, "dm", "COMPLETED", f"through: {chunk_end}")])
         first = chunk_end + dt.timedelta(days=1)
+
+
+# Reference SQL (DuckDB) for the point-in-time lookup of each posting leg.
+POSTING_RATE_LOOKUP_SQL = """
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+legs AS (SELECT oper_date, 'credit' AS side, credit_account_rk AS account_rk, credit_account_rk, debet_account_rk,
+                credit_amount AS amount FROM p
+         UNION ALL
+         SELECT oper_date, 'debit', debet_account_rk, credit_account_rk, debet_account_rk, debet_amount FROM p),
+acc AS (SELECT DISTINCT account_rk, data_actual_date, data_actual_end_date, currency_rk FROM md_account_d),
+rt AS (SELECT DISTINCT currency_rk, data_actual_date, data_actual_end_date, reduced_cource FROM md_exchange_rate_d)
+SELECT l.oper_date, l.side, l.account_rk, l.credit_account_rk, l.debet_account_rk, l.amount,
+       acc.account_rk IS NOT NULL AS account_found, acc.currency_rk,
+       COALESCE(rt.reduced_cource, CAST(1 AS DECIMAL(14,8))) AS rate,
+       CAST(l.amount * COALESCE(rt.reduced_cource, CAST(1 AS DECIMAL(14,8))) AS DECIMAL(23,8)) AS amount_rub
+FROM legs l
+LEFT JOIN acc ON acc.account_rk = l.account_rk AND l.oper_date BETWEEN acc.data_actual_date AND acc.data_actual_end_date
+LEFT JOIN rt ON rt.currency_rk = acc.currency_rk AND l.oper_date BETWEEN rt.data_actual_date AND rt.data_actual_end_date
+"""
+
+# Reference SQL (DuckDB) for accounts named by postings on days without a
+# valid version.
+ORPHAN_POSTING_ACCOUNTS_SQL = """
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+named AS (SELECT oper_date, account_rk, COUNT(*) AS posting_count FROM (
+            SELECT oper_date, credit_account_rk AS account_rk, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM p
+            UNION
+            SELECT oper_date, debet_account_rk, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM p)
+          GROUP BY ALL)
+SELECT n.oper_date, n.account_rk,
+       EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = n.account_rk) AS known_account,
+       n.posting_count
+FROM named n
+WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = n.account_rk
+                  AND n.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date)
+"""

@@ -246,3 +246,51 @@ def loan_holiday_info_duplicate_rows(spark: SparkSession, source_dir: str) -> Da
     s = _src(spark, source_dir)
     mart = loan_holiday_info(s.deal_info, s.loan_holiday, s.product)
     return duplicate_key_rows(mart, "effective_from_date", "deal_rk")
+
+
+# Reference SQL (DuckDB) for the mart over the product rows ``{products}``
+# (a table name or a subquery).
+LOAN_HOLIDAY_INFO_SQL = """
+SELECT d.deal_rk, h.effective_from_date, h.effective_to_date, d.agreement_rk, d.account_rk, d.client_rk,
+       d.department_rk, d.product_rk, p.product_name, d.deal_type_cd, d.deal_start_date, d.deal_name,
+       d.deal_num AS deal_number, d.deal_sum, h.loan_holiday_type_cd, h.loan_holiday_start_date,
+       h.loan_holiday_finish_date, h.loan_holiday_fact_finish_date, h.loan_holiday_finish_flg,
+       h.loan_holiday_last_possible_date
+FROM deal_info d
+LEFT JOIN loan_holiday h ON h.deal_rk = d.deal_rk AND h.effective_from_date = d.effective_from_date
+LEFT JOIN {products} p ON p.product_rk = d.product_rk AND p.effective_from_date = d.effective_from_date
+     AND p.product_name = d.deal_name
+"""
+
+# Reference SQL (DuckDB) for the key profile of ``{table}`` on ``{key}``;
+# ``{having}`` is empty or a HAVING clause.
+KEY_PROFILE_SQL = """
+WITH t AS (SELECT * FROM {table})
+SELECT effective_from_date, COUNT(*) AS all_{key}, COUNT(DISTINCT {key}) AS unique_{key}
+FROM t GROUP BY effective_from_date {having}
+"""
+
+# Reference SQL (DuckDB) for the rows of ``{table}`` whose ``{key}`` repeats
+# within a snapshot date.
+DUPLICATE_ROWS_SQL = """
+WITH t AS (SELECT * FROM {table})
+SELECT * FROM t WHERE {key} IN (
+    SELECT {key} FROM t WHERE {key} IS NOT NULL GROUP BY effective_from_date, {key} HAVING COUNT(*) > 1)
+"""
+
+# Reference SQL (DuckDB) for the symmetric difference of the incoming
+# snapshot of ``{day}`` and the whole product table.
+PRODUCT_SNAPSHOT_DIFF_SQL = """
+(SELECT * FROM product_v2 WHERE effective_from_date = DATE '{day}' EXCEPT SELECT * FROM product)
+UNION ALL
+(SELECT * FROM product EXCEPT SELECT * FROM product_v2 WHERE effective_from_date = DATE '{day}')
+"""
+
+# Reference SQL (DuckDB) for the product table after appending the
+# extract's snapshots of 2023-01-01 and 2023-08-11.
+LOAD_PRODUCT_SNAPSHOTS_SQL = """
+SELECT * FROM product
+UNION ALL
+SELECT product_rk, product_name, effective_from_date, effective_to_date FROM product_v2
+WHERE effective_from_date IN (DATE '2023-01-01', DATE '2023-08-11')
+"""
