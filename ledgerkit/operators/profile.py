@@ -61,3 +61,18 @@ def snapshot_diff(incoming: DataFrame, current: DataFrame) -> DataFrame:
     a = incoming.select(*cols)
     b = current.select(*cols)
     return a.subtract(b).unionByName(b.subtract(a))
+
+
+def distinct_on(df: DataFrame, keys: list[str], order: list | None = None) -> DataFrame:
+    """One row per key: the first by ``order``, else by all other columns.
+
+    Ordering by the remaining columns makes the pick deterministic, so a
+    rerun keeps the same row.  A window over the key; each key's rows sort
+    in one task.
+    """
+    from pyspark.sql import Window
+
+    rest = [c for c in df.columns if c not in keys]
+    by = order if order is not None else [F.col(c).asc_nulls_last() for c in rest]
+    w = Window.partitionBy(*keys).orderBy(*by)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")

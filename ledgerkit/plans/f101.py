@@ -70,25 +70,44 @@ def _by_ledger(rows: DataFrame, accounts: DataFrame, version_day: str, measures:
     return joined.groupBy(*PERIOD, "ledger_account").agg(*aggs)
 
 
-def f101_opening(accounts: DataFrame, balances: DataFrame, periods: DataFrame) -> DataFrame:
-    """Opening balance per ledger: balances of ``from_date - 1``, versions valid on ``from_date``."""
-    p = F.broadcast(periods.select(F.date_sub("from_date", 1).alias("on_date"), *PERIOD))
-    rows = balances.select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
+def _period_list(periods) -> list[tuple[dt.date, dt.date]]:
+    if isinstance(periods, DataFrame):
+        return [(r.from_date, r.to_date) for r in periods.select(*PERIOD).collect()]
+    return [(as_date(a), as_date(b)) for a, b in periods]
+
+
+def f101_opening(accounts: DataFrame, balances: DataFrame, periods) -> DataFrame:
+    """Opening balance per ledger: balances of ``from_date - 1``, versions valid on ``from_date``.
+
+    ``periods`` lists ``(from_date, to_date)`` pairs.  Only the mart slices
+    of the days named are read (a partition filter, not a join filter).
+    """
+    plist = _period_list(periods)
+    days = sorted({a - dt.timedelta(days=1) for a, _ in plist})
+    p = F.broadcast(periods_frame(balances.sparkSession, plist).select(F.date_sub("from_date", 1).alias("on_date"), *PERIOD))
+    rows = balances.filter(F.col("on_date").isin(days)).select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
     return _by_ledger(rows, accounts, "from_date", {"balance_out_rub": "balance_in"})
 
 
-def f101_turnover(accounts: DataFrame, turnover: DataFrame, days: DataFrame) -> DataFrame:
+def f101_turnover(accounts: DataFrame, turnover: DataFrame, periods) -> DataFrame:
     """Period debit and credit per ledger; each day joins the version valid on it."""
-    rows = turnover.select("on_date", "account_rk", "debet_amount_rub", "credit_amount_rub").join(
-        F.broadcast(days), "on_date"
+    plist = _period_list(periods)
+    days = period_days(turnover.sparkSession, plist)
+    lo, hi = min(a for a, _ in plist), max(b for _, b in plist)
+    rows = (
+        turnover.filter(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+        .select("on_date", "account_rk", "debet_amount_rub", "credit_amount_rub")
+        .join(F.broadcast(days), "on_date")
     )
     return _by_ledger(rows, accounts, "on_date", {"debet_amount_rub": "turn_deb", "credit_amount_rub": "turn_cre"})
 
 
-def f101_closing(accounts: DataFrame, balances: DataFrame, periods: DataFrame) -> DataFrame:
+def f101_closing(accounts: DataFrame, balances: DataFrame, periods) -> DataFrame:
     """Closing balance per ledger: balances of ``to_date``, versions valid on ``to_date``."""
-    p = F.broadcast(periods.select(F.col("to_date").alias("on_date"), *PERIOD))
-    rows = balances.select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
+    plist = _period_list(periods)
+    days = sorted({b for _, b in plist})
+    p = F.broadcast(periods_frame(balances.sparkSession, plist).select(F.col("to_date").alias("on_date"), *PERIOD))
+    rows = balances.filter(F.col("on_date").isin(days)).select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
     return _by_ledger(rows, accounts, "on_date", {"balance_out_rub": "balance_out"})
 
 
@@ -143,11 +162,10 @@ def f101_report(
 ) -> DataFrame:
     """Form 101 rows for each report date, from the balance and turnover marts."""
     periods = [report_period(r) for r in report_dates]
-    pf = periods_frame(spark, periods)
     return f101_assemble(
-        f101_opening(accounts, balances, pf),
-        f101_turnover(accounts, turnover, period_days(spark, periods)),
-        f101_closing(accounts, balances, pf),
+        f101_opening(accounts, balances, periods),
+        f101_turnover(accounts, turnover, periods),
+        f101_closing(accounts, balances, periods),
         chart,
     )
 

@@ -287,13 +287,12 @@ def _f101_parts(spark: SparkSession, source_dir: str, report_date: dt.date = REP
     start, end = report_period(report_date)
     p = LedgerPipeline(spark, source_dir)
     p.fill_ledger(end)
-    periods = [(start, end)]
-    return p, f101.periods_frame(spark, periods), f101.period_days(spark, periods)
+    return p, [(start, end)]
 
 
 def f101_opening(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening balance per ledger account for the period starting 2018-01-01."""
-    p, periods, _ = _f101_parts(spark, source_dir)
+    p, periods = _f101_parts(spark, source_dir)
     return f101.f101_opening(p.accounts, p.balance_mart(), periods).select(
         "ledger_account", "balance_in_rub", "balance_in_val", "balance_in_total"
     )
@@ -301,8 +300,8 @@ def f101_opening(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def f101_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debit and credit turnover per ledger account over January 2018."""
-    p, _, days = _f101_parts(spark, source_dir)
-    return f101.f101_turnover(p.accounts, p.turnover_mart(), days).select(
+    p, periods = _f101_parts(spark, source_dir)
+    return f101.f101_turnover(p.accounts, p.turnover_mart(), periods).select(
         "ledger_account",
         "turn_deb_rub",
         "turn_deb_val",
@@ -315,12 +314,35 @@ def f101_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def f101_closing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closing balance per ledger account on 2018-01-31."""
-    p, periods, _ = _f101_parts(spark, source_dir)
+    p, periods = _f101_parts(spark, source_dir)
     return f101.f101_closing(p.accounts, p.balance_mart(), periods).select(
         "ledger_account", "balance_out_rub", "balance_out_val", "balance_out_total"
     )
 
 
+def ledger_turnover_daily(
+    spark: SparkSession, source_dir: str, start: dt.date = YEAR_START, end: dt.date = YEAR_END
+) -> DataFrame:
+    """Daily debit and credit per ledger account in rubles, split ruble / foreign / total.
+
+    The daily view behind Form 101's turnover columns: each day is a one-day
+    period of the same computation, all days in one job.
+    """
+    p = LedgerPipeline(spark, source_dir)
+    p.fill_turnover(start, end)
+    days = [(day, day) for day in day_list(start, end)]
+    return f101.f101_turnover(p.accounts, p.turnover_mart(), days).select(
+        F.col("from_date").alias("on_date"),
+        "ledger_account",
+        "turn_deb_rub",
+        "turn_deb_val",
+        "turn_deb_total",
+        "turn_cre_rub",
+        "turn_cre_val",
+        "turn_cre_total",
+    )
+
+
 def ledger_month_close(spark: SparkSession, source_dir: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """Close a month: turnover per day, daily balances, then Form 101, all three marts written."""
     _, end = report_period(report_date)
@@ -439,3 +461,22 @@ FROM named n
 WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = n.account_rk
                   AND n.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date)
 """
+
+
+# Reference SQL (DuckDB) for the daily turnover per ledger account of 2018,
+# over a turnover query ``{turnover}``.
+LEDGER_TURNOVER_DAILY_SQL = """
+WITH trn AS ({turnover}),
+acc AS (SELECT DISTINCT account_rk, data_actual_date AS s, data_actual_end_date AS e, account_number, currency_code
+        FROM md_account_d)
+SELECT trn.on_date, substr(acc.account_number, 1, 5) AS ledger_account,
+       CAST(SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_rub,
+       CAST(SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_val,
+       CAST(SUM(trn.debet_amount_rub) AS DECIMAL(23,8)) AS turn_deb_total,
+       CAST(SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_rub,
+       CAST(SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_val,
+       CAST(SUM(trn.credit_amount_rub) AS DECIMAL(23,8)) AS turn_cre_total
+FROM trn JOIN acc ON acc.account_rk = trn.account_rk AND trn.on_date BETWEEN acc.s AND acc.e
+WHERE trn.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31'
+GROUP BY 1, 2
+"""

@@ -8,7 +8,9 @@ target stays as it was.
 
 The store assumes a single writer per table, as plain Parquet has no
 transactions.  Rewriting a table from a plan that reads the same table goes
-through a staging copy first.
+through a staging copy first.  Staging copies and stream checkpoints go to
+the shared folder the session names in ``spark.checkpoint.dir``, and under
+the warehouse root only when that setting is absent.
 """
 
 from __future__ import annotations
@@ -31,6 +33,16 @@ def _warehouse_base(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def empty_like(df: DataFrame) -> DataFrame:
+    """No rows, the schema of ``df``."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
+def empty_like_schema(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """No rows, the declared schema of a table."""
+    return spark.createDataFrame([], spec.schema)
+
+
 class Warehouse:
     """Tables of one warehouse root plus its audit log."""
 
@@ -40,6 +52,15 @@ class Warehouse:
         self.run_id = uuid.uuid4().hex[:12]
         self._seq = 0
         self._staged: list[str] = []
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared:
+            self.work_root = f"{shared.rstrip('/')}/ledgerkit/{self.root.rsplit('/', 1)[-1]}-{self.run_id}"
+        else:
+            self.work_root = f"{self.root}/_work"
+
+    def work_path(self, name: str) -> str:
+        """A folder for staging copies or checkpoints, unique to this warehouse object."""
+        return f"{self.work_root}/{name}"
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> Warehouse:
@@ -55,9 +76,14 @@ class Warehouse:
             return f"{self.root}/{spec}"
         return f"{self.root}/{spec.layer}/{spec.name}"
 
+    def _reader(self, spec: TableSpec) -> DataFrame:
+        # The declared schema: no inference pass, and a table written with no
+        # rows still reads, as an empty table.
+        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+
     def exists(self, spec: TableSpec) -> bool:
         try:
-            self.spark.read.parquet(self.path(spec)).schema
+            self._reader(spec)
             return True
         except AnalysisException:
             return False
@@ -65,11 +91,17 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows, or no rows with its schema if it was never written."""
         try:
-            df = self.spark.read.parquet(self.path(spec))
+            df = self._reader(spec)
         except AnalysisException:
             return self.spark.createDataFrame([], spec.schema)
         return conform_columns(df, spec)
 
+    def create_tables(self, specs: Sequence[TableSpec]) -> None:
+        """Declare each table with its typed schema if it does not exist yet."""
+        for spec in specs:
+            if not self.exists(spec):
+                self._writer(empty_like_schema(self.spark, spec), spec, "errorifexists").parquet(self.path(spec))
+
     # -- writes ----------------------------------------------------------
 
     def _writer(self, df: DataFrame, spec: TableSpec, mode: str):
@@ -145,7 +177,7 @@ class Warehouse:
     def _existing_slices(self, spec: TableSpec) -> set[tuple]:
         if not self.exists(spec):
             return set()
-        rows = self.spark.read.parquet(self.path(spec)).select(*spec.partition_by).distinct().collect()
+        rows = self._reader(spec).select(*spec.partition_by).distinct().collect()
         return {tuple(r) for r in rows}
 
     def stage(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -154,7 +186,7 @@ class Warehouse:
         This cuts the lineage, so the staged rows no longer depend on the
         table about to be replaced.
         """
-        path = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex[:8]}"
+        path = self.work_path(f"staging/{spec.name}-{uuid.uuid4().hex[:8]}")
         conform_columns(df, spec).write.mode("errorifexists").parquet(path)
         self._staged.append(path)
         return conform_columns(self.spark.read.parquet(path), spec)

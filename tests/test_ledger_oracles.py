@@ -56,3 +56,8 @@ def test_f101_same_day(spark, small_dir):
         balances=balance_sql(0, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31"
     )
     assert_same(lj.f101_report_same_day(spark, small_dir), small_dir, sql)
+
+
+def test_ledger_turnover_daily(spark, small_dir):
+    sql = lj.LEDGER_TURNOVER_DAILY_SQL.format(turnover=ACCOUNT_TURNOVER_SQL.format(start="2018-01-01", end="2018-12-31"))
+    assert_same(lj.ledger_turnover_daily(spark, small_dir), small_dir, sql)
