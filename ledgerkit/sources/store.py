@@ -150,15 +150,23 @@ class Warehouse:
         empty = [tuple(s) for s in slices if tuple(s) not in written]
         if not empty:
             return
-        existing = self._existing_slices(spec)
         data_schema = spec.schema
         for c in cols:
             data_schema = type(data_schema)([f for f in data_schema.fields if f.name != c])
         blank = self.spark.createDataFrame([], data_schema)
         for values in empty:
-            if values in existing:
-                sub = "/".join(f"{c}={v}" for c, v in zip(cols, values))
-                blank.write.mode("overwrite").parquet(f"{self.path(spec)}/{sub}")
+            sub = "/".join(f"{c}={v}" for c, v in zip(cols, values))
+            path = f"{self.path(spec)}/{sub}"
+            if self._slice_exists(path, data_schema):
+                blank.write.mode("overwrite").parquet(path)
+
+    def _slice_exists(self, path: str, schema) -> bool:
+        """Whether one slice folder exists; only the named slice is looked up."""
+        try:
+            self.spark.read.schema(schema).parquet(path)
+            return True
+        except AnalysisException:
+            return False
 
     @staticmethod
     def _observed_slices(obs: Observation, df: DataFrame) -> set[tuple]:
@@ -174,12 +182,6 @@ class Warehouse:
                 return set()
             raise
 
-    def _existing_slices(self, spec: TableSpec) -> set[tuple]:
-        if not self.exists(spec):
-            return set()
-        rows = self._reader(spec).select(*spec.partition_by).distinct().collect()
-        return {tuple(r) for r in rows}
-
     def stage(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return a reader of it.
 
