@@ -61,11 +61,13 @@ class LedgerPipeline:
             self.wh, self.src.ft_posting_f, self.accounts, self.src.md_exchange_rate_d, start, end, audit=audit
         )
 
-    def fill_seed(self, day: dt.date = SEED_DAY) -> None:
-        bal.write_seed(self.wh, self.src.ft_balance_f, self.src.md_exchange_rate_d, day)
+    def fill_seed(self, day: dt.date = SEED_DAY, audit: bool = False) -> None:
+        bal.write_seed(self.wh, self.src.ft_balance_f, self.src.md_exchange_rate_d, day, audit=audit)
 
-    def fill_balances(self, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> None:
-        bal.write_balance_range(self.wh, self.accounts, self.turnover_mart(), start, end, self.turnover_lag)
+    def fill_balances(self, start: dt.date = YEAR_START, end: dt.date = YEAR_END, audit: bool = False) -> None:
+        bal.write_balance_range(
+            self.wh, self.accounts, self.turnover_mart(), start, end, self.turnover_lag, audit=audit
+        )
 
     def fill_ledger(self, end: dt.date = YEAR_END) -> None:
         """Turnover up to ``end``, the seed, and balances for ``[2018-01-01, end]``."""
@@ -348,8 +350,8 @@ def ledger_month_close(spark: SparkSession, source_dir: str, report_date: dt.dat
     _, end = report_period(report_date)
     p = LedgerPipeline(spark, source_dir)
     p.fill_turnover(POSTINGS_START, end, audit=True)
-    p.fill_seed()
-    p.fill_balances(YEAR_START, end)
+    p.fill_seed(audit=True)
+    p.fill_balances(YEAR_START, end, audit=True)
     p.fill_f101([report_date])
     return f101.read_f101(p.wh, [report_date])
 

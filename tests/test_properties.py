@@ -213,3 +213,18 @@ def test_write_csv_reads_back(spark, tmp_path):
     write_csv(df, path)
     back = read_csv_by_position(spark, path, df.schema, sep=";")
     assert {tuple(r) for r in back.collect()} == {("a;b", ' "q" ', None), ("", "x", "036")}
+
+
+def test_month_close_audits_every_step(spark, small_dir):
+    p = ledger_jobs.LedgerPipeline(spark, small_dir)
+    p.fill_turnover(ledger_jobs.POSTINGS_START, d(2018, 1, 31), audit=True)
+    p.fill_seed(audit=True)
+    p.fill_balances(d(2018, 1, 1), d(2018, 1, 31), audit=True)
+    p.fill_f101([d(2018, 2, 1)])
+    log = p.wh.audit_log().orderBy("seq").collect()
+    calls = [r.object_name for r in log if r.event == "CALL PROCEDURE" and r.status == "COMPLETED"]
+    assert calls == ["fill_account_turnover_f", "seed_account_balance_f", "fill_account_balance_f", "fill_f101_round_f"]
+    assert len(log) == 20
+    f101_rows = [r for r in log if r.object_name in ("fill_f101_round_f", "dm_f101_round_f")]
+    assert [r.value for r in f101_rows][:3] == ["target period: 2018-01-01 - 2018-01-31"] * 3
+    assert [r.value for r in f101_rows][3:] == ["target date: 2018-01-01 - 2018-01-31"] * 2
