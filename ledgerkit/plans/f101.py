@@ -131,20 +131,54 @@ def _chart(chart: DataFrame) -> DataFrame:
     return F.broadcast(counted) if n <= CHART_BROADCAST_MAX_ROWS else counted
 
 
-def f101_assemble(opening: DataFrame, turnover: DataFrame, closing: DataFrame, chart: DataFrame) -> DataFrame:
-    """One row per ledger with an opening balance; turnover 0 and closing NULL when absent."""
+def _with_chart_at_period_end(report: DataFrame, chart: DataFrame) -> DataFrame:
+    """Report rows with chapter and characteristic of the chart row valid on ``to_date``.
+
+    A chart row holds ``[start_date, end_date]``, a NULL end being open.
+    The report is one row per period and code, a few thousand rows, so the
+    versions are joined to it directly (broadcast below the chart bound) and
+    regrouped on its key to count the matches: no valid row leaves the
+    columns NULL, two fail the job if the code is reported.
+    """
+    keys = [*PERIOD, "ledger_account"]
+    versions = chart.dropDuplicates().select(
+        F.col("ledger_account").cast("string").alias("_code"), "chapter", "characteristic", "start_date", "end_date"
+    )
+    if chart.count() <= CHART_BROADCAST_MAX_ROWS:
+        versions = F.broadcast(versions)
+    valid = (
+        (F.col("ledger_account") == F.col("_code"))
+        & (F.col("start_date") <= F.col("to_date"))
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("to_date")))
+    )
+    rest = [c for c in report.columns if c not in keys] + ["chapter", "characteristic"]
+    return (
+        report.join(versions, valid, "left")
+        .groupBy(*keys)
+        .agg(F.count("_code").alias("_chart_rows"), *[F.first(c).alias(c) for c in rest])
+    )
+
+
+def f101_assemble(
+    opening: DataFrame, turnover: DataFrame, closing: DataFrame, chart: DataFrame, chart_validity: bool = False
+) -> DataFrame:
+    """One row per ledger with an opening balance; turnover 0 and closing NULL when absent.
+
+    By default the chart is joined on the code alone; ``chart_validity``
+    takes the chart row valid on each period's last day instead.
+    """
     keys = [*PERIOD, "ledger_account"]
     zero = F.lit(0).cast(MONEY)
     turn_cols = [f"turn_{s}_{b}" for s in ("deb", "cre") for b in ("rub", "val", "total")]
-    joined = (
-        opening.join(turnover, keys, "left")
-        .join(closing, keys, "left")
-        .join(_chart(chart), "ledger_account", "left")
-        .filter(
-            fail_if(
-                F.col("_chart_rows") > 1,
-                F.concat(F.lit("two chart-of-accounts rows for ledger "), F.col("ledger_account")),
-            )
+    report = opening.join(turnover, keys, "left").join(closing, keys, "left")
+    if chart_validity:
+        joined = _with_chart_at_period_end(report, chart)
+    else:
+        joined = report.join(_chart(chart), "ledger_account", "left")
+    joined = joined.filter(
+        fail_if(
+            F.col("_chart_rows") > 1,
+            F.concat(F.lit("two chart-of-accounts rows for ledger "), F.col("ledger_account")),
         )
     )
     return joined.select(
@@ -159,6 +193,7 @@ def f101_report(
     balances: DataFrame,
     turnover: DataFrame,
     report_dates: Sequence[str | dt.date],
+    chart_validity: bool = False,
 ) -> DataFrame:
     """Form 101 rows for each report date, from the balance and turnover marts."""
     periods = [report_period(r) for r in report_dates]
@@ -167,6 +202,7 @@ def f101_report(
         f101_turnover(accounts, turnover, periods),
         f101_closing(accounts, balances, periods),
         chart,
+        chart_validity,
     )
 
 
@@ -178,9 +214,10 @@ def write_f101(
     turnover: DataFrame,
     report_dates: Sequence[str | dt.date],
     audit: bool = True,
+    chart_validity: bool = False,
 ) -> None:
     """Replace each report period in the Form 101 table, empty periods included."""
-    rows = f101_report(wh.spark, accounts, chart, balances, turnover, report_dates)
+    rows = f101_report(wh.spark, accounts, chart, balances, turnover, report_dates, chart_validity)
     periods = [report_period(r) for r in report_dates]
     if audit and len(periods) == 1:
         s, e = periods[0]
@@ -214,8 +251,17 @@ def read_f101(wh: Warehouse, report_dates: Sequence[str | dt.date] | None = None
     return df.filter(F.col("from_date").isin(froms))
 
 
+# Reference SQL (DuckDB) for the chart columns of Form 101, one row per code:
+# on the code alone, or from the chart row valid on the period's last day.
+CHART_BY_CODE_SQL = """SELECT DISTINCT CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, characteristic
+    FROM (SELECT DISTINCT * FROM md_ledger_account_s)"""
+CHART_AT_PERIOD_END_SQL = """SELECT DISTINCT CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, characteristic
+    FROM (SELECT DISTINCT * FROM md_ledger_account_s)
+    WHERE start_date <= DATE '{end}' AND (end_date IS NULL OR end_date >= DATE '{end}')"""
+
 # Reference SQL (DuckDB) for Form 101 of the period ``[{start}, {end}]`` over
-# a balance mart ``{balances}`` and turnover mart ``{turnover}`` (queries).
+# a balance mart ``{balances}``, turnover mart ``{turnover}`` and chart
+# columns ``{chart}`` (queries).
 F101_REPORT_SQL = """
 WITH bal AS ({balances}), trn AS ({turnover}),
 acc AS (SELECT DISTINCT account_rk, data_actual_date AS s, data_actual_end_date AS e, account_number, currency_code
@@ -247,8 +293,7 @@ closing AS (
     FROM bal JOIN acc ON acc.account_rk = bal.account_rk
     WHERE bal.on_date = DATE '{end}' AND DATE '{end}' BETWEEN acc.s AND acc.e
     GROUP BY 1),
-chart AS (SELECT DISTINCT CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, characteristic
-          FROM (SELECT DISTINCT * FROM md_ledger_account_s))
+chart AS ({chart})
 SELECT DATE '{start}' AS from_date, DATE '{end}' AS to_date, chart.chapter, o.ledger_account, chart.characteristic,
        CAST(o.balance_in_rub AS DECIMAL(23,8)) AS balance_in_rub,
        CAST(o.balance_in_val AS DECIMAL(23,8)) AS balance_in_val,

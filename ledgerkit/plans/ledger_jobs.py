@@ -76,7 +76,7 @@ class LedgerPipeline:
         if end >= YEAR_START:
             self.fill_balances(YEAR_START, end)
 
-    def fill_f101(self, report_dates: list[dt.date], audit: bool = True) -> None:
+    def fill_f101(self, report_dates: list[dt.date], audit: bool = True, chart_validity: bool = False) -> None:
         f101.write_f101(
             self.wh,
             self.accounts,
@@ -85,6 +85,7 @@ class LedgerPipeline:
             self.turnover_mart(),
             report_dates,
             audit=audit,
+            chart_validity=chart_validity,
         )
 
 
@@ -394,6 +395,19 @@ def f101_report_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return f101.read_f101(monthly_reports(spark, source_dir).wh)
 
 
+def f101_chart_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form 101 for every month of 2018 with the chart row valid at each period's end.
+
+    The chart of accounts is versioned; the standard report ignores the
+    dates and fails on a reported code with two rows, while this one takes
+    the chapter and characteristic in force on the period's last day.
+    """
+    p = LedgerPipeline(spark, source_dir)
+    p.fill_ledger(YEAR_END)
+    p.fill_f101(MONTHLY_REPORT_DATES, chart_validity=True)
+    return f101.read_f101(p.wh)
+
+
 def seed_day_rows(wh: Warehouse) -> DataFrame:
     return bal.read_balances(wh, SEED_DAY, SEED_DAY)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ledgerkit.plans import ledger_jobs as lj
 from ledgerkit.plans.balances import BALANCE_CHAIN_SQL, OPENING_BALANCE_SEED_SQL
-from ledgerkit.plans.f101 import F101_REPORT_SQL
+from ledgerkit.plans.f101 import CHART_BY_CODE_SQL, F101_REPORT_SQL
 from ledgerkit.plans.turnover import ACCOUNT_TURNOVER_SQL
 from tests.helpers import assert_same
 
@@ -46,14 +46,16 @@ def test_balance_day_equals_range_slice(spark, small_dir):
 
 def test_f101_report(spark, small_dir):
     sql = F101_REPORT_SQL.format(
-        balances=balance_sql(1, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31"
+        balances=balance_sql(1, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31",
+        chart=CHART_BY_CODE_SQL,
     )
     assert_same(lj.f101_report(spark, small_dir), small_dir, sql)
 
 
 def test_f101_same_day(spark, small_dir):
     sql = F101_REPORT_SQL.format(
-        balances=balance_sql(0, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31"
+        balances=balance_sql(0, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31",
+        chart=CHART_BY_CODE_SQL,
     )
     assert_same(lj.f101_report_same_day(spark, small_dir), small_dir, sql)
 

@@ -180,6 +180,33 @@ def test_two_chart_rows_fail(spark, ledger):
         f101.f101_report(spark, ledger["accounts"], chart, b.unionByName(seed), t, [d(2018, 2, 1)]).collect()
 
 
+def test_chart_validity_takes_the_row_valid_at_period_end(spark, ledger):
+    t, seed, b = marts(ledger, 1)
+    base = ledger["chart"]
+    # 30102 changes chapter mid-period and 47423 the day after it; 40702 has no row before March;
+    # 45201 repeats an identical row.
+    chart = base.filter(~F.col("ledger_account").isin(30102, 40702, 47423))
+    for code, switch in ((30102, d(2018, 1, 16)), (47423, d(2018, 2, 1))):
+        old = base.filter(F.col("ledger_account") == code)
+        chart = chart.unionByName(old.withColumn("end_date", F.lit(switch - dt.timedelta(days=1)))).unionByName(
+            old.withColumns({"start_date": F.lit(switch), "chapter": F.lit("Б")}))
+    chart = (
+        chart
+        .unionByName(base.filter(F.col("ledger_account") == 40702).withColumn("start_date", F.lit(d(2018, 3, 1))))
+        .unionByName(base.filter(F.col("ledger_account") == 45201))
+    )
+    marts_ = (ledger["accounts"], chart, b.unionByName(seed), t)
+    with pytest.raises(Exception, match="chart-of-accounts"):
+        f101.f101_report(spark, *marts_, [d(2018, 2, 1)]).collect()
+    rows = f101.f101_report(spark, *marts_, [d(2018, 2, 1)], chart_validity=True).collect()
+    got = {r.ledger_account: (r.chapter, r.characteristic) for r in rows}
+    assert got == {"30102": ("Б", ASSET), "47423": ("А", ASSET), "40702": (None, None), "45201": ("А", ASSET)}
+    plain = report(spark, ledger, 1)
+    amounts = [c for c in f101.REPORT_COLUMNS if c not in ("chapter", "characteristic")]
+    for r in rows:
+        assert [r[c] for c in amounts] == [plain[r.ledger_account][c] for c in amounts]
+
+
 # -- loans -------------------------------------------------------------------
 
 S1, S2 = d(2023, 1, 1), d(2023, 3, 15)
