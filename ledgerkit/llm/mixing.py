@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents numbered together in one task.
-BUCKET = 20_000
+BUCKET = 4_000
 
 
 def cycle(weights: DataFrame, resolution: int) -> DataFrame:
