@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Marks that never join the letters before them.
+MARKS = tuple(".,;:?!")
 SPACES = [chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
 
 #: Encoded words that a worker remembers before it drops those not met lately.
-MEMO_WORDS = 1 << 18
+MEMO_WORDS = 400_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -90,11 +93,12 @@ class Bpe:
         for token, i in ids.items():
             raw = self.text[i]
             if len(raw) == 1 or i in parts:
-                self.automaton.add_word(raw.decode("latin-1"), (i, len(raw)))
+                self.automaton.add_word(raw.decode("latin-1"), i)
         self.automaton.make_automaton()
+        self.length = [len(self.text.get(i, b"")) for i in range(self.size)]
 
         self.tokens = Memo(self.encode_pre_token)
-        self.spaced = Memo(lambda word: self.encode_plain(" " + word))
+        self.spaced = Memo(self.encode_spaced)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -148,18 +152,36 @@ class Bpe:
     def encode_pre_token(self, piece: str) -> bytes:
         """The ids of one pre-token, as 32-bit integers."""
         raw = piece.encode("utf-8")
-        last: list[tuple[int, int] | None] = [None] * (len(raw) + 1)
-        for end, found in self.automaton.iter(raw.decode("latin-1")):
-            if last[end + 1] is None:
-                before = end + 1 - found[1]
-                if before == 0 or (last[before] is not None and self.stay_apart(last[before][0], found[0])):
-                    last[end + 1] = found
+        length, size, apart = self.length, self.size, self.apart
+        last = [-1] * (len(raw) + 1)
+        for end, token in self.automaton.iter(raw.decode("latin-1")):
+            end += 1
+            if last[end] < 0:
+                before = end - length[token]
+                if before:
+                    fits = apart.get(last[before] * size + token)
+                    if fits is None:
+                        fits = self.stay_apart(last[before], token)
+                    if not fits:
+                        continue
+                last[end] = token
         ids, at = [], len(raw)
         while at:
-            token, length = last[at]
-            ids.append(token)
-            at -= length
-        return np.array(ids[::-1], dtype=np.int32).tobytes()
+            ids.append(last[at])
+            at -= length[last[at]]
+        ids.reverse()
+        return array("i", ids).tobytes()
+
+    def encode_spaced(self, word: str) -> bytes:
+        """The ids of a word and the space before it.
+
+        Letters form one pre-token, and a mark after them another.
+        """
+        if word.isalpha():
+            return self.encode_pre_token(" " + word)
+        if word[-1:] in MARKS and word[:-1].isalpha():
+            return self.spaced[word[:-1]] + self.tokens[word[-1]]
+        return self.encode_plain(" " + word)
 
     def encode_plain(self, text: str) -> bytes:
         return b"".join(map(self.tokens.__getitem__, PRE_TOKEN.findall(text)))
