@@ -249,66 +249,3 @@ def read_f101(wh: Warehouse, report_dates: Sequence[str | dt.date] | None = None
         return df
     froms = [report_period(r)[0] for r in report_dates]
     return df.filter(F.col("from_date").isin(froms))
-
-
-# Reference SQL (DuckDB) for the chart columns of Form 101, one row per code:
-# on the code alone, or from the chart row valid on the period's last day.
-CHART_BY_CODE_SQL = """SELECT DISTINCT CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, characteristic
-    FROM (SELECT DISTINCT * FROM md_ledger_account_s)"""
-CHART_AT_PERIOD_END_SQL = """SELECT DISTINCT CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, characteristic
-    FROM (SELECT DISTINCT * FROM md_ledger_account_s)
-    WHERE start_date <= DATE '{end}' AND (end_date IS NULL OR end_date >= DATE '{end}')"""
-
-# Reference SQL (DuckDB) for Form 101 of the period ``[{start}, {end}]`` over
-# a balance mart ``{balances}``, turnover mart ``{turnover}`` and chart
-# columns ``{chart}`` (queries).
-F101_REPORT_SQL = """
-WITH bal AS ({balances}), trn AS ({turnover}),
-acc AS (SELECT DISTINCT account_rk, data_actual_date AS s, data_actual_end_date AS e, account_number, currency_code
-        FROM md_account_d),
-opening AS (
-    SELECT substr(acc.account_number, 1, 5) AS ledger_account,
-           SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN bal.balance_out_rub ELSE 0 END) AS balance_in_rub,
-           SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN bal.balance_out_rub ELSE 0 END) AS balance_in_val,
-           SUM(bal.balance_out_rub) AS balance_in_total
-    FROM bal JOIN acc ON acc.account_rk = bal.account_rk
-    WHERE bal.on_date = DATE '{start}' - INTERVAL 1 DAY AND DATE '{start}' BETWEEN acc.s AND acc.e
-    GROUP BY 1),
-moves AS (
-    SELECT substr(acc.account_number, 1, 5) AS ledger_account,
-           SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS turn_deb_rub,
-           SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS turn_deb_val,
-           SUM(trn.debet_amount_rub) AS turn_deb_total,
-           SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS turn_cre_rub,
-           SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS turn_cre_val,
-           SUM(trn.credit_amount_rub) AS turn_cre_total
-    FROM trn JOIN acc ON acc.account_rk = trn.account_rk AND trn.on_date BETWEEN acc.s AND acc.e
-    WHERE trn.on_date BETWEEN DATE '{start}' AND DATE '{end}'
-    GROUP BY 1),
-closing AS (
-    SELECT substr(acc.account_number, 1, 5) AS ledger_account,
-           SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN bal.balance_out_rub ELSE 0 END) AS balance_out_rub,
-           SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN bal.balance_out_rub ELSE 0 END) AS balance_out_val,
-           SUM(bal.balance_out_rub) AS balance_out_total
-    FROM bal JOIN acc ON acc.account_rk = bal.account_rk
-    WHERE bal.on_date = DATE '{end}' AND DATE '{end}' BETWEEN acc.s AND acc.e
-    GROUP BY 1),
-chart AS ({chart})
-SELECT DATE '{start}' AS from_date, DATE '{end}' AS to_date, chart.chapter, o.ledger_account, chart.characteristic,
-       CAST(o.balance_in_rub AS DECIMAL(23,8)) AS balance_in_rub,
-       CAST(o.balance_in_val AS DECIMAL(23,8)) AS balance_in_val,
-       CAST(o.balance_in_total AS DECIMAL(23,8)) AS balance_in_total,
-       CAST(COALESCE(m.turn_deb_rub, 0) AS DECIMAL(23,8)) AS turn_deb_rub,
-       CAST(COALESCE(m.turn_deb_val, 0) AS DECIMAL(23,8)) AS turn_deb_val,
-       CAST(COALESCE(m.turn_deb_total, 0) AS DECIMAL(23,8)) AS turn_deb_total,
-       CAST(COALESCE(m.turn_cre_rub, 0) AS DECIMAL(23,8)) AS turn_cre_rub,
-       CAST(COALESCE(m.turn_cre_val, 0) AS DECIMAL(23,8)) AS turn_cre_val,
-       CAST(COALESCE(m.turn_cre_total, 0) AS DECIMAL(23,8)) AS turn_cre_total,
-       CAST(c.balance_out_rub AS DECIMAL(23,8)) AS balance_out_rub,
-       CAST(c.balance_out_val AS DECIMAL(23,8)) AS balance_out_val,
-       CAST(c.balance_out_total AS DECIMAL(23,8)) AS balance_out_total
-FROM opening o
-LEFT JOIN moves m ON m.ledger_account = o.ledger_account
-LEFT JOIN closing c ON c.ledger_account = o.ledger_account
-LEFT JOIN chart ON chart.ledger_account = o.ledger_account
-"""

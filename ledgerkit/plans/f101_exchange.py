@@ -60,7 +60,7 @@ def f101_import(wh: Warehouse, path: str, target: TableSpec = DM_F101_ROUND_F_V2
     rows = wh.stage(read_f101_csv(wh.spark, path), target)
     validate(rows, target)
     current = wh.read(target)
-    wh.replace_all(upsert_rows(current, rows, target.key), target, staged=True)
+    wh.replace_all(upsert_rows(current, rows, target.key), target)
     return wh.read(target)
 
 

@@ -488,22 +488,3 @@ FROM named n
 WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = n.account_rk
                   AND n.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date)
 """
-
-
-# Reference SQL (DuckDB) for the daily turnover per ledger account of 2018,
-# over a turnover query ``{turnover}``.
-LEDGER_TURNOVER_DAILY_SQL = """
-WITH trn AS ({turnover}),
-acc AS (SELECT DISTINCT account_rk, data_actual_date AS s, data_actual_end_date AS e, account_number, currency_code
-        FROM md_account_d)
-SELECT trn.on_date, substr(acc.account_number, 1, 5) AS ledger_account,
-       CAST(SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_rub,
-       CAST(SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_val,
-       CAST(SUM(trn.debet_amount_rub) AS DECIMAL(23,8)) AS turn_deb_total,
-       CAST(SUM(CASE WHEN acc.currency_code IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_rub,
-       CAST(SUM(CASE WHEN acc.currency_code NOT IN ('643', '810') THEN trn.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_val,
-       CAST(SUM(trn.credit_amount_rub) AS DECIMAL(23,8)) AS turn_cre_total
-FROM trn JOIN acc ON acc.account_rk = trn.account_rk AND trn.on_date BETWEEN acc.s AND acc.e
-WHERE trn.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-31'
-GROUP BY 1, 2
-"""

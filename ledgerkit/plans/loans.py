@@ -120,24 +120,25 @@ def build_loan_holiday_info(spark: SparkSession, source_dir: str) -> DataFrame:
 def loan_mart_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicate the product table in place, then rebuild the mart from it.
 
-    The product table is rewritten through a staging copy, and the mart is
-    rebuilt from the rewritten table; a failure in either step leaves the
-    table it was writing as it was.
+    Both are computed and written first, and only then take the place of the
+    old tables; a failure in either step leaves both as they were.
     """
     s = _src(spark, source_dir)
     wh = Warehouse.scratch(spark, "loans")
     wh.replace_all(s.product, PRODUCT)
-    wh.replace_all(deduplicate_products(wh.read(PRODUCT)), PRODUCT, staged=True)
-    wh.replace_all(loan_holiday_info(s.deal_info, s.loan_holiday, wh.read(PRODUCT)), LOAN_HOLIDAY_INFO, staged=True)
+    products = wh.prepare(deduplicate_products(wh.read(PRODUCT)), PRODUCT)
+    mart = wh.prepare(loan_holiday_info(s.deal_info, s.loan_holiday, wh.read_prepared(PRODUCT, products)), LOAN_HOLIDAY_INFO)
+    wh.publish(PRODUCT, products)
+    wh.publish(LOAN_HOLIDAY_INFO, mart)
     return wh.read(LOAN_HOLIDAY_INFO)
 
 
 def product_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite the product table with its distinct rows, via staging."""
+    """Rewrite the product table with its distinct rows."""
     s = _src(spark, source_dir)
     wh = Warehouse.scratch(spark, "loans")
     wh.replace_all(s.product, PRODUCT)
-    wh.replace_all(deduplicate_products(wh.read(PRODUCT)), PRODUCT, staged=True)
+    wh.replace_all(deduplicate_products(wh.read(PRODUCT)), PRODUCT)
     return wh.read(PRODUCT)
 
 
@@ -247,21 +248,6 @@ def loan_holiday_info_duplicate_rows(spark: SparkSession, source_dir: str) -> Da
     mart = loan_holiday_info(s.deal_info, s.loan_holiday, s.product)
     return duplicate_key_rows(mart, "effective_from_date", "deal_rk")
 
-
-# Reference SQL (DuckDB) for the mart over the product rows ``{products}``
-# (a table name or a subquery).
-LOAN_HOLIDAY_INFO_SQL = """
-SELECT d.deal_rk, h.effective_from_date, h.effective_to_date, d.agreement_rk, d.account_rk, d.client_rk,
-       d.department_rk, d.product_rk, p.product_name, d.deal_type_cd, d.deal_start_date, d.deal_name,
-       d.deal_num AS deal_number, d.deal_sum, h.loan_holiday_type_cd, h.loan_holiday_start_date,
-       h.loan_holiday_finish_date, h.loan_holiday_fact_finish_date, h.loan_holiday_finish_flg,
-       h.loan_holiday_last_possible_date
-FROM deal_info d
-LEFT JOIN loan_holiday h ON h.deal_rk = d.deal_rk AND h.effective_from_date = d.effective_from_date
-LEFT JOIN {products} p ON p.product_rk = d.product_rk AND p.effective_from_date = d.effective_from_date
-     AND p.product_name = d.deal_name
-"""
-
 # Reference SQL (DuckDB) for the key profile of ``{table}`` on ``{key}``;
 # ``{having}`` is empty or a HAVING clause.
 KEY_PROFILE_SQL = """

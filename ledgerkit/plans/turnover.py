@@ -101,13 +101,14 @@ def convert_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
     """Add ruble amounts to ``(on_date, account_rk, credit_amount, debet_amount)`` sums.
 
     Two account versions or two rates valid on one day for one row fail the
-    job that evaluates the result.
+    job that evaluates the result.  Only rows equal in every column count as
+    one version.
     """
-    versions = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "currency_rk").dropDuplicates()
+    versions = accounts.dropDuplicates().select("account_rk", "data_actual_date", "data_actual_end_date", "currency_rk")
     with_version = lookup_at(
         sums, versions, "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["currency_rk"]
     )
-    distinct_rates = rates.select("currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource").dropDuplicates()
+    distinct_rates = rates.dropDuplicates().select("currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource")
     with_rate = rate_lookup(with_version, distinct_rates, "currency_rk", "on_date")
     checked = (
         with_rate.groupBy("on_date", "account_rk")
@@ -187,31 +188,3 @@ def recompute_days(
     chosen = postings.filter(F.col("oper_date").isin(days))
     rows = account_turnover(chosen, accounts, rates, min(days), max(days))
     wh.replace_slices(rows, DM_ACCOUNT_TURNOVER_F, [(d,) for d in days])
-
-
-# Reference SQL (DuckDB) for the turnover of ``[{start}, {end}]``: the credit
-# and debit sums joined with a full outer join, then the account version and
-# rate valid on the day.  Used as an independent check of the plan above.
-ACCOUNT_TURNOVER_SQL = """
-WITH p AS (
-    SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
-    FROM ft_posting_f WHERE oper_date BETWEEN DATE '{start}' AND DATE '{end}'),
-cr AS (SELECT oper_date, credit_account_rk AS account_rk, SUM(credit_amount) AS s FROM p GROUP BY ALL),
-de AS (SELECT oper_date, debet_account_rk AS account_rk, SUM(debet_amount) AS s FROM p GROUP BY ALL),
-both_sides AS (
-    SELECT COALESCE(cr.oper_date, de.oper_date) AS on_date,
-           COALESCE(cr.account_rk, de.account_rk) AS account_rk,
-           CAST(COALESCE(cr.s, 0) AS DECIMAL(23,8)) AS c,
-           CAST(COALESCE(de.s, 0) AS DECIMAL(23,8)) AS d
-    FROM cr FULL JOIN de ON cr.oper_date = de.oper_date AND cr.account_rk = de.account_rk),
-acc AS (SELECT DISTINCT account_rk, data_actual_date, data_actual_end_date, currency_rk FROM md_account_d),
-rt AS (SELECT DISTINCT currency_rk, data_actual_date, data_actual_end_date, reduced_cource FROM md_exchange_rate_d)
-SELECT b.on_date, CAST(b.account_rk AS BIGINT) AS account_rk,
-       b.c AS credit_amount,
-       CAST(b.c * COALESCE(rt.reduced_cource, CAST(1 AS DECIMAL(14,8))) AS DECIMAL(23,8)) AS credit_amount_rub,
-       b.d AS debet_amount,
-       CAST(b.d * COALESCE(rt.reduced_cource, CAST(1 AS DECIMAL(14,8))) AS DECIMAL(23,8)) AS debet_amount_rub
-FROM both_sides b
-LEFT JOIN acc ON acc.account_rk = b.account_rk AND b.on_date BETWEEN acc.data_actual_date AND acc.data_actual_end_date
-LEFT JOIN rt ON rt.currency_rk = acc.currency_rk AND b.on_date BETWEEN rt.data_actual_date AND rt.data_actual_end_date
-"""

@@ -117,16 +117,43 @@ class Warehouse:
         """Add rows without any conflict handling."""
         self._writer(df, spec, "append").parquet(self.path(spec))
 
-    def replace_all(self, df: DataFrame, spec: TableSpec, *, staged: bool = False) -> None:
-        """Truncate and reload the table.
+    def replace_all(self, df: DataFrame, spec: TableSpec) -> None:
+        """Truncate and reload the table; ``df`` may read the table itself.
 
-        With ``staged=True`` the rows are first materialised in a staging
-        folder, which is required when ``df`` reads the table it replaces and
-        keeps the target intact if computing ``df`` fails.
+        The rows are written beside the table and then take its place, so a
+        job that fails leaves the old rows as they were.
         """
-        if staged:
-            df = self.stage(df, spec)
-        self._writer(df, spec, "overwrite").parquet(self.path(spec))
+        self.publish(spec, self.prepare(df, spec))
+
+    def prepare(self, df: DataFrame, spec: TableSpec) -> str:
+        """Write a table's next rows to a new folder beside it, and return that folder."""
+        fresh = f"{self.path(spec)}.next-{uuid.uuid4().hex[:8]}"
+        self._writer(df, spec, "errorifexists").parquet(fresh)
+        return fresh
+
+    def read_prepared(self, spec: TableSpec, fresh: str) -> DataFrame:
+        """The rows of a folder that ``prepare`` wrote."""
+        return conform_columns(self.spark.read.schema(spec.schema).parquet(fresh), spec)
+
+    def publish(self, spec: TableSpec, fresh: str) -> None:
+        """Put a prepared folder in the table's place.
+
+        The old rows move to a folder beside it, named ``.old-``, which is left
+        to the retention of the warehouse.  If the second of the two renames
+        fails, the first is undone.
+        """
+        jvm = self.spark._jvm.org.apache.hadoop.fs
+        table, new = jvm.Path(self.path(spec)), jvm.Path(fresh)
+        old = jvm.Path(f"{self.path(spec)}.old-{uuid.uuid4().hex[:8]}")
+        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        had = files.exists(table)
+        if had and not files.rename(table, old):
+            raise OSError(f"cannot move {table.toString()}")
+        if not files.rename(new, table):
+            if had:
+                files.rename(old, table)
+            raise OSError(f"cannot move {fresh}")
+        self.spark.catalog.refreshByPath(self.path(spec))
 
     def replace_slices(self, df: DataFrame, spec: TableSpec, slices: Iterable[tuple] | None = None) -> None:
         """Replace the named partition slices with the rows of ``df``.
@@ -216,7 +243,8 @@ class Warehouse:
 class ProcedureAudit:
     """The five audit rows of a mart procedure call.
 
-    ``CALL PROCEDURE`` started, ``DELETE FROM TABLE`` completed, ``INSERT
+    Those about the table are written once its rows are in place: ``CALL
+    PROCEDURE`` started, ``DELETE FROM TABLE`` completed, ``INSERT
     INTO TABLE`` started and completed, ``CALL PROCEDURE`` completed.
     """
 
@@ -224,12 +252,10 @@ class ProcedureAudit:
         self.wh, self.procedure, self.schema, self.table, self.value = wh, procedure, schema, table, value
 
     def __enter__(self) -> ProcedureAudit:
-        p, t, v = self.procedure, self.table, self.value
+        p, v = self.procedure, self.value
         self.wh.audit(
             [
                 ("CALL PROCEDURE", p, self.schema, "STARTED", v),
-                ("DELETE FROM TABLE", t, "dm", "COMPLETED", v),
-                ("INSERT INTO TABLE", t, "dm", "STARTED", v),
             ]
         )
         return self
@@ -238,6 +264,8 @@ class ProcedureAudit:
         if exc_type is None:
             self.wh.audit(
                 [
+                    ("DELETE FROM TABLE", self.table, "dm", "COMPLETED", self.value),
+                    ("INSERT INTO TABLE", self.table, "dm", "STARTED", self.value),
                     ("INSERT INTO TABLE", self.table, "dm", "COMPLETED", self.value),
                     ("CALL PROCEDURE", self.procedure, self.schema, "COMPLETED", self.value),
                 ]

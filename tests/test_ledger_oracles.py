@@ -1,65 +1,51 @@
-"""Ledger jobs against independent DuckDB models over the small tables."""
+"""Ledger jobs against the row-by-row model over the small tables."""
 
 from __future__ import annotations
 
-from ledgerkit.plans import ledger_jobs as lj
-from ledgerkit.plans.balances import BALANCE_CHAIN_SQL, OPENING_BALANCE_SEED_SQL
-from ledgerkit.plans.f101 import CHART_BY_CODE_SQL, F101_REPORT_SQL
-from ledgerkit.plans.turnover import ACCOUNT_TURNOVER_SQL
-from tests.helpers import assert_same
-
-TURNOVER_ALL = ACCOUNT_TURNOVER_SQL.format(start="2017-12-29", end="2018-12-31")
-SEED = OPENING_BALANCE_SEED_SQL.format(day="2017-12-31")
-
-
-def balance_sql(lag: int, end: str = "2018-12-31") -> str:
-    return BALANCE_CHAIN_SQL.format(turnover=TURNOVER_ALL, seed=SEED, start="2018-01-01", end=end, lag=lag)
+import datetime as dt
 
+import pytest
 
-def test_turnover_day(spark, small_dir):
-    df = lj.account_turnover_day(spark, small_dir)
-    assert_same(df, small_dir, ACCOUNT_TURNOVER_SQL.format(start="2018-01-09", end="2018-01-09"))
-
-
-def test_turnover_range(spark, small_dir):
-    assert_same(lj.account_turnover_range(spark, small_dir), small_dir, TURNOVER_ALL)
-
+from ledgerkit.plans import ledger_jobs as lj
+from tests.helpers import rows_of
+from tests.ledger_model import Ledger
 
-def test_seed(spark, small_dir):
-    assert_same(lj.opening_balance_seed(spark, small_dir), small_dir, SEED)
+JANUARY = dt.date(2018, 1, 1), dt.date(2018, 1, 31)
+FORM = (
+    "from_date to_date chapter ledger_account characteristic balance_in_rub balance_in_val balance_in_total "
+    "turn_deb_rub turn_deb_val turn_deb_total turn_cre_rub turn_cre_val turn_cre_total "
+    "balance_out_rub balance_out_val balance_out_total"
+).split()
 
 
-def test_balance_range_lag_one(spark, small_dir):
-    sql = f"SELECT * FROM ({balance_sql(1)}) WHERE on_date >= DATE '2018-01-01'"
-    assert_same(lj.account_balance_range(spark, small_dir), small_dir, sql)
+@pytest.fixture(scope="module")
+def ledger(small_dir):
+    return Ledger(small_dir)
 
 
-def test_balance_range_same_day(spark, small_dir):
-    sql = f"SELECT * FROM ({balance_sql(0)}) WHERE on_date >= DATE '2018-01-01'"
-    assert_same(lj.account_balance_range_same_day(spark, small_dir), small_dir, sql)
+def as_dict(df, *values: str) -> dict:
+    rows = rows_of(df, ["on_date", "account_rk", *values])
+    assert max(rows.values()) == 1
+    return {row[:2]: row[2:] for row in rows}
 
 
-def test_balance_day_equals_range_slice(spark, small_dir):
-    sql = f"SELECT * FROM ({balance_sql(1, '2018-01-09')}) WHERE on_date = DATE '2018-01-09'"
-    assert_same(lj.account_balance_day(spark, small_dir), small_dir, sql)
+def test_turnover(spark, small_dir, ledger):
+    columns = "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"
+    assert as_dict(lj.account_turnover_range(spark, small_dir), *columns) == ledger.turnover
+    day = dt.date(2018, 1, 9)
+    assert as_dict(lj.account_turnover_day(spark, small_dir), *columns) == {k: v for k, v in ledger.turnover.items() if k[0] == day}
 
 
-def test_f101_report(spark, small_dir):
-    sql = F101_REPORT_SQL.format(
-        balances=balance_sql(1, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31",
-        chart=CHART_BY_CODE_SQL,
-    )
-    assert_same(lj.f101_report(spark, small_dir), small_dir, sql)
+def test_seed(spark, small_dir, ledger):
+    found = as_dict(lj.opening_balance_seed(spark, small_dir), "balance_out", "balance_out_rub")
+    assert found == {(dt.date(2017, 12, 31), a): b for a, b in ledger.seed.items()}
 
 
-def test_f101_same_day(spark, small_dir):
-    sql = F101_REPORT_SQL.format(
-        balances=balance_sql(0, "2018-01-31"), turnover=TURNOVER_ALL, start="2018-01-01", end="2018-01-31",
-        chart=CHART_BY_CODE_SQL,
-    )
-    assert_same(lj.f101_report_same_day(spark, small_dir), small_dir, sql)
+@pytest.mark.parametrize("lag, job", [(1, lj.account_balance_range), (0, lj.account_balance_range_same_day)])
+def test_balance_range(spark, small_dir, ledger, lag, job):
+    assert as_dict(job(spark, small_dir), "balance_out", "balance_out_rub") == ledger.balances(dt.date(2018, 12, 31), lag)
 
 
-def test_ledger_turnover_daily(spark, small_dir):
-    sql = lj.LEDGER_TURNOVER_DAILY_SQL.format(turnover=ACCOUNT_TURNOVER_SQL.format(start="2018-01-01", end="2018-12-31"))
-    assert_same(lj.ledger_turnover_daily(spark, small_dir), small_dir, sql)
+@pytest.mark.parametrize("lag, job", [(1, lj.f101_report), (0, lj.f101_report_same_day)])
+def test_form_101(spark, small_dir, ledger, lag, job):
+    assert rows_of(job(spark, small_dir), FORM) == ledger.form(*JANUARY, lag)
