@@ -30,6 +30,8 @@ SLACK = 0.25
 BLOCK = 2000
 #: Buckets up to this size give pairs; larger ones are searched as a whole.
 PAIRS = 12
+#: Ids that may be sent to every executor: some 30 MB.
+MOST_BROADCAST = 2_000_000
 
 _low = np.uint64((1 << 57) - 1)
 #: For each register, the buckets in the order in which an empty one borrows from them.
@@ -57,12 +59,9 @@ def set_key(found: np.ndarray) -> np.ndarray:
     return mixed(np.array([mixed(found + np.uint64(1)).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
+def band_keys(sketch: Column) -> Column:
     """One number for each band of a sketch."""
-    total = np.arange(1, REGISTERS // BAND + 1).astype(np.uint64)
-    for part in sketch.reshape(-1, BAND).T.astype(np.uint64):
-        total = mixed(total + part)
-    return total.view(np.int64)
+    return F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.slice(sketch, i * BAND + 1, F.lit(BAND))))
 
 
 def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -71,19 +70,17 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def sketcher(words: int):
-    """A function from a text column to its set's key and size, its registers and band keys."""
+    """A function from a text column to its set's key and size and its registers."""
 
-    @F.arrow_udf("struct<key:long,size:long,registers:array<int>,bands:array<long>>")
+    @F.arrow_udf("struct<key:long,size:long,registers:array<int>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        keys, sizes, found, bands = [], [], [], []
-        none = np.empty(0, np.int64)
+        keys, sizes, found = [], [], []
         for s in shingle_sets(texts, words):
             keys.append(int(set_key(s)) if len(s) else None)
             sizes.append(len(s))
-            found.append(registers(s) if len(s) else none.astype(np.int32))
-            bands.append(band_keys(found[-1]) if len(s) else none)
-        columns = [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), _lists(found, pa.int32()), _lists(bands, pa.int64())]
-        return pa.StructArray.from_arrays(columns, ["key", "size", "registers", "bands"])
+            found.append(registers(s) if len(s) else np.empty(0, np.int32))
+        columns = [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), _lists(found, pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["key", "size", "registers"])
 
     return sketch
 
@@ -139,6 +136,16 @@ def linked_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
+def sized_for_join(ids: DataFrame) -> DataFrame:
+    """A list of ids to join with documents: counted, and broadcast if that is safe.
+
+    Up to ``MOST_BROADCAST`` ids go to every executor, which spares the texts a
+    shuffle; a longer list is joined by shuffling both sides.
+    """
+    ids = saved(ids)
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+
+
 def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles are alike: ``id, n_shingles, component_id``.
 
@@ -158,9 +165,9 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     sketches = saved(docs.select(F.col(id).alias("id"), sketcher(words)(F.col(text)).alias("s")).select("id", "s.*"))
     named = sketches.where("id is not null and key is not null")
     sets = named.groupBy("key").agg(F.min("id").alias("id"))
-    distinct = named.join(sets, ["key", "id"], "left_semi").dropDuplicates(["key"])
+    distinct = named.drop("id").dropDuplicates(["key"])
 
-    members = distinct.select("key", F.explode("bands").alias("bucket"))
+    members = distinct.select("key", F.explode(band_keys(F.col("registers"))).alias("bucket"))
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(counts, "bucket"))
 
@@ -177,8 +184,9 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     large = members.where(F.col("n") > PAIRS)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).unionByName(large.select("key")).distinct()
     read = set_reader(words)
+    wanted = sized_for_join(sets.join(wanted, "key", "left_semi").select("id"))
     full = saved(
-        docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(sets.join(wanted, "key", "left_semi").select("id"), "id", "left_semi")
+        docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
         .select(read(F.col("text")).alias("s")).select("s.*").dropDuplicates(["key"])
     )
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s{name}"))
@@ -213,4 +221,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id:
     """Keep the document with the smallest id of each group, and all without an id."""
     groups = duplicate_groups(docs, words, percent, id, text)
     dropped = groups.where(F.col(id) != F.col("component_id")).select(id).distinct()
+    dropped = sized_for_join(dropped)
     return docs.join(dropped, id, "left_anti").select(docs.columns)
