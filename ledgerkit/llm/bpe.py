@@ -29,7 +29,7 @@ MARKS = tuple(".,;:?!")
 SPACES = [chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
 
 #: Encoded words that a worker remembers before it drops those not met lately.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -144,7 +144,7 @@ class Bpe:
                     i += 1
                 else:
                     j += 1
-            if len(self.apart) >= 8 * MEMO_WORDS:
+            if len(self.apart) >= 4 * MEMO_WORDS:
                 self.apart.clear()
             self.apart[key] = known
         return known
