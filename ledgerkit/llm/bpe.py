@@ -16,6 +16,7 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ MARKS = tuple(".,;:?!")
 SPACES = [chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
 
 #: Encoded words that a worker remembers before it drops those not met lately.
-MEMO_WORDS = 150_000
+MEMO_WORDS = 100_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -242,9 +243,12 @@ def encoder(spark: SparkSession, path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _vocabulary(source)
-        coded = [bpe.encode(t) if t else b"" for t in map(pa.StringScalar.as_py, texts)]
-        ends = np.cumsum([0, *map(len, coded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        coded, ends = bytearray(), [0]
+        for text in texts:
+            coded += bpe.encode(text.as_py() or "")
+            ends.append(len(coded) // 4)
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(coded)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     return lambda texts: encode(texts)
 
@@ -260,11 +264,12 @@ def decoder(spark: SparkSession, path: str):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = _vocabulary(source)
-        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return pa.array(
-            [bpe.decode(values[a:b].tolist()) if there else None for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_numpy(False))],
-            pa.string(),
-        )
+        found, ends = bytearray(), [0]
+        for own in ids:
+            found += bpe.decode(own.values.to_numpy().tolist()).encode() if own.is_valid else b""
+            ends.append(len(found))
+        whole = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(np.array(ends, np.int64)), pa.py_buffer(found))
+        return pc.if_else(ids.is_valid(), whole, None).cast(pa.string()) if ids.null_count else whole.cast(pa.string())
 
     return lambda ids: decode(ids)
 

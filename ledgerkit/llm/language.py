@@ -144,16 +144,17 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     texts alone.
     """
     t = F.col(text)
-    of = Window.partitionBy(lang).orderBy(F.xxhash64(t), t)
     passages = F.transform(
         F.sequence(F.lit(0), F.lit(pieces - 1)),
         lambda i: F.substring(t, (i * F.length(t) / pieces).cast("int") + 1, F.lit(WINDOW)),
     )
+    of = Window.partitionBy("lang").orderBy("order", "passages")
     rows = (
         labelled.where(F.col(lang).isNotNull() & t.rlike(r"\p{L}"))
-        .withColumn("_place", F.row_number().over(of))
-        .where(F.col("_place") <= per_language)
-        .select(F.col(lang).alias("lang"), F.explode(passages).alias("passage"))
+        .select(F.col(lang).alias("lang"), F.xxhash64(t).alias("order"), passages.alias("passages"))
+        .withColumn("place", F.row_number().over(of))
+        .where(F.col("place") <= per_language)
+        .select("lang", F.explode("passages").alias("passage"))
         .collect()
     )
     if not rows:
