@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.models import kept
+
 #: How byte-level vocabularies cut a text before merging.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -207,15 +209,9 @@ class Bpe:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_loaded: dict[int, Bpe] = {}
-
-
 def _vocabulary(source) -> Bpe:
     """The vocabulary of a broadcast definition, built once in each Python worker."""
-    if source.id not in _loaded:
-        _loaded.clear()
-        _loaded[source.id] = Bpe(source.value)
-    return _loaded[source.id]
+    return kept(("bpe", source.id), lambda: Bpe(source.value))
 
 
 class _Definition:
@@ -231,6 +227,24 @@ class _Definition:
         return self.sent.value
 
 
+def _encoded(bpe: Bpe, texts: pa.Array) -> pa.ListArray:
+    coded, ends = bytearray(), [0]
+    for text in texts:
+        coded += bpe.encode(text.as_py() or "")
+        ends.append(len(coded) // 4)
+    ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(coded)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
+def _decoded(bpe: Bpe, ids: pa.ListArray) -> pa.Array:
+    found, ends = bytearray(), [0]
+    for own in ids:
+        found += bpe.decode(own.values.to_numpy().tolist()).encode() if own.is_valid else b""
+        ends.append(len(found))
+    whole = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(np.array(ends, np.int64)), pa.py_buffer(found))
+    return pc.if_else(ids.is_valid(), whole, None).cast(pa.string()) if ids.null_count else whole.cast(pa.string())
+
+
 def encoder(spark: SparkSession, path: str):
     """A function from a text column to its token ids, an array of integers.
 
@@ -242,13 +256,7 @@ def encoder(spark: SparkSession, path: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _vocabulary(source)
-        coded, ends = bytearray(), [0]
-        for text in texts:
-            coded += bpe.encode(text.as_py() or "")
-            ends.append(len(coded) // 4)
-        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(coded)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return _encoded(_vocabulary(source), texts)
 
     return lambda texts: encode(texts)
 
@@ -263,17 +271,28 @@ def decoder(spark: SparkSession, path: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _vocabulary(source)
-        found, ends = bytearray(), [0]
-        for own in ids:
-            found += bpe.decode(own.values.to_numpy().tolist()).encode() if own.is_valid else b""
-            ends.append(len(found))
-        whole = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(np.array(ends, np.int64)), pa.py_buffer(found))
-        return pc.if_else(ids.is_valid(), whole, None).cast(pa.string()) if ids.null_count else whole.cast(pa.string())
+        return _decoded(_vocabulary(source), ids)
 
     return lambda ids: decode(ids)
 
 
+def round_tripper(spark: SparkSession, path: str):
+    """A function from a text column to its token ids and the text decoded from them.
+
+    Gives what :func:`encoder` and then :func:`decoder` give, as a struct of
+    ``ids`` and ``text``, in one Python worker instead of two.
+    """
+    source = _Definition(spark, path)
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        bpe = _vocabulary(source)
+        ids = _encoded(bpe, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(bpe, ids)], ["ids", "text"])
+
+    return lambda texts: there_and_back(texts)
+
+
 def digests(ids: Column, text_again: Column) -> dict[str, Column]:
     """Digest columns of an encoding: its length, its ids and its decoded text."""
     return {

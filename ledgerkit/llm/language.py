@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.models import kept
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 32
@@ -163,9 +165,6 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     return fit([r.passage for r in rows], [r.lang for r in rows])
 
 
-_ready: dict[int, Reader] = {}
-
-
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language, to each row.
 
@@ -177,10 +176,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def read(texts: pa.Array) -> pa.Array:
-        if key not in _ready:
-            _ready.clear()
-            _ready[key] = Reader(sent.value)
-        reader, raw = _ready[key], texts.cast(pa.binary()).to_pylist()
+        reader, raw = kept(("language", key), lambda: Reader(sent.value)), texts.cast(pa.binary()).to_pylist()
         names = np.array(reader.model.languages, dtype=object)
         best, score = [], []
         for part in _parts([t or b"" for t in raw]):

@@ -54,10 +54,9 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_digests(docs: DataFrame) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
-    path = vocabulary("byte_bpe_50k.json")
-    encode, decode = bpe.encoder(docs.sparkSession, path), bpe.decoder(docs.sparkSession, path)
-    coded = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    return coded.select("doc_id", *[c.alias(name) for name, c in bpe.digests(F.col("ids"), decode(F.col("ids"))).items()])
+    code = bpe.round_tripper(docs.sparkSession, vocabulary("byte_bpe_50k.json"))
+    coded = docs.select("doc_id", code(F.col("text")).alias("coded"))
+    return coded.select("doc_id", *[c.alias(name) for name, c in bpe.digests(F.col("coded.ids"), F.col("coded.text")).items()])
 
 
 def document_encoding(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.models import kept
+
 #: Trie nodes and words that a worker keeps before it starts afresh.
 MOST_NODES = 1_500_000
 MOST_WORDS = 400_000
@@ -90,9 +92,6 @@ class UnigramTrie(dict):
         return score, count
 
 
-_tries: dict[int, UnigramTrie] = {}
-
-
 def token_counter(spark: SparkSession, path: str):
     """A function from a text column to the number of tokens in each whole text.
 
@@ -106,10 +105,7 @@ def token_counter(spark: SparkSession, path: str):
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if key not in _tries:
-            _tries.clear()
-            _tries[key] = UnigramTrie(sent.value)
-        tokens = _tries[key].__getitem__
+        tokens = kept(("unigram", key), lambda: UnigramTrie(sent.value)).__getitem__
         return pa.array([sum(map(tokens, t.split())) if t else 0 for t in map(pa.StringScalar.as_py, texts)], pa.int64())
 
     return lambda texts: count(texts)

@@ -126,11 +126,12 @@ def test_encoding_round_trip(spark, docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     more = ["it's  two   spaces\n next", "<|endoftext|>a<|endoftext|>", "don't! 12 34th  x  y", "日本語 🙂 ñandú"]
     table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(more, 1000)), "doc_id long, text string"))
-    encode, decode = bpe.encoder(spark, path), bpe.decoder(spark, path)
+    encode, decode, both = (make(spark, path) for make in (bpe.encoder, bpe.decoder, bpe.round_tripper))
     reference = Tokenizer.from_file(path)
-    for r in table.withColumn("ids", encode(F.col("text"))).withColumn("again", decode(F.col("ids"))).collect():
-        assert r.ids == reference.encode(r.text or "", add_special_tokens=False).ids
-        assert r.again == (r.text or "")
+    coded = table.withColumn("ids", encode(F.col("text"))).withColumn("again", decode(F.col("ids"))).withColumn("both", both(F.col("text")))
+    for r in coded.collect():
+        assert r.ids == r.both.ids == reference.encode(r.text or "", add_special_tokens=False).ids
+        assert r.again == r.both.text == (r.text or "")
 
 
 def test_token_counts_match_a_unigram_model(spark, docs):
