@@ -42,11 +42,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; a document whose ids don't decode to its text stops the job."""
-    path = vocabulary("byte_bpe_50k.json")
-    encode, decode = bpe.encoder(spark, path), bpe.decoder(spark, path)
-    coded = docs.withColumn("token_ids", encode(F.col("text")))
-    same = decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    return coded.withColumn("token_ids", F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("the ids do not decode to the text")))).drop("text")
+    code = bpe.round_tripper(spark, vocabulary("byte_bpe_50k.json"))
+    coded = docs.withColumn("_coded", code(F.col("text")))
+    same = F.col("_coded.text") == F.coalesce("text", F.lit(""))
+    checked = F.when(same, F.col("_coded.ids")).otherwise(F.raise_error(F.lit("the ids do not decode to the text")))
+    return coded.withColumn("token_ids", checked).drop("text", "_coded")
 
 
 STAGES = [
