@@ -8,12 +8,13 @@ sort-merge join and never a nested loop.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rate tables hold one row per currency and interval; they stay small at any
-# data volume.  Above this many rows the lookup switches to a day-grain
-# equi-join that shuffles on (currency, day) instead of broadcasting.
+# One row per currency and day is broadcast up to this many rows, some 60 MB;
+# beyond it, both sides are shuffled on currency and day.
 RATE_BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -47,38 +48,27 @@ def rate_lookup(
     rates: DataFrame,
     currency_col: str,
     day_col: str,
+    start: dt.date,
+    end: dt.date,
     rate_col: str = "rate",
-    rate_rows: int | None = None,
 ) -> DataFrame:
     """Left-join the ruble rate valid on each fact's day for its currency.
 
-    Rates are few (one row per currency and interval), so they are
-    broadcast once their row count is known to be small: a shuffle keyed on
-    a handful of currencies would put whole currencies into single tasks.
-    Beyond the bound, rates are expanded to one row per currency and day
-    and joined on both, which spreads the work over days.
+    Every fact's day lies in ``[start, end]``.  Rates are cut to these days
+    and spread to one row per currency and day, so that each fact finds its
+    rate by both keys, however long the history of its currency is.
     """
-    r = rates.select(
+    lo, hi = F.greatest("data_actual_date", F.lit(start)), F.least("data_actual_end_date", F.lit(end))
+    used = rates.filter(F.col("data_actual_end_date").isNotNull() & (lo <= hi))
+    n = used.agg(F.sum(F.datediff(hi, lo) + 1)).first()[0] or 0
+    daily = used.select(
         F.col("currency_rk").alias("_rate_currency"),
-        F.col("data_actual_date").alias("_rate_start"),
-        F.col("data_actual_end_date").alias("_rate_end"),
+        F.explode(F.sequence(lo, hi)).alias("_rate_day"),
         F.col("reduced_cource").alias(rate_col),
     )
-    n = rate_rows if rate_rows is not None else r.count()
-    if n <= RATE_BROADCAST_MAX_ROWS:
-        cond = (
-            (facts[currency_col] == r["_rate_currency"])
-            & (r["_rate_start"] <= facts[day_col])
-            & (facts[day_col] <= r["_rate_end"])
-        )
-        return facts.join(F.broadcast(r), cond, "left").drop("_rate_currency", "_rate_start", "_rate_end")
-    daily = r.filter(F.col("_rate_end").isNotNull() & (F.col("_rate_start") <= F.col("_rate_end"))).select(
-        "_rate_currency",
-        F.explode(F.sequence("_rate_start", "_rate_end")).alias("_rate_day"),
-        rate_col,
-    )
     cond = (facts[currency_col] == daily["_rate_currency"]) & (facts[day_col] == daily["_rate_day"])
-    return facts.join(daily, cond, "left").drop("_rate_currency", "_rate_day")
+    side = F.broadcast(daily) if n <= RATE_BROADCAST_MAX_ROWS else daily
+    return facts.join(side, cond, "left").drop("_rate_currency", "_rate_day")
 
 
 def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:

@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerkit.functions.dates import as_date, day_list, report_period
-from ledgerkit.functions.ledger import currency_split, ledger_code
+from ledgerkit.functions.ledger import currency_split, ledger_code, side_sign
 from ledgerkit.functions.money import MONEY
 from ledgerkit.operators.quality import fail_if
 from ledgerkit.operators.temporal import lookup_at
@@ -243,6 +243,31 @@ def write_f101(
         wh.replace_slices(rows, DM_F101_ROUND_F, periods)
 
 
+def f101_reconciliation(report: DataFrame) -> DataFrame:
+    """Check each row of Form 101 against its own turnover and the next period.
+
+    ``expected_out`` is the opening balance moved by the turnover, by the side
+    of the ledger account; ``turnover_gap`` is how far the reported closing
+    balance is from it.  ``carry_gap`` is how far the next period's opening
+    balance is from this closing one.  A missing value makes its gap NULL.
+    """
+    opening, moved = F.col("balance_in_total"), F.col("turn_deb_total") - F.col("turn_cre_total")
+    expected = (opening + side_sign("characteristic") * moved).cast(MONEY)
+    later = Window.partitionBy("ledger_account").orderBy("from_date")
+    follows = F.lead("from_date").over(later) == F.date_add("to_date", 1)
+    next_in = F.when(follows, F.lead("balance_in_total").over(later))
+    return report.select(
+        "from_date",
+        "to_date",
+        "ledger_account",
+        expected.alias("expected_out"),
+        "balance_out_total",
+        (F.col("balance_out_total") - expected).cast(MONEY).alias("turnover_gap"),
+        next_in.alias("next_in"),
+        (next_in - F.col("balance_out_total")).cast(MONEY).alias("carry_gap"),
+    )
+
+
 def read_f101(wh: Warehouse, report_dates: Sequence[str | dt.date] | None = None) -> DataFrame:
     df = wh.read(DM_F101_ROUND_F).select(*REPORT_COLUMNS)
     if report_dates is None:

@@ -167,7 +167,8 @@ def posting_rate_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     rates = src.md_exchange_rate_d.select(
         "currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource"
     ).dropDuplicates()
-    with_rate = rate_lookup(with_version, rates, "currency_rk", "oper_date", rate_col="_rate")
+    first, last = src.ft_posting_f.agg(F.min("oper_date"), F.max("oper_date")).first()
+    with_rate = rate_lookup(with_version, rates, "currency_rk", "oper_date", first or DAY, last or DAY, "_rate")
     return with_rate.select(
         "oper_date",
         "side",
@@ -182,6 +183,12 @@ def posting_rate_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ledger_correspondence_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly ruble turnover of 2018 between each debited and each credited ledger account."""
+    src = SourceFolder(spark, source_dir)
+    return turn.ledger_correspondence(src.ft_posting_f, src.md_account_d, src.md_exchange_rate_d, YEAR_START, YEAR_END)
+
+
 def orphan_posting_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts named by postings on days when no version of them is valid.
 
@@ -236,6 +243,14 @@ def account_balance_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return bal.read_balances(p.wh, YEAR_START, YEAR_END)
 
 
+def account_balance_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily balances of 2018 revalued at each day's rate, since carried rubles keep historical rates."""
+    p = LedgerPipeline(spark, source_dir)
+    p.fill_ledger(YEAR_END)
+    balances = bal.read_balances(p.wh, YEAR_START, YEAR_END)
+    return bal.revalued_balances(balances, p.accounts, p.src.md_exchange_rate_d, YEAR_START, YEAR_END)
+
+
 def account_balance_range_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily balances for 2018 applying the same day's turnover."""
     p = LedgerPipeline(spark, source_dir, turnover_lag=0)
@@ -395,6 +410,11 @@ def f101_report_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return f101.read_f101(monthly_reports(spark, source_dir).wh)
 
 
+def f101_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every month's Form 101 of 2018 adds up with its turnover and the next month."""
+    return f101.f101_reconciliation(f101_report_monthly(spark, source_dir))
+
+
 def f101_chart_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 for every month of 2018 with the chart row valid at each period's end.
 

@@ -12,7 +12,7 @@ Plan shape, for one day or a whole range alike:
    and debit sums.
 3. The aggregated rows, one per account and day, are joined to the account
    version valid on the day (sort-merge on account, interval as residual),
-   then to the rate valid on the day (broadcast: rates are small).
+   then to the rate of its currency and day (broadcast up to a fixed size).
 4. A final aggregate on ``(day, account)`` counts the lookup matches and
    fails the job if a day found two versions or two rates.  The join output
    is already partitioned by account, so this adds no shuffle.
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import as_date, day_list
+from ledgerkit.functions.ledger import ledger_code
 from ledgerkit.functions.money import MONEY, sum_or_zero, to_rubles
 from ledgerkit.operators.quality import fail_if
 from ledgerkit.operators.temporal import lookup_at, rate_lookup
@@ -94,30 +95,36 @@ def account_turnover(
     missing rate or a NULL rate converts at 1.
     """
     end = start if end is None else end
-    return convert_sums(account_day_sums(postings, start, end), accounts, rates)
+    return convert_sums(account_day_sums(postings, start, end), accounts, rates, start, end)
 
 
-def convert_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ruble amounts to ``(on_date, account_rk, credit_amount, debet_amount)`` sums.
+def with_account_terms(
+    rows: DataFrame, accounts: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Add the account's number and rate on the day to unique ``(on_date, account_rk)`` rows.
 
-    Two account versions or two rates valid on one day for one row fail the
-    job that evaluates the result.  Only rows equal in every column count as
-    one version.
+    All days lie in ``[start, end]``.  Both values are NULL where no version
+    or rate is valid.  Two account versions or two rates valid on one day for
+    one row fail the job that evaluates the result.  Only rows equal in every
+    column count as one version.
     """
-    versions = accounts.dropDuplicates().select("account_rk", "data_actual_date", "data_actual_end_date", "currency_rk")
+    versions = accounts.dropDuplicates().select(
+        "account_rk", "data_actual_date", "data_actual_end_date", "currency_rk", "account_number"
+    )
     with_version = lookup_at(
-        sums, versions, "account_rk", "on_date", "data_actual_date", "data_actual_end_date", ["currency_rk"]
+        rows,
+        versions,
+        "account_rk",
+        "on_date",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["currency_rk", "account_number"],
     )
-    distinct_rates = rates.dropDuplicates().select("currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource")
-    with_rate = rate_lookup(with_version, distinct_rates, "currency_rk", "on_date")
-    checked = (
+    with_rate = rate_lookup(with_version, rates.dropDuplicates(), "currency_rk", "on_date", as_date(start), as_date(end))
+    carried = [c for c in rows.columns if c not in ("on_date", "account_rk")] + ["account_number", "rate"]
+    return (
         with_rate.groupBy("on_date", "account_rk")
-        .agg(
-            F.count(F.lit(1)).alias("_matches"),
-            F.first("credit_amount").alias("credit_amount"),
-            F.first("debet_amount").alias("debet_amount"),
-            F.first("rate").alias("rate"),
-        )
+        .agg(F.count(F.lit(1)).alias("_matches"), *[F.first(c).alias(c) for c in carried])
         .filter(
             fail_if(
                 F.col("_matches") > 1,
@@ -129,8 +136,15 @@ def convert_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
                 ),
             )
         )
+        .drop("_matches")
     )
-    return checked.select(
+
+
+def convert_sums(
+    sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Add ruble amounts to ``(on_date, account_rk, credit_amount, debet_amount)`` sums of ``[start, end]``."""
+    return with_account_terms(sums, accounts, rates, start, end).select(
         "on_date",
         "account_rk",
         F.col("credit_amount").cast(MONEY).alias("credit_amount"),
@@ -140,6 +154,39 @@ def convert_sums(sums: DataFrame, accounts: DataFrame, rates: DataFrame) -> Data
     )
 
 
+def ledger_correspondence(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
+) -> DataFrame:
+    """Monthly ruble turnover between each debited and each credited ledger account.
+
+    Distinct postings of ``[start, end]`` count.  A side without an account
+    version on the day has a NULL ledger, and all such sides form one group.
+    Numbers and rates are looked up once per account and day, then joined to
+    the postings on both keys, which spreads a busy account over its days.
+    """
+    moved = distinct_postings(postings.filter(F.col("oper_date").between(F.lit(as_date(start)), F.lit(as_date(end)))))
+    named = moved.select(
+        F.col("oper_date").alias("on_date"), F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk")
+    ).distinct()
+    terms = with_account_terms(named, accounts, rates, start, end)
+    for side in ("debet", "credit"):
+        own = terms.select(
+            F.col("on_date").alias("oper_date"),
+            F.col("account_rk").alias(f"{side}_account_rk"),
+            ledger_code("account_number").alias(f"{side}_ledger"),
+            F.col("rate").alias(f"{side}_rate"),
+        )
+        moved = moved.join(own, ["oper_date", f"{side}_account_rk"], "left")
+    return (
+        moved.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger")
+        .agg(
+            F.count(F.lit(1)).alias("posting_count"),
+            sum_or_zero(to_rubles("debet_amount", "debet_rate")).alias("debet_amount_rub"),
+            sum_or_zero(to_rubles("credit_amount", "credit_rate")).alias("credit_amount_rub"),
+        )
+    )
+
+
 def write_turnover(
     wh: Warehouse,
     postings: DataFrame,

@@ -194,7 +194,7 @@ def apply_turnover(wh: Warehouse, fresh: DataFrame, batch_id: int, accounts: Dat
         .groupBy("on_date", "account_rk")
         .agg(F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount"))
     )
-    updated = turn.convert_sums(totals, accounts, rates)
+    updated = turn.convert_sums(totals, accounts, rates, min(days), max(days))
     kept = (
         wh.read(DM_ACCOUNT_TURNOVER_F)
         .filter(F.col("on_date").isin(days))

@@ -123,6 +123,56 @@ def test_balances_in_rubles(ledger, lag, expected):
     assert all(rows[(day, 5)] is None for day in range(1, 32))
 
 
+def test_revalued_balances(ledger):
+    _, _, b = marts(ledger, 1)
+    found = bal.revalued_balances(b, ledger["accounts"], ledger["rates"], d(2018, 1, 1), d(2018, 1, 31))
+    rows = {(r.on_date.day, r.account_rk): (r.rate, r.revalued_rub, r.revaluation_rub) for r in found.collect()}
+    assert len(rows) == b.count()
+    assert rows[9, 2] == (60, 6000, 0)
+    assert rows[10, 2] == (D("62.5"), D("7187.5"), D("287.5"))
+    assert rows[10, 4] == (1, 30, 0)
+    assert rows[10, 5] == (1, None, None)
+
+
+def test_ledger_correspondence(ledger):
+    again = ledger["postings"].unionByName(ledger["postings"])
+    found = turn.ledger_correspondence(again, ledger["accounts"], ledger["rates"], d(2018, 1, 1), d(2018, 12, 31))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(
+        [
+            (d(2018, 1, 1), "30102", "40702", 2, 900, 900),
+            (d(2018, 1, 1), "30102", "40817", 1, 50, 50),
+            (d(2018, 1, 1), "40702", "30102", 1, 250, 250),
+            (d(2018, 1, 1), "40817", "30102", 1, 20, 20),
+            (d(2018, 1, 1), "30102", None, 1, 7, 7),
+        ],
+        key=lambda r: str((*r[:4], D(r[4]).quantize(D("1e-8")), D(r[5]).quantize(D("1e-8")))),
+    )
+
+
+def test_f101_reconciliation(spark):
+    def row(month, code, side, opening, debit, credit, closing):
+        return d(2018, month, 1), d(2018, month + 1, 1) - dt.timedelta(days=1), code, side, opening, debit, credit, closing
+
+    columns = "from_date date, to_date date, ledger_account string, characteristic string, " + ", ".join(
+        f"{c} decimal(23,8)" for c in ("balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
+    )
+    rows = [
+        row(1, "30102", ASSET, D(100), D(30), D(10), D(115)),
+        row(2, "30102", ASSET, D(120), D(0), D(0), D(120)),
+        row(1, "40702", LIABILITY, D(100), D(30), D(10), D(80)),
+        row(3, "40702", LIABILITY, D(80), D(1), D(0), None),
+        row(1, "47423", "A", D(5), D(1), D(1), D(5)),
+    ]
+    found = {(r.from_date.month, r.ledger_account): tuple(r[3:]) for r in f101.f101_reconciliation(spark.createDataFrame(rows, columns)).collect()}
+    assert found == {
+        (1, "30102"): (120, 115, -5, 120, 5),
+        (2, "30102"): (120, 120, 0, None, None),
+        (1, "40702"): (80, 80, 0, None, None),
+        (3, "40702"): (79, None, None, None, None),
+        (1, "47423"): (None, 5, None, None, None),
+    }
+
+
 def report(spark, ledger, lag):
     t, seed, b = marts(ledger, lag)
     return {
