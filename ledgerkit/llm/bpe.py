@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.models import kept
+from ledgerkit.llm.models import kept, small_batches
 
 #: How byte-level vocabularies cut a text before merging.
 PRE_TOKEN = regex.compile(
@@ -218,6 +218,7 @@ class _Definition:
     """A vocabulary file's text, sent once to each executor."""
 
     def __init__(self, spark: SparkSession, path: str):
+        small_batches(spark)
         with open(path, encoding="utf-8") as file:
             text = file.read()
         self.id, self.sent = hash(text), spark.sparkContext.broadcast(text)

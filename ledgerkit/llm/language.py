@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.models import kept
+from ledgerkit.llm.models import kept, small_batches
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -171,6 +171,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     The whole text counts.  A null text, or one without any letter, gets
     ``und`` with a score of 0.  Columns of these names are replaced.
     """
+    small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     key = hash((model.languages, model.output.tobytes()))
 

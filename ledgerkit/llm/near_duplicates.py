@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.lineage import saved
+from ledgerkit.llm.models import small_batches
 from ledgerkit.llm.shingles import mixed, shingle_sets
 
 REGISTERS = 128
@@ -162,6 +163,7 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     that are compared two by two in separate tasks.  So links between
     different texts are all checked, but never all pairs written out.
     """
+    small_batches(docs.sparkSession)
     sketches = saved(docs.select(F.col(id).alias("id"), sketcher(words)(F.col(text)).alias("s")).select("id", "s.*"))
     named = sketches.where("id is not null and key is not null")
     sets = named.groupBy("key").agg(F.min("id").alias("id"))
