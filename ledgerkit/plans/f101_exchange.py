@@ -38,7 +38,7 @@ def for_report_date(report: DataFrame, report_date: dt.date | None) -> DataFrame
 
 def f101_export(report: DataFrame, path: str, report_date: dt.date | None = None) -> None:
     """Write the report (or one period) as one CSV, newest period first, then by ledger."""
-    rows = for_report_date(report.select(*REPORT_COLUMNS), report_date).orderBy(
+    rows = for_report_date(report.select(*REPORT_COLUMNS), report_date).repartition(1).sortWithinPartitions(
         F.col("from_date").desc(), F.col("ledger_account").asc()
     )
     write_csv(rows, path, sep=";", single_file=True)
@@ -56,9 +56,13 @@ def clone_table(wh: Warehouse, source: TableSpec, copy: TableSpec) -> None:
 
 
 def f101_import(wh: Warehouse, path: str, target: TableSpec = DM_F101_ROUND_F_V2) -> DataFrame:
-    """Upsert a report CSV into the copy table; a failed check raises and writes nothing."""
+    """Upsert a report CSV into the copy table; a failed check raises and writes nothing.
+
+    The first import creates the copy from the report itself.
+    """
     rows = wh.stage(read_f101_csv(wh.spark, path), target)
     validate(rows, target)
+    clone_table(wh, DM_F101_ROUND_F, target)
     current = wh.read(target)
     wh.replace_all(upsert_rows(current, rows, target.key), target)
     return wh.read(target)

@@ -172,17 +172,20 @@ def store_postings(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def apply_turnover(wh: Warehouse, fresh: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Fold this batch's new postings into the turnover mart.
-
-    The batch's sums per account and day are stored under its batch id; for
-    each touched ``(on_date, account_rk)`` the totals over all batches so far
-    are re-summed and converted to rubles, and only those rows of the
-    touched days are replaced.  Returns the touched keys.
-    """
+def store_deltas(wh: Warehouse, fresh: DataFrame, batch_id: int) -> None:
+    """Write the sums per account and day of this batch's new postings under its batch id."""
     lo, hi = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
     deltas = turn.account_day_sums(fresh, lo, hi).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
     wh.replace_slices(deltas, TURNOVER_DELTAS, [(batch_id,)])
+
+
+def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Fold this batch's sums into the turnover mart.
+
+    For each touched ``(on_date, account_rk)`` the totals over all batches so
+    far are re-summed and converted to rubles, and only those rows of the
+    touched days are replaced.  Returns the touched keys.
+    """
     touched = wh.read(TURNOVER_DELTAS).filter(F.col("batch_id") == F.lit(batch_id)).select("on_date", "account_rk")
     days = batch_days(touched, "on_date")
     if not days:
@@ -205,6 +208,53 @@ def apply_turnover(wh: Warehouse, fresh: DataFrame, batch_id: int, accounts: Dat
     return touched
 
 
+def publish_days(wh: Warehouse, days: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Write the turnover of whole days that no longer change; returns their keys.
+
+    The days are recorded as final after their rows are in the mart, so a
+    batch that stops in between publishes them again.
+    """
+    chosen = batch_days(days, "on_date")
+    sums = wh.read(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen))
+    if chosen:
+        totals = sums.groupBy("on_date", "account_rk").agg(
+            F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount")
+        )
+        rows = turn.convert_sums(totals, accounts, rates, min(chosen), max(chosen))
+        wh.replace_slices(rows, DM_ACCOUNT_TURNOVER_F, [(d,) for d in chosen])
+        final = wh.spark.createDataFrame([(d, batch_id) for d in chosen], FINAL_DAYS.schema)
+        wh.replace_slices(final, FINAL_DAYS)
+    return sums.select("on_date", "account_rk").distinct()
+
+
+def open_days(wh: Warehouse, batch_id: int) -> DataFrame:
+    """Days with postings that no batch before ``batch_id`` has published."""
+    published = wh.read(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
+    return wh.read(TURNOVER_DELTAS).select("on_date").distinct().join(published, "on_date", "left_anti")
+
+
+def close_turnover(wh: Warehouse, accounts: DataFrame, rates: DataFrame) -> None:
+    """Publish the days still open, once no more postings will arrive."""
+    last = wh.read(TURNOVER_DELTAS).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        publish_days(wh, open_days(wh, last + 1), last + 1, accounts, rates)
+
+
+def seed_balance_mart(
+    wh: Warehouse, seed_balances: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date
+) -> None:
+    """Fill an empty balance mart with the seed day and the balances of ``[start, end]``.
+
+    Both are written beside the mart and take their place in it together, so
+    a job that stops on the way leaves the mart empty and starts over.
+    """
+    if not wh.read(DM_ACCOUNT_BALANCE_F).isEmpty():
+        return
+    seed = wh.stage(seed_balances, DM_ACCOUNT_BALANCE_F)
+    rows = bal.balance_range(accounts, seed, wh.read(DM_ACCOUNT_TURNOVER_F), start, end)
+    wh.replace_all(seed.unionByName(rows.select(*seed.columns)), DM_ACCOUNT_BALANCE_F)
+
+
 def refresh_balances(
     wh: Warehouse,
     touched: DataFrame,
@@ -289,21 +339,15 @@ def maintain_turnover(
     Every arriving row counts, and a re-sent posting counts once.  With
     ``final_after_days`` a row arriving at or after midnight UTC of
     ``oper_date + final_after_days + 1`` is too late: it is counted per day
-    in a side table and changes nothing; each day is recorded once as final
-    when the stream's arrival time passes that point.  With
-    ``balance_range`` the balances of accounts whose turnover changed are
+    in a side table and changes nothing.  A day then enters the mart once,
+    when the stream's arrival time passes that point and it can no longer
+    change; ``close_turnover`` publishes the last days of a stream that has
+    ended.  With ``balance_range`` the balances of accounts whose turnover changed are
     recomputed from the changed day on; ``seed_balances`` (the mart rows of
     the day before the range) seed them the first time.
     """
-    if balance_range is not None and not wh.exists(DM_ACCOUNT_BALANCE_F):
-        start, end = balance_range
-        wh.replace_slices(seed_balances, DM_ACCOUNT_BALANCE_F, [(start - dt.timedelta(days=1),)])
-        seed = wh.read(DM_ACCOUNT_BALANCE_F)
-        wh.replace_slices(
-            bal.balance_range(accounts, seed, wh.read(DM_ACCOUNT_TURNOVER_F), start, end),
-            DM_ACCOUNT_BALANCE_F,
-            [(d,) for d in day_list(start, end)],
-        )
+    if balance_range is not None:
+        seed_balance_mart(wh, seed_balances, accounts, *balance_range)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -320,23 +364,15 @@ def maintain_turnover(
             wh.replace_slices(late, LATE_ROW_COUNTS, [(batch_id,)])
             rows = batch.filter(~too_late)
         fresh = store_postings(wh, fresh_postings(wh, rows, batch_id), batch_id)
-        touched = apply_turnover(wh, fresh, batch_id, accounts, rates)
+        store_deltas(wh, fresh, batch_id)
+        if final_after_days is None:
+            touched = apply_turnover(wh, batch_id, accounts, rates)
+        else:
+            arrived = F.lit(batch.agg(F.max(F.unix_micros("load_ts"))).first()[0])
+            over = utc_midnight_micros(F.col("on_date"), final_after_days + 1) <= arrived
+            touched = publish_days(wh, open_days(wh, batch_id).filter(over), batch_id, accounts, rates)
         if balance_range is not None:
             refresh_balances(wh, touched, accounts, *balance_range)
-        if final_after_days is not None:
-            arrived = batch.agg(F.max("load_ts")).first()[0]
-            if arrived is not None:
-                emitted = wh.read(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
-                cutoff = F.lit(arrived)
-                final = (
-                    wh.read(DM_ACCOUNT_TURNOVER_F)
-                    .select("on_date")
-                    .distinct()
-                    .filter(utc_midnight_micros(F.col("on_date"), final_after_days + 1) <= F.unix_micros(cutoff))
-                    .join(emitted, "on_date", "left_anti")
-                    .withColumn("batch_id", F.lit(batch_id).cast(LongType()))
-                )
-                wh.replace_slices(final, FINAL_DAYS, [(batch_id,)])
         batch.unpersist()
 
     run_stream(stream, checkpoint, on_batch, "turnover")

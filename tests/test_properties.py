@@ -72,6 +72,27 @@ def test_export_file_format(spark, tmp_path):
     assert rows_of(back) == rows_of(df)
 
 
+def test_export_order_and_first_import(spark, tmp_path):
+    # Made-up reports of three periods, spread over many partitions.
+    from ledgerkit.schemas import DM_F101_ROUND_F, DM_F101_ROUND_F_V2
+
+    def report(months, value):
+        rows = [(d(2018, m, 1), d(2018, m, 28), "А", str(code), "П", *[D(value)] * 12) for m in months for code in range(30100, 30140)]
+        return spark.createDataFrame(rows, DM_F101_ROUND_F.schema).repartition(7)
+
+    wh = Warehouse.scratch(spark, "exchange")
+    path = str(tmp_path / "f101")
+    f101_exchange.f101_export(report([1, 2, 3], 1), path)
+    (part,) = (tmp_path / "f101").glob("part-*.csv")
+    keys = [(line.split(";")[0], line.split(";")[3]) for line in part.read_text(encoding="utf-8").splitlines()[1:]]
+    assert len(keys) == 120 and keys == sorted(sorted(keys, key=lambda k: k[1]), key=lambda k: k[0], reverse=True)
+
+    wh.replace_all(report([3, 4], 2), DM_F101_ROUND_F)
+    f101_exchange.f101_import(wh, path)
+    found = wh.read(DM_F101_ROUND_F_V2).groupBy("from_date").agg(F.count("*").alias("n"), F.max("balance_in_rub").alias("v")).collect()
+    assert {r.from_date.month: (r.n, r.v) for r in found} == {1: (40, 1), 2: (40, 1), 3: (40, 1), 4: (40, 2)}
+
+
 def test_upsert_keeps_absent_columns_and_is_idempotent(spark):
     # Made-up account versions.
     target = spark.createDataFrame(
