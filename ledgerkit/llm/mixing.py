@@ -1,10 +1,15 @@
 """Mixing the sources of a corpus in an order that keeps to target weights.
 
-Each source's documents form blocks.  Block ``k`` of a source with weight
-``w`` may run from slot ``k/w`` on and has to run before slot ``(k+1)/w``;
-giving each slot to the released block with the earliest deadline keeps every
-source within one block of its share at any time (Pfair scheduling).  The
-pattern repeats, so it is worked out for one cycle and applied to all blocks.
+Each source's documents form blocks, one for each slot of the order.  If all
+sources ran side by side at speeds given by their weights, each block would
+start and end at some point of the order.  It may take a slot from the one in
+which it starts to the one in which it ends; giving each slot to the open block
+that ends first keeps every source within one block of its share at any time
+(Pfair scheduling).
+
+Which blocks are open depends on earlier choices, but only on those of about
+one turn of the rarest source.  So parts of the order are worked out apart
+from each other, each from that much earlier on, and still fit together.
 """
 
 from __future__ import annotations
@@ -14,40 +19,78 @@ from pyspark.sql import functions as F
 
 #: Documents numbered together in one task.
 BUCKET = 4_000
+#: Slots given out together, at least.
+PART = 1_000
+#: Positions this close to a whole slot, relative to their size, count as whole.
+CLOSE = 1e-13
 
 
-def cycle(weights: DataFrame, resolution: int) -> DataFrame:
-    """The slots of one cycle: ``_source, _turn, _slot, _turns, _slots``.
+def schedule(sources: DataFrame, part: int = PART) -> DataFrame:
+    """The slot of every block: ``_source, _turn, _slot``.
 
-    ``weights`` has one row per ``_source`` with its ``_weight``.  A source
-    gets its weight in parts of ``resolution``, at least one.
+    ``sources`` has one row per ``_source`` with its ``_weight`` and its number
+    of ``_blocks``, both above zero.  Once a source has run out, the others
+    share its slots by their weights.
     """
-    share = F.greatest(F.lit(1), F.round(F.col("_weight") * resolution / F.sum("_weight").over(Window.partitionBy()))).cast("int")
-    sources = weights.withColumn("_turns", share).agg(
-        F.sort_array(F.collect_list(F.struct("_source", "_turns"))).alias("s"), F.sum("_turns").cast("int").alias("n")
+    by_end = Window.partitionBy().orderBy("_end", "_source")
+    table = (
+        sources.withColumn("_end", F.col("_blocks") / F.col("_weight"))
+        .withColumn("_gone", F.coalesce(F.sum("_blocks").over(by_end.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_speed", F.sum("_weight").over(by_end.rowsBetween(0, Window.unboundedFollowing)))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("_source", "_weight", "_blocks"))).alias("s"),
+            F.sort_array(F.collect_list(F.struct("_end", "_gone", "_speed"))).alias("phases"),
+            F.sum("_blocks").alias("n"),
+            (F.ceil(F.sum("_weight") / F.min("_weight")) + 2).alias("before"),
+        )
+        .where(F.size("s") > 0)
+        .withColumn("size", F.greatest(F.lit(part), "before"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.col("size"))))
+        .withColumn("from", F.greatest(F.lit(0), F.col("start") - F.col("before")))
+        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start")
     )
+    bound = lambda value, then: F.transform(F.array(value), then)[0]
 
-    def choose(given: Column, slot: Column) -> Column:
-        """The released block with the earliest deadline, as its source's place."""
-        turns = lambda i: F.get(F.col("s"), i)["_turns"]
-        blocks = F.transform(given, lambda k, i: F.struct(
-            F.ceil((k + 1) * F.col("n") / turns(i)).alias("deadline"), i.alias("i"), (F.floor(k * F.col("n") / turns(i)) <= slot).alias("released")
-        ))
-        return F.array_min(F.filter(blocks, lambda b: b["released"]))["i"]
+    def position(source: Column, turn: Column) -> Column:
+        """Where in the order a source has had so many turns, if all run side by side."""
+        time = turn / source["_weight"]
+        return bound(F.get(F.filter("phases", lambda p: p["_end"] >= time), F.lit(0)), lambda p: p["_gone"] + time * p["_speed"])
+
+    def block(i: Column, turn: Column) -> Column:
+        """A block's last and first slot; a source that has run out has none."""
+        source = F.get(F.col("s"), i)
+        left = turn < source["_blocks"]
+        return F.struct(
+            F.when(left, F.ceil(position(source, turn + 1) * (1 - CLOSE))).alias("end"), i.alias("i"), turn.alias("turn"),
+            F.when(left, F.floor(position(source, turn) * (1 + CLOSE))).alias("begin"),
+        )
+
+    def advance(blocks: Column, chosen: Column) -> Column:
+        return F.transform(blocks, lambda b: F.when(F.array_contains(chosen, b["i"]), block(b["i"], b["turn"] + 1)).otherwise(b))
 
     def give(state: Column, slot: Column) -> Column:
-        chosen = F.array(choose(state["given"], slot))
-        return F.transform(chosen, lambda c: F.struct(
-            F.transform(state["given"], lambda k, i: F.when(i == c, k + 1).otherwise(k)).alias("given"),
-            F.concat(state["order"], F.array(c)).alias("order"),
-        ))[0]
-
-    start = F.struct(F.transform("s", lambda _: F.lit(0)).alias("given"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.col("n") - 1), start, give, lambda state: state["order"])
+        first = F.array_min(F.filter(state["next"], lambda b: b["begin"] <= slot))
+        return bound(first, lambda b: F.struct(
+            advance(state["next"], F.array(b["i"])).alias("next"),
+            F.when(slot >= F.col("start"), F.concat(state["order"], F.array(b))).otherwise(state["order"]).alias("order"),
+        ))
+
+    # Before a part, the blocks under way that end first count as done.
+    phase = F.get(F.filter("phases", lambda p: p["_gone"] + p["_end"] * p["_speed"] * (1 + CLOSE) >= F.col("from")), F.lit(0))
+    whole = lambda x: F.least(x["_blocks"], F.floor(x["_weight"] * F.col("time") * (1 + CLOSE)))
+    done = F.aggregate("under_way", F.lit(0).cast("long"), lambda total, b: total + b["turn"])
+    open_blocks = F.sort_array(F.filter("under_way", lambda b: b["begin"] < F.col("from")))
+    begun = (
+        table.withColumn("time", bound(phase, lambda p: (F.col("from") - p["_gone"]) / p["_speed"]))
+        .withColumn("under_way", F.transform("s", lambda x, i: block(i, whole(x))))
+        .withColumn("ahead", F.transform(F.slice(open_blocks, F.lit(1), (F.col("from") - done).cast("int")), lambda b: b["i"]))
+        .withColumn("next", advance(F.col("under_way"), F.col("ahead")))
+    )
+    slots = F.sequence("from", F.least("n", F.col("start") + F.col("size")) - 1)
+    order = F.aggregate(slots, F.struct(F.col("next").alias("next"), F.slice("next", 1, 0).alias("order")), give, lambda state: state["order"])
     return (
-        sources.where(F.size("s") > 0).select("s", "n", F.posexplode(order).alias("_slot", "i"))
-        .select(F.get("s", F.col("i")).alias("x"), "_slot", F.col("n").alias("_slots"))
-        .select("x.*", "_slot", "_slots", (F.row_number().over(Window.partitionBy("x._source").orderBy("_slot")) - 1).alias("_turn"))
+        begun.select("s", "start", F.posexplode(order).alias("at", "b"))
+        .select(F.get("s", F.col("b.i"))["_source"].alias("_source"), F.col("b.turn").alias("_turn"), (F.col("start") + F.col("at")).alias("_slot"))
     )
 
 
@@ -56,9 +99,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
 
     ``weights`` gives each source's weight; without it, weights follow the
     square root of a source's number of documents, which lifts small sources.
-    A source missing from ``weights`` gets the smallest share.  ``block``
-    documents of one source stand together.  No row is dropped or repeated:
-    once a source has run out, the others share its slots.
+    Sources without a weight above zero share one part in ``resolution`` of
+    the whole.  ``block`` documents of one source stand together.  No row is
+    dropped or repeated: once a source has run out, the others share its slots.
 
     Documents of a source are taken in an order given by a hash of their id.
     A source of any size is numbered in many tasks: by the counts of its
@@ -74,20 +117,25 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.create_map().cast("map<string,double>")
         target = counts.select("_source").distinct().withColumn("_weight", F.coalesce(given[F.col("_source")].cast("double"), F.lit(0.0)))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_source", "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    turns = cycle(target, resolution)
-    shares = turns.select("_source", "_turns", "_slots").distinct()
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    every, weight = Window.partitionBy(), F.col("_weight")
+    given = F.coalesce(F.sum(F.when(weight > 0, weight)).over(every), F.lit(1.0))
+    rest = given / resolution / F.sum(F.when(weight > 0, 0).otherwise(1)).over(every)
+    target = target.withColumn("_weight", F.when(weight > 0, weight).otherwise(rest))
+    blocks = counts.groupBy("_source").agg(F.ceil(F.sum("_rows") / block).alias("_blocks"))
 
+    turn = lambda number: F.floor(number / block)
+    turns = F.explode(F.sequence(turn(F.col("_start")), turn(F.col("_start") + F.col("_rows") - 1)))
+    slots = (
+        starts.withColumn("_turn", turns).join(schedule(target.join(blocks, "_source")), ["_source", "_turn"], "left")
+        .groupBy("_source", "_bucket", "_start").agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
+    )
     number = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", id)) - 1
-    blocks = F.floor(F.col("_number") / block)
     return (
         rows.withColumn("_own", number)
-        .join(starts, ["_source", "_bucket"]).withColumn("_number", F.col("_start") + F.col("_own"))
-        .join(F.broadcast(shares), "_source")
-        .withColumn("_turn", (blocks % F.col("_turns")).cast("int"))
-        .join(F.broadcast(turns.select("_source", "_turn", "_slot")), ["_source", "_turn"])
+        .join(slots, ["_source", "_bucket"]).withColumn("_number", F.col("_start") + F.col("_own"))
         .withColumns({
-            "mix_slot": (F.floor(blocks / F.col("_turns")) * F.col("_slots") + F.col("_slot")).cast("long"),
+            "mix_slot": F.element_at("_slots", (turn(F.col("_number")) - turn(F.col("_start")) + 1).cast("int")),
             "mix_place": (F.col("_number") % block).cast("int"),
         })
         .select(*[c for c in docs.columns if c not in ("mix_slot", "mix_place")], "mix_slot", "mix_place")

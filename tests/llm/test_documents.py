@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import re
 from collections import Counter
@@ -120,6 +121,22 @@ def test_mixing_keeps_to_the_weights(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("others, rows, first", [(19, 12_000, 3), (400, 6_000, 10)])
+def test_mixing_does_not_drift(spark, others, rows, first):
+    """Weights that no short cycle can hold are kept to over the whole order, beside many small sources too."""
+    name = F.when(F.col("id") % first == 0, "large").otherwise(F.concat(F.lit("s"), F.col("id") % others))
+    docs = spark.range(rows).select(F.col("id").alias("doc_id"), name.alias("source")).cache()
+    sizes = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
+    weights = {s: math.sqrt(n) for s, n in sizes.items()}
+    found = mixing.mix_sources(docs, block=1).orderBy("mix_slot").collect()
+    assert [r.mix_slot for r in found] == list(range(rows)) and len({r.doc_id for r in found}) == rows
+    total, given = sum(weights.values()), Counter()
+    until = int(min(n / weights[s] for s, n in sizes.items()) * total)
+    for slot, r in enumerate(found[:until], 1):
+        given[r.source] += 1
+        assert all(abs(given[s] - w * slot / total) < 1 for s, w in weights.items())
+
+
 def test_encoding_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
 
