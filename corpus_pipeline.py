@@ -34,16 +34,25 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return near_duplicates.drop_near_duplicates(docs)
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """Add ``mix_slot`` and ``mix_place`` and sort the rows by them, over all partitions."""
+    return mixing.mix_sources(docs).repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place")
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that mixes their sources by weight."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place").select(docs.columns)
+    return in_mixed_order(docs).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; a document whose ids don't decode to its text stops the job."""
+    """Encode the texts; a document whose ids don't decode to its text stops the job.
+
+    Files are not read in the order in which they were written, so the places
+    in the mix are worked out again and kept as ``mix_slot`` and ``mix_place``.
+    The rows are written in that order.
+    """
     code = bpe.round_tripper(spark, vocabulary("byte_bpe_50k.json"))
-    coded = docs.withColumn("_coded", code(F.col("text")))
+    coded = in_mixed_order(docs).withColumn("_coded", code(F.col("text")))
     same = F.col("_coded.text") == F.coalesce("text", F.lit(""))
     checked = F.when(same, F.col("_coded.ids")).otherwise(F.raise_error(F.lit("the ids do not decode to the text")))
     return coded.withColumn("token_ids", checked).drop("text", "_coded")

@@ -8,9 +8,11 @@ import os
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerkit.llm import bpe, language, lines, mixing, near_duplicates, quality, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -137,6 +139,19 @@ def test_mixing_does_not_drift(spark, others, rows, first):
         assert all(abs(given[s] - w * slot / total) < 1 for s, w in weights.items())
 
 
+def test_token_ids_keep_the_mixed_order(spark, small_dir, tmp_path):
+    """The places in the mix stand in the result, whatever the order in which files are read."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"), F.concat(F.lit("s"), F.col("id") % 7 % 3).alias("source"))
+    places = {r.doc_id: (r.mix_slot, r.mix_place) for r in mixing.mix_sources(docs).collect()}
+    corpus_pipeline.source_mix(spark, docs, small_dir).write.parquet(f"{tmp_path}/mix")
+    corpus_pipeline.token_ids(spark, spark.read.parquet(f"{tmp_path}/mix"), small_dir).write.parquet(f"{tmp_path}/tokens")
+    files = [pq.read_table(f).to_pylist() for f in sorted(tmp_path.glob("tokens/*.parquet"))]
+    found = [r for rows in files for r in rows]
+    assert {r["doc_id"]: (r["mix_slot"], r["mix_place"]) for r in found} == places
+    order = [(r["mix_slot"], r["mix_place"]) for r in found]
+    assert order == sorted(order)
+
+
 def test_encoding_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
 
