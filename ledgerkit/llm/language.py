@@ -140,9 +140,9 @@ class Reader:
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 300, pieces: int = 6) -> LanguageModel:
     """Fit a model on a bounded sample of labelled texts.
 
-    At most ``per_language`` texts of each language come to the driver, each
-    as ``pieces`` passages spread over its whole length.  Rows without a
-    language or without a letter are left out.  The choice depends on the
+    At most ``per_language`` different texts of each language come to the
+    driver, each as ``pieces`` passages spread over its whole length.  Copies
+    count once.  Rows without a language or without a letter are left out.  The choice depends on the
     texts alone.
     """
     t = F.col(text)
@@ -150,12 +150,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         F.sequence(F.lit(0), F.lit(pieces - 1)),
         lambda i: F.substring(t, (i * F.length(t) / pieces).cast("int") + 1, F.lit(WINDOW)),
     )
-    of = Window.partitionBy("lang").orderBy("order", "passages")
+    read = labelled.where(F.col(lang).isNotNull() & t.rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.xxhash64(t).alias("order"), passages.alias("passages"))
+    chosen = (
+        read.select("lang", "order").distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
+        .where(F.col("place") <= per_language).drop("place")
+    )
     rows = (
-        labelled.where(F.col(lang).isNotNull() & t.rlike(r"\p{L}"))
-        .select(F.col(lang).alias("lang"), F.xxhash64(t).alias("order"), passages.alias("passages"))
-        .withColumn("place", F.row_number().over(of))
-        .where(F.col("place") <= per_language)
+        read.join(F.broadcast(chosen), ["lang", "order"])
+        .groupBy("lang", "order").agg(F.min("passages").alias("passages"))
         .select("lang", F.explode("passages").alias("passage"))
         .collect()
     )

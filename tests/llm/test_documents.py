@@ -178,6 +178,14 @@ def test_token_counts_match_a_unigram_model(spark, docs):
         assert r.n == sum(len(model.encode(token_counts.WORD_START + w).ids) for w in (r.text or "").split())
 
 
+def test_language_is_learned_from_different_texts(spark, monkeypatch):
+    """Texts with many copies leave room for others in the sample."""
+    monkeypatch.setattr(language, "fit", lambda texts, languages: sorted(texts))
+    copies = spark.range(200).select(F.concat(F.lit("text "), F.col("id") % 10).alias("text"), F.lit("en").alias("lang"))
+    learned = language.fit_language_model(copies, per_language=5, pieces=1)
+    assert len(learned) == len(set(learned)) == 5
+
+
 def test_language_on_held_out_documents(spark, small_dir, docs):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     learned = F.col("doc_id") % 3 > 0
