@@ -23,7 +23,7 @@ SPAN = 5
 
 #: The smallest and largest value of each measure in a document worth keeping.
 LIMITS: dict[str, tuple[float, float]] = {
-    "words": (10, 1_000_000),
+    "words": (10, float("inf")),
     "word_length": (2, 15),
     "symbols_per_word": (0, 0.5),
     "stop_words": (0.02, 1),

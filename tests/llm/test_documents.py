@@ -97,6 +97,14 @@ def test_quality_counts(docs, rows, empty):
     assert quality.apply_rules(empty).count() == 0
 
 
+def test_quality_rules_keep_long_texts(spark):
+    """A clean text is kept however many words it has."""
+    word = lambda i: F.when(i % 10 == 0, "the").otherwise(F.concat(F.lit("word"), i))
+    long = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_000_100)), word), " ").alias("text"))
+    found = quality.apply_rules(long).select("n_words", "kept").first()
+    assert found.n_words == 1_000_100 and found.kept
+
+
 def test_shards(docs, rows, empty):
     found = sharding.balanced_shards(docs.unionByName(docs), 4).collect()
     assert len(found) == 2 * len(rows)
