@@ -188,19 +188,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, k: int
 
     @F.arrow_udf("array<long>")
     def visited(column: pa.Array) -> pa.Array:
+        """The cells to visit; none if even the most cells don't reach the level."""
         rows: list[list[np.ndarray]] = [[] for _ in range(len(column))]
+        enough = np.ones(len(column), bool)
         for at in range(0, len(column), 128):
             for t in range(len(hashing.projections)):
                 cells, chance = hashing.probes(_matrix(column.slice(at, 128)), t)
+                enough[at : at + 128] &= chance[:, -1] >= hashing.level
                 stop = (chance < hashing.level).sum(axis=1) + 1
                 for i, n in enumerate(stop):
                     rows[at + i].append(cells[i, :n])
-        return pa.array([np.concatenate(r) for r in rows], pa.list_(pa.int64()))
+        return pa.array([np.concatenate(r) if e else np.empty(0, np.int64) for r, e in zip(rows, enough)], pa.list_(pa.int64()))
 
     index = saved(points.withColumn("cell", F.explode(kept_in("vector"))))
     probes = saved(asked.withColumn("cell", F.explode(F.array_distinct(visited("vector")))))
     found = saved(_top(_compare(index, probes, k), k))
-    # A query that met too few vectors is compared with all of them.
+    # A query that met too few vectors, or can't visit enough cells, is compared with all of them.
     enough = F.least(F.lit(k), F.lit(points.count() - 1))
     met = found.groupBy("query_id").count().where(F.col("count") >= enough)
     short = asked.join(met, asked["id"] == met["query_id"], "left_anti")

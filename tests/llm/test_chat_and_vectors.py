@@ -46,3 +46,19 @@ def test_nearest_vectors(spark):
         hits += len(set(near) & set(np.lexsort((np.arange(600), -score))[:5].tolist()))
     assert hits >= 0.9 * 5 * len(found)
     assert neighbours.nearest(table.limit(0), table.limit(0), "id", "v").count() == 0
+
+
+def test_searches_cut_short_are_made_exact(spark, monkeypatch):
+    """With so many cells that a query can't visit enough of them, it still gets its nearest vectors."""
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(600, 16))
+    longest = float(np.linalg.norm(points, axis=1).max())
+    fine = neighbours.Hashing(rng.normal(size=(2, 17, 10)), rng.uniform(size=(2, 10)), longest, width=1.0, reach=1.3, level=0.97)
+    monkeypatch.setattr(neighbours, "fit_hashing", lambda *args, **kwargs: fine)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    found: dict[int, list] = {}
+    for r in neighbours.nearest(table, table.where("id % 20 = 0"), "id", "v", 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    scores = points[::20] @ points.T
+    scores[np.arange(30), np.arange(0, 600, 20)] = -np.inf
+    assert found == {20 * i: np.argsort(-s)[:5].tolist() for i, s in enumerate(scores)}
