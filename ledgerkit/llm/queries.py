@@ -7,12 +7,15 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import bpe, language, lines, mixing, near_duplicates, neighbours, quality, sharding, token_counts
+from ledgerkit.llm import (
+    bpe, codebooks, filter_audit, language, lines, mixing, near_duplicates, neighbours, quality, sharding, simhash, token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +88,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 24 shards of nearly equal bytes."""
     shards = sharding.balanced_shards(_table(spark, folder, "documents"), 24)
     return shards.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document's word triples, and the group of those with similar ones."""
+    return simhash.fingerprint_groups(_table(spark, folder, "documents"), words=3, distance=3)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, at each step of every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, and a digest of the codebooks."""
+    codes, books = codebooks.compress_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codebooks.with_label_error(codes).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
