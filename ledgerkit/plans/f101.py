@@ -222,16 +222,13 @@ def write_f101(
     if audit and len(periods) == 1:
         s, e = periods[0]
         # The procedure logs its first three rows as a period and the last two as a date.
+        # Those about the table are written once its rows are in place.
+        wh.audit([("CALL PROCEDURE", "fill_f101_round_f", "dm", "STARTED", f"target period: {s} - {e}")])
+        wh.replace_slices(rows, DM_F101_ROUND_F, periods)
         wh.audit(
             [
-                ("CALL PROCEDURE", "fill_f101_round_f", "dm", "STARTED", f"target period: {s} - {e}"),
                 ("DELETE FROM TABLE", DM_F101_ROUND_F.name, "dm", "COMPLETED", f"target period: {s} - {e}"),
                 ("INSERT INTO TABLE", DM_F101_ROUND_F.name, "dm", "STARTED", f"target period: {s} - {e}"),
-            ]
-        )
-        wh.replace_slices(rows, DM_F101_ROUND_F, periods)
-        wh.audit(
-            [
                 ("INSERT INTO TABLE", DM_F101_ROUND_F.name, "dm", "COMPLETED", f"target date: {s} - {e}"),
                 ("CALL PROCEDURE", "fill_f101_round_f", "dm", "COMPLETED", f"target date: {s} - {e}"),
             ]

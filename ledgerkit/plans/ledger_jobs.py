@@ -14,6 +14,7 @@ The calendar is the ledger's: postings from 2017-12-29, the seed on
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from ledgerkit.operators.temporal import lookup_at, rate_lookup
 from ledgerkit.plans import balances as bal
 from ledgerkit.plans import f101
 from ledgerkit.plans import turnover as turn
-from ledgerkit.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F
+from ledgerkit.plans.deliveries import upload_ledger_files
+from ledgerkit.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, LEDGER_EXTRACTS
 from ledgerkit.sources.store import Warehouse
 from ledgerkit.sources.tables import SourceFolder
 
@@ -38,12 +40,17 @@ MONTHLY_REPORT_DATES = [dt.date(2018, m, 1) for m in range(2, 13)] + [dt.date(20
 
 
 class LedgerPipeline:
-    """The marts of one warehouse, built from one source folder."""
+    """The marts of one warehouse, built from one source folder or from the warehouse's own tables.
 
-    def __init__(self, spark: SparkSession, source_dir: str, wh: Warehouse | None = None, turnover_lag: int = 1):
+    Postings with equal values are copies and count once, unless they come
+    from the warehouse: its loads have dropped the copies already.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str | None, wh: Warehouse | None = None, turnover_lag: int = 1):
         self.spark = spark
-        self.src = SourceFolder(spark, source_dir)
         self.wh = wh or Warehouse.scratch(spark, "ledger")
+        self.loaded = source_dir is None
+        self.src = SimpleNamespace(**{t.name: self.wh.read(t) for t in LEDGER_EXTRACTS}) if self.loaded else SourceFolder(spark, source_dir)
         self.turnover_lag = turnover_lag
 
     @property
@@ -58,7 +65,7 @@ class LedgerPipeline:
 
     def fill_turnover(self, start: dt.date = POSTINGS_START, end: dt.date = YEAR_END, audit: bool = False) -> None:
         turn.write_turnover(
-            self.wh, self.src.ft_posting_f, self.accounts, self.src.md_exchange_rate_d, start, end, audit=audit
+            self.wh, self.src.ft_posting_f, self.accounts, self.src.md_exchange_rate_d, start, end, audit=audit, repeats=self.loaded
         )
 
     def fill_seed(self, day: dt.date = SEED_DAY, audit: bool = False) -> None:
@@ -132,54 +139,30 @@ def late_posting_recompute(
 
 
 def posting_rate_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct posting leg with its account version and rate on its date."""
+    """Each distinct posting leg with its account version and rate on its date.
+
+    Both are looked up once per account and day; two versions or rates valid
+    on one day fail the job.
+    """
     src = SourceFolder(spark, source_dir)
-    postings = turn.distinct_postings(src.ft_posting_f)
-    legs = postings.select(
-        "oper_date",
-        F.lit("credit").alias("side"),
-        F.col("credit_account_rk").alias("account_rk"),
-        "credit_account_rk",
-        "debet_account_rk",
-        F.col("credit_amount").alias("amount"),
-    ).unionByName(
-        postings.select(
-            "oper_date",
-            F.lit("debit").alias("side"),
-            F.col("debet_account_rk").alias("account_rk"),
-            "credit_account_rk",
-            "debet_account_rk",
-            F.col("debet_amount").alias("amount"),
-        )
+    leg = lambda side, own: F.struct(F.lit(side).alias("side"), F.col(f"{own}_account_rk").alias("account_rk"), F.col(f"{own}_amount").alias("amount"))
+    legs = turn.distinct_postings(src.ft_posting_f).select(
+        "oper_date", "credit_account_rk", "debet_account_rk", F.inline(F.array(leg("credit", "credit"), leg("debit", "debet")))
     )
-    versions = src.md_account_d.select(
-        "account_rk", "data_actual_date", "data_actual_end_date", "currency_rk"
-    ).dropDuplicates()
-    with_version = lookup_at(
-        legs,
-        versions.withColumn("_found", F.lit(True)),
-        "account_rk",
-        "oper_date",
-        "data_actual_date",
-        "data_actual_end_date",
-        ["currency_rk", "_found"],
-    )
-    rates = src.md_exchange_rate_d.select(
-        "currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource"
-    ).dropDuplicates()
     first, last = src.ft_posting_f.agg(F.min("oper_date"), F.max("oper_date")).first()
-    with_rate = rate_lookup(with_version, rates, "currency_rk", "oper_date", first or DAY, last or DAY, "_rate")
-    return with_rate.select(
+    named = legs.select(F.col("oper_date").alias("on_date"), "account_rk").distinct()
+    terms = turn.with_account_terms(named, src.md_account_d, src.md_exchange_rate_d, first or DAY, last or DAY)
+    return legs.join(terms.withColumnRenamed("on_date", "oper_date"), ["oper_date", "account_rk"]).select(
         "oper_date",
         "side",
         "account_rk",
         "credit_account_rk",
         "debet_account_rk",
         "amount",
-        F.coalesce("_found", F.lit(False)).alias("account_found"),
+        F.coalesce("account_found", F.lit(False)).alias("account_found"),
         "currency_rk",
-        F.coalesce("_rate", F.lit(1).cast("decimal(14,8)")).alias("rate"),
-        to_rubles("amount", "_rate").alias("amount_rub"),
+        F.coalesce("rate", F.lit(1).cast("decimal(14,8)")).alias("rate"),
+        to_rubles("amount", "rate").alias("amount_rub"),
     )
 
 
@@ -374,8 +357,11 @@ def ledger_turnover_daily(
 
 def ledger_month_close(spark: SparkSession, source_dir: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """Close a month: turnover per day, daily balances, then Form 101, all three marts written."""
+    return close_month(LedgerPipeline(spark, source_dir), report_date)
+
+
+def close_month(p: LedgerPipeline, report_date: dt.date) -> DataFrame:
     _, end = report_period(report_date)
-    p = LedgerPipeline(spark, source_dir)
     p.fill_turnover(POSTINGS_START, end, audit=True)
     p.fill_seed(audit=True)
     p.fill_balances(YEAR_START, end, audit=True)
@@ -383,6 +369,13 @@ def ledger_month_close(spark: SparkSession, source_dir: str, report_date: dt.dat
     return f101.read_f101(p.wh, [report_date])
 
 
+def ledger_files_f101(spark: SparkSession, source_dir: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
+    """Form 101 from the delivered files of ``extract_line``: load them, then close the month on the loaded tables."""
+    wh = Warehouse.scratch(spark, "deliveries")
+    upload_ledger_files(wh, spark.read.parquet(f"{source_dir.rstrip('/')}/extract_line.parquet"))
+    return close_month(LedgerPipeline(spark, None, wh), report_date)
+
+
 def f101_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 for report date 2018-02-01 with the one-day balance lag."""
     return ledger_month_close(spark, source_dir, REPORT_DATE)

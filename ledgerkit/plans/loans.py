@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.profile import duplicate_key_rows, key_profile, snapshot_diff
-from ledgerkit.schemas import DEAL_INFO, LOAN_HOLIDAY_INFO, LOAN_HOLIDAY_INFO_COLUMNS, PRODUCT
-from ledgerkit.sources.csv import read_csv_by_position
-from ledgerkit.sources.store import Warehouse
+from ledgerkit.plans.deliveries import parse_lines
+from ledgerkit.schemas import DEAL_INFO, LOAN_HOLIDAY, LOAN_HOLIDAY_INFO, LOAN_HOLIDAY_INFO_COLUMNS, PRODUCT
+from ledgerkit.sources.csv import conform, fields_by_position, read_csv_by_position
+from ledgerkit.sources.store import Change, Warehouse
 from ledgerkit.sources.tables import SourceFolder
 
 MART_COLUMNS = [c for c, _ in LOAN_HOLIDAY_INFO_COLUMNS]
@@ -118,18 +119,64 @@ def build_loan_holiday_info(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_mart_repair(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicate the product table in place, then rebuild the mart from it.
+    """Deduplicate the product table in place, then rebuild the mart from it; both change or neither."""
+    wh = loan_warehouse(spark, source_dir)
+    with wh.change() as change:
+        rebuild_mart(change)
+    return wh.read(LOAN_HOLIDAY_INFO)
+
+
+def loan_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse with the deals, holidays and products of a folder."""
+    wh, source = Warehouse.scratch(spark, "loans"), _src(spark, source_dir)
+    with wh.change() as change:
+        for spec in (DEAL_INFO, LOAN_HOLIDAY, PRODUCT):
+            change.replace(getattr(source, spec.name), spec)
+    return wh
+
+
+def rebuild_mart(change: Change) -> None:
+    """Reduce the products to their distinct rows and fill the mart from the three tables."""
+    change.replace(deduplicate_products(change.read(PRODUCT)), PRODUCT)
+    change.replace(loan_holiday_info(*map(change.read, (DEAL_INFO, LOAN_HOLIDAY, PRODUCT))), LOAN_HOLIDAY_INFO)
 
-    Both are computed and written first, and only then take the place of the
-    old tables; a failure in either step leaves both as they were.
+
+def delivered_products(lines: DataFrame, dates: Sequence[dt.date] = PRODUCT_SNAPSHOT_DATES) -> DataFrame:
+    """The products of delivered files, of the given snapshots only.
+
+    Each file binds its columns by its own header.  The snapshot is chosen by
+    its text, so only the chosen lines must convert.
     """
-    s = _src(spark, source_dir)
-    wh = Warehouse.scratch(spark, "loans")
-    wh.replace_all(s.product, PRODUCT)
-    products = wh.prepare(deduplicate_products(wh.read(PRODUCT)), PRODUCT)
-    mart = wh.prepare(loan_holiday_info(s.deal_info, s.loan_holiday, wh.read_prepared(PRODUCT, products)), LOAN_HOLIDAY_INFO)
-    wh.publish(PRODUCT, products)
-    wh.publish(LOAN_HOLIDAY_INFO, mart)
+    headers = lines.where("line_no = 1").select("file_rk", F.col("line").alias("header"))
+    products = lines.sparkSession.createDataFrame([], PRODUCT.schema)
+    # As many headers as there are ways to order and spell the columns.
+    for (header,) in headers.select("header").distinct().collect():
+        own = lines.where("line_no > 1").join(headers.where(F.col("header") == header), "file_rk", "left_semi")
+        chosen = parse_lines(own, header, ",").where(F.col("effective_from_date").isin([d.isoformat() for d in dates]))
+        products = products.unionByName(conform(chosen, PRODUCT))
+    return products
+
+
+def refresh_from_files(wh: Warehouse, lines: DataFrame) -> None:
+    """Add delivered deal and product files to their tables, then deduplicate products and rebuild the mart.
+
+    ``lines`` holds the files line by line (``file_rk, file_name, line_no, line``);
+    identical rows count once.  Deals bind by position and are all added.  The
+    four tables change together: a value that doesn't convert, or any other
+    failure, leaves all of them as they were.
+    """
+    lines = lines.select("file_rk", "file_name", "line_no", "line").dropDuplicates()
+    deals = fields_by_position(lines.where("file_name = 'deal_info.csv' AND line_no > 1"), DEAL_INFO.names)
+    with wh.change() as change:
+        change.append(conform(deals, DEAL_INFO), DEAL_INFO)
+        change.append(delivered_products(lines.where("file_name = 'product.csv'")), PRODUCT)
+        rebuild_mart(change)
+
+
+def loan_files_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan-holiday mart after the delivered deal and product files of ``extract_line``."""
+    wh = loan_warehouse(spark, source_dir)
+    refresh_from_files(wh, spark.read.parquet(f"{source_dir.rstrip('/')}/extract_line.parquet"))
     return wh.read(LOAN_HOLIDAY_INFO)
 
 
@@ -248,29 +295,6 @@ def loan_holiday_info_duplicate_rows(spark: SparkSession, source_dir: str) -> Da
     mart = loan_holiday_info(s.deal_info, s.loan_holiday, s.product)
     return duplicate_key_rows(mart, "effective_from_date", "deal_rk")
 
-# Reference SQL (DuckDB) for the key profile of ``{table}`` on ``{key}``;
-# ``{having}`` is empty or a HAVING clause.
-KEY_PROFILE_SQL = """
-WITH t AS (SELECT * FROM {table})
-SELECT effective_from_date, COUNT(*) AS all_{key}, COUNT(DISTINCT {key}) AS unique_{key}
-FROM t GROUP BY effective_from_date {having}
-"""
-
-# Reference SQL (DuckDB) for the rows of ``{table}`` whose ``{key}`` repeats
-# within a snapshot date.
-DUPLICATE_ROWS_SQL = """
-WITH t AS (SELECT * FROM {table})
-SELECT * FROM t WHERE {key} IN (
-    SELECT {key} FROM t WHERE {key} IS NOT NULL GROUP BY effective_from_date, {key} HAVING COUNT(*) > 1)
-"""
-
-# Reference SQL (DuckDB) for the symmetric difference of the incoming
-# snapshot of ``{day}`` and the whole product table.
-PRODUCT_SNAPSHOT_DIFF_SQL = """
-(SELECT * FROM product_v2 WHERE effective_from_date = DATE '{day}' EXCEPT SELECT * FROM product)
-UNION ALL
-(SELECT * FROM product EXCEPT SELECT * FROM product_v2 WHERE effective_from_date = DATE '{day}')
-"""
 
 # Reference SQL (DuckDB) for the product table after appending the
 # extract's snapshots of 2023-01-01 and 2023-08-11.

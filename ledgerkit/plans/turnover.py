@@ -70,12 +70,12 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     return postings.select("oper_date", F.explode(legs).alias("leg")).select("oper_date", "leg.*")
 
 
-def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Credit and debit sums per ``(on_date, account_rk)`` of distinct postings."""
+def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date, repeats: bool = False) -> DataFrame:
+    """Credit and debit sums per ``(on_date, account_rk)``; postings with equal values count once unless ``repeats``."""
     s, e = as_date(start), as_date(end)
     window = postings.filter(F.col("oper_date").between(F.lit(s), F.lit(e)))
     return (
-        posting_legs(distinct_postings(window))
+        posting_legs(window if repeats else distinct_postings(window))
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(sum_or_zero("credit").alias("credit_amount"), sum_or_zero("debet").alias("debet_amount"))
     )
@@ -87,6 +87,7 @@ def account_turnover(
     rates: DataFrame,
     start: str | dt.date,
     end: str | dt.date | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Turnover rows for every day in ``[start, end]`` (one day if ``end`` is None).
 
@@ -95,21 +96,22 @@ def account_turnover(
     missing rate or a NULL rate converts at 1.
     """
     end = start if end is None else end
-    return convert_sums(account_day_sums(postings, start, end), accounts, rates, start, end)
+    return convert_sums(account_day_sums(postings, start, end, repeats), accounts, rates, start, end)
 
 
 def with_account_terms(
     rows: DataFrame, accounts: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:
-    """Add the account's number and rate on the day to unique ``(on_date, account_rk)`` rows.
+    """Add what holds for the account on the day to unique ``(on_date, account_rk)`` rows.
 
-    All days lie in ``[start, end]``.  Both values are NULL where no version
+    These are ``account_found`` (true, else NULL), ``currency_rk``, ``account_number``
+    and ``rate``.  All days lie in ``[start, end]``.  Values are NULL where no version
     or rate is valid.  Two account versions or two rates valid on one day for
     one row fail the job that evaluates the result.  Only rows equal in every
     column count as one version.
     """
     versions = accounts.dropDuplicates().select(
-        "account_rk", "data_actual_date", "data_actual_end_date", "currency_rk", "account_number"
+        "account_rk", "data_actual_date", "data_actual_end_date", F.lit(True).alias("account_found"), "currency_rk", "account_number"
     )
     with_version = lookup_at(
         rows,
@@ -118,10 +120,10 @@ def with_account_terms(
         "on_date",
         "data_actual_date",
         "data_actual_end_date",
-        ["currency_rk", "account_number"],
+        ["account_found", "currency_rk", "account_number"],
     )
     with_rate = rate_lookup(with_version, rates.dropDuplicates(), "currency_rk", "on_date", as_date(start), as_date(end))
-    carried = [c for c in rows.columns if c not in ("on_date", "account_rk")] + ["account_number", "rate"]
+    carried = [c for c in rows.columns if c not in ("on_date", "account_rk")] + ["account_found", "currency_rk", "account_number", "rate"]
     return (
         with_rate.groupBy("on_date", "account_rk")
         .agg(F.count(F.lit(1)).alias("_matches"), *[F.first(c).alias(c) for c in carried])
@@ -195,10 +197,11 @@ def write_turnover(
     start: str | dt.date,
     end: str | dt.date | None = None,
     audit: bool = False,
+    repeats: bool = False,
 ) -> None:
     """Replace each day of ``[start, end]`` in the turnover mart, empty days included."""
     end = start if end is None else end
-    rows = account_turnover(postings, accounts, rates, start, end)
+    rows = account_turnover(postings, accounts, rates, start, end, repeats)
     days = [(d,) for d in day_list(start, end)]
     if audit:
         value = f"target date: {as_date(start)}" if as_date(start) == as_date(end) else f"target dates: {as_date(start)} - {as_date(end)}"

@@ -1,23 +1,30 @@
 """A warehouse of Parquet tables under one root folder.
 
-Each table lives at ``<root>/<layer>/<name>``; date-sliced marts are
+Each table starts at ``<root>/<layer>/<name>``; date-sliced marts are
 partitioned by their slice columns so a day or period can be replaced alone
 and reads prune to it.  Writes go through Spark's commit protocol: a job that
 fails (a violated check raises inside the plan) commits nothing, so the
 target stays as it was.
 
-The store assumes a single writer per table, as plain Parquet has no
-transactions.  Rewriting a table from a plan that reads the same table goes
-through a staging copy first.  Staging copies and stream checkpoints go to
-the shared folder the session names in ``spark.checkpoint.dir``, and under
-the warehouse root only when that setting is absent.
+Tables that are replaced as a whole, or changed together, get new folders.
+A small file in ``<root>/_commits`` names the folders of all such tables, and
+the newest file counts.  So a change to several tables appears at once when
+its file does, and a job that stops at any earlier point changes nothing.
+Nothing is renamed but that file.
+
+The store assumes a single writer; a second one that commits at the same time
+fails.  Staging copies and stream checkpoints go to the shared folder the
+session names in ``spark.checkpoint.dir``, and under the warehouse root only
+when that setting is absent.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,11 +40,6 @@ def _warehouse_base(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """No rows, the schema of ``df``."""
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
 def empty_like_schema(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """No rows, the declared schema of a table."""
     return spark.createDataFrame([], spec.schema)
@@ -72,29 +74,31 @@ class Warehouse:
     # -- paths and reads -------------------------------------------------
 
     def path(self, spec: TableSpec | str) -> str:
+        """The folder that rows are added to."""
         if isinstance(spec, str):
             return f"{self.root}/{spec}"
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        return self._folders(spec)[-1]
+
+    def _folders(self, spec: TableSpec) -> list[str]:
+        own = f"{spec.layer}/{spec.name}"
+        return [f"{self.root}/{folder}" for folder in self._committed()[1].get(own, [own])]
 
-    def _reader(self, spec: TableSpec) -> DataFrame:
+    def _reader(self, spec: TableSpec, folders: Sequence[str] | None = None) -> DataFrame:
         # The declared schema: no inference pass, and a table written with no
         # rows still reads, as an empty table.
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        return self.spark.read.schema(spec.schema).parquet(*(folders or self._folders(spec)))
 
     def exists(self, spec: TableSpec) -> bool:
-        try:
-            self._reader(spec)
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table was ever written."""
+        return f"{spec.layer}/{spec.name}" in self._committed()[1] or self._files().exists(self._jpath(self.path(spec)))
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The table's rows; a table that was never written, or whose files are gone, raises."""
+        return conform_columns(self._reader(spec), spec)
+
+    def read_if_written(self, spec: TableSpec) -> DataFrame:
         """The table's rows, or no rows with its schema if it was never written."""
-        try:
-            df = self._reader(spec)
-        except AnalysisException:
-            return self.spark.createDataFrame([], spec.schema)
-        return conform_columns(df, spec)
+        return self.read(spec) if self.exists(spec) else empty_like_schema(self.spark, spec)
 
     def create_tables(self, specs: Sequence[TableSpec]) -> None:
         """Declare each table with its typed schema if it does not exist yet."""
@@ -118,42 +122,67 @@ class Warehouse:
         self._writer(df, spec, "append").parquet(self.path(spec))
 
     def replace_all(self, df: DataFrame, spec: TableSpec) -> None:
-        """Truncate and reload the table; ``df`` may read the table itself.
+        """Truncate and reload the table; ``df`` may read the table itself."""
+        with self.change() as change:
+            change.replace(df, spec)
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Change several tables together: all of them when the block ends, none if it fails.
 
-        The rows are written beside the table and then take its place, so a
-        job that fails leaves the old rows as they were.
+        The old rows stay in their folders, which are left to the retention of
+        the warehouse; until then, ``undo`` brings them back.
         """
-        self.publish(spec, self.prepare(df, spec))
+        number, folders = self._committed()
+        change = Change(self, folders)
+        yield change
+        self._commit(number + 1, {**folders, **change.folders})
 
-    def prepare(self, df: DataFrame, spec: TableSpec) -> str:
-        """Write a table's next rows to a new folder beside it, and return that folder."""
-        fresh = f"{self.path(spec)}.next-{uuid.uuid4().hex[:8]}"
-        self._writer(df, spec, "errorifexists").parquet(fresh)
-        return fresh
+    def undo(self) -> None:
+        """Bring back the tables of the last change as they were before it.
 
-    def read_prepared(self, spec: TableSpec, fresh: str) -> DataFrame:
-        """The rows of a folder that ``prepare`` wrote."""
-        return conform_columns(self.spark.read.schema(spec.schema).parquet(fresh), spec)
+        Slices replaced and rows added in place since then stay in the folders
+        that they were written to.
+        """
+        number, _ = self._committed()
+        if not number:
+            raise ValueError("no change to undo")
+        self._commit(number + 1, self._read_commit(number - 1) if number > 1 else {})
 
-    def publish(self, spec: TableSpec, fresh: str) -> None:
-        """Put a prepared folder in the table's place.
+    # -- commits ----------------------------------------------------------
 
-        The old rows move to a folder beside it, named ``.old-``, which is left
-        to the retention of the warehouse.  If the second of the two renames
-        fails, the first is undone.
-        """
-        jvm = self.spark._jvm.org.apache.hadoop.fs
-        table, new = jvm.Path(self.path(spec)), jvm.Path(fresh)
-        old = jvm.Path(f"{self.path(spec)}.old-{uuid.uuid4().hex[:8]}")
-        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        had = files.exists(table)
-        if had and not files.rename(table, old):
-            raise OSError(f"cannot move {table.toString()}")
-        if not files.rename(new, table):
-            if had:
-                files.rename(old, table)
-            raise OSError(f"cannot move {fresh}")
-        self.spark.catalog.refreshByPath(self.path(spec))
+    def _jpath(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._jpath(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
+    def _committed(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of the newest commit and the folders it names; 0 without one."""
+        files, folder = self._files(), self._jpath(f"{self.root}/_commits")
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith((".", "_"))), default=0)
+        return number, self._read_commit(number) if number else {}
+
+    def _read_commit(self, number: int) -> dict[str, list[str]]:
+        stream = self._files().open(self._jpath(self._commit_path(number)))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, number: int, folders: dict[str, list[str]]) -> None:
+        """Write the commit under another name first, so that it is never seen half-written."""
+        files, target = self._files(), self._jpath(self._commit_path(number))
+        draft = self._jpath(f"{self.root}/_commits/_{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(folders).encode()))
+        stream.close()
+        if files.exists(target) or not files.rename(draft, target):
+            raise OSError(f"another job has changed the tables of {self.root} since this one began")
 
     def replace_slices(self, df: DataFrame, spec: TableSpec, slices: Iterable[tuple] | None = None) -> None:
         """Replace the named partition slices with the rows of ``df``.
@@ -237,7 +266,38 @@ class Warehouse:
         )
 
     def audit_log(self) -> DataFrame:
-        return self.read(DATA_LOGS)
+        return self.read_if_written(DATA_LOGS)
+
+
+class Change:
+    """Tables as they will be once a change is committed; reads see its own writes."""
+
+    def __init__(self, wh: Warehouse, committed: dict[str, list[str]]):
+        self.wh, self.committed, self.folders = wh, committed, {}
+
+    def _now(self, spec: TableSpec) -> list[str]:
+        own = f"{spec.layer}/{spec.name}"
+        old = self.committed.get(own, [own] if self.wh.exists(spec) else [])
+        return self.folders.get(own, old)
+
+    def _written(self, df: DataFrame, spec: TableSpec) -> str:
+        folder = f"{spec.layer}/{spec.name}.{uuid.uuid4().hex[:12]}"
+        self.wh._writer(df, spec, "errorifexists").parquet(f"{self.wh.root}/{folder}")
+        return folder
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The table's rows with the changes so far."""
+        return conform_columns(self.wh._reader(spec, [f"{self.wh.root}/{f}" for f in self._now(spec)]), spec)
+
+    def replace(self, df: DataFrame, spec: TableSpec) -> None:
+        """Give the table the rows of ``df``, which may read it."""
+        self.folders[f"{spec.layer}/{spec.name}"] = [self._written(df, spec)]
+
+    def append(self, df: DataFrame, spec: TableSpec) -> None:
+        """Add rows in a folder of their own; the old rows are not copied."""
+        if spec.partition_by:
+            raise ValueError(f"{spec.name} is partitioned; replace its slices instead")
+        self.folders[f"{spec.layer}/{spec.name}"] = [*self._now(spec), self._written(df, spec)]
 
 
 class ProcedureAudit:

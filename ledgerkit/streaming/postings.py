@@ -152,7 +152,7 @@ def fresh_postings(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     if not days:
         return distinct
     seen = (
-        wh.read(INGESTED_POSTINGS)
+        wh.read_if_written(INGESTED_POSTINGS)
         .filter(F.col("oper_date").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
         .select(*POSTING_COLUMNS)
         .distinct()
@@ -166,7 +166,7 @@ def store_postings(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
     rows = fresh.withColumn("batch_id", F.lit(batch_id).cast(LongType()))
     wh.replace_slices(rows, INGESTED_POSTINGS)
     return (
-        wh.read(INGESTED_POSTINGS)
+        wh.read_if_written(INGESTED_POSTINGS)
         .filter(F.col("batch_id") == F.lit(batch_id))
         .select(*FT_POSTING_F.names)
     )
@@ -186,12 +186,12 @@ def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: Dat
     far are re-summed and converted to rubles, and only those rows of the
     touched days are replaced.  Returns the touched keys.
     """
-    touched = wh.read(TURNOVER_DELTAS).filter(F.col("batch_id") == F.lit(batch_id)).select("on_date", "account_rk")
+    touched = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("batch_id") == F.lit(batch_id)).select("on_date", "account_rk")
     days = batch_days(touched, "on_date")
     if not days:
         return touched
     totals = (
-        wh.read(TURNOVER_DELTAS)
+        wh.read_if_written(TURNOVER_DELTAS)
         .filter(F.col("on_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
         .join(touched, ["on_date", "account_rk"], "left_semi")
         .groupBy("on_date", "account_rk")
@@ -199,7 +199,7 @@ def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: Dat
     )
     updated = turn.convert_sums(totals, accounts, rates, min(days), max(days))
     kept = (
-        wh.read(DM_ACCOUNT_TURNOVER_F)
+        wh.read_if_written(DM_ACCOUNT_TURNOVER_F)
         .filter(F.col("on_date").isin(days))
         .join(touched, ["on_date", "account_rk"], "left_anti")
     )
@@ -215,7 +215,7 @@ def publish_days(wh: Warehouse, days: DataFrame, batch_id: int, accounts: DataFr
     batch that stops in between publishes them again.
     """
     chosen = batch_days(days, "on_date")
-    sums = wh.read(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen))
+    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen))
     if chosen:
         totals = sums.groupBy("on_date", "account_rk").agg(
             F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount")
@@ -229,13 +229,13 @@ def publish_days(wh: Warehouse, days: DataFrame, batch_id: int, accounts: DataFr
 
 def open_days(wh: Warehouse, batch_id: int) -> DataFrame:
     """Days with postings that no batch before ``batch_id`` has published."""
-    published = wh.read(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
-    return wh.read(TURNOVER_DELTAS).select("on_date").distinct().join(published, "on_date", "left_anti")
+    published = wh.read_if_written(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
+    return wh.read_if_written(TURNOVER_DELTAS).select("on_date").distinct().join(published, "on_date", "left_anti")
 
 
 def close_turnover(wh: Warehouse, accounts: DataFrame, rates: DataFrame) -> None:
     """Publish the days still open, once no more postings will arrive."""
-    last = wh.read(TURNOVER_DELTAS).agg(F.max("batch_id")).first()[0]
+    last = wh.read_if_written(TURNOVER_DELTAS).agg(F.max("batch_id")).first()[0]
     if last is not None:
         publish_days(wh, open_days(wh, last + 1), last + 1, accounts, rates)
 
@@ -248,10 +248,10 @@ def seed_balance_mart(
     Both are written beside the mart and take their place in it together, so
     a job that stops on the way leaves the mart empty and starts over.
     """
-    if not wh.read(DM_ACCOUNT_BALANCE_F).isEmpty():
+    if not wh.read_if_written(DM_ACCOUNT_BALANCE_F).isEmpty():
         return
     seed = wh.stage(seed_balances, DM_ACCOUNT_BALANCE_F)
-    rows = bal.balance_range(accounts, seed, wh.read(DM_ACCOUNT_TURNOVER_F), start, end)
+    rows = bal.balance_range(accounts, seed, wh.read_if_written(DM_ACCOUNT_TURNOVER_F), start, end)
     wh.replace_all(seed.unionByName(rows.select(*seed.columns)), DM_ACCOUNT_BALANCE_F)
 
 
@@ -278,19 +278,19 @@ def refresh_balances(
     if first > end:
         return
     acct = touched.select("account_rk").distinct()
-    seed = wh.read(DM_ACCOUNT_BALANCE_F).filter(F.col("on_date") == F.lit(first - dt.timedelta(days=1))).join(
+    seed = wh.read_if_written(DM_ACCOUNT_BALANCE_F).filter(F.col("on_date") == F.lit(first - dt.timedelta(days=1))).join(
         acct, "account_rk", "left_semi"
     )
     rows = running_balance(
         bal.account_days(accounts.join(acct, "account_rk", "left_semi"), first, end),
         seed.select("account_rk", "balance_out", "balance_out_rub"),
-        wh.read(DM_ACCOUNT_TURNOVER_F).join(acct, "account_rk", "left_semi"),
+        wh.read_if_written(DM_ACCOUNT_TURNOVER_F).join(acct, "account_rk", "left_semi"),
         first,
         end,
         turnover_lag,
     )
     kept = (
-        wh.read(DM_ACCOUNT_BALANCE_F)
+        wh.read_if_written(DM_ACCOUNT_BALANCE_F)
         .filter(F.col("on_date").between(F.lit(first), F.lit(end)))
         .join(acct, "account_rk", "left_anti")
     )
@@ -317,11 +317,11 @@ def ingest_postings(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
 
 
 def ingested_postings(wh: Warehouse) -> DataFrame:
-    return wh.read(INGESTED_POSTINGS).select(*FT_POSTING_F.names)
+    return wh.read_if_written(INGESTED_POSTINGS).select(*FT_POSTING_F.names)
 
 
 def quarantined_postings(wh: Warehouse) -> DataFrame:
-    return wh.read(POSTING_QUARANTINE).select(*FT_POSTING_F.names, "reason")
+    return wh.read_if_written(POSTING_QUARANTINE).select(*FT_POSTING_F.names, "reason")
 
 
 def maintain_turnover(
@@ -379,7 +379,7 @@ def maintain_turnover(
 
 
 def late_row_counts(wh: Warehouse) -> DataFrame:
-    return wh.read(LATE_ROW_COUNTS).groupBy("oper_date").agg(F.sum("late_rows").cast(LongType()).alias("late_rows"))
+    return wh.read_if_written(LATE_ROW_COUNTS).groupBy("oper_date").agg(F.sum("late_rows").cast(LongType()).alias("late_rows"))
 
 
 def validation_counts(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:

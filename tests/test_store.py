@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerkit.plans.turnover import account_turnover
@@ -26,6 +27,38 @@ def test_failed_replacement_keeps_the_table(spark, small_dir):
     assert wh.read(PRODUCT).count() == 3
 
 
+def test_a_change_appears_at_once_or_not_at_all(spark, small_dir, monkeypatch):
+    """A job that stops just before its commit leaves every row where it was; so does a second writer."""
+    wh = Warehouse.scratch(spark, "store")
+    rows = spark.read.parquet(f"{small_dir}/product.parquet").select(*PRODUCT.names)
+    wh.append(rows, PRODUCT)
+    before = wh.read(PRODUCT).count()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "_commit", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            wh.replace_all(rows.limit(1), PRODUCT)
+    assert Warehouse(spark, wh.root).read(PRODUCT).count() == before
+    with pytest.raises(OSError, match="another job"):
+        with wh.change() as change:
+            change.append(rows.limit(2), PRODUCT)
+            Warehouse(spark, wh.root).replace_all(rows.limit(5), PRODUCT)
+    assert wh.read(PRODUCT).count() == 5
+    wh.append(rows.limit(1), PRODUCT)
+    with wh.change() as change:
+        change.append(rows.limit(2), PRODUCT)
+        assert change.read(PRODUCT).count() == 8
+    assert wh.read(PRODUCT).count() == 8
+    wh.undo()
+    assert wh.read(PRODUCT).count() == 6
+
+
+def test_a_table_that_was_never_written_raises(spark):
+    wh = Warehouse.scratch(spark, "store")
+    assert not wh.exists(PRODUCT) and wh.read_if_written(PRODUCT).count() == 0
+    with pytest.raises(AnalysisException):
+        wh.read(PRODUCT)
+
+
 def test_versions_that_differ_in_any_column_fail(spark):
     """Two versions of one account on one day, alike but for the account number."""
     day, end = dt.date(2018, 1, 9), dt.date(2050, 12, 31)
