@@ -1,16 +1,15 @@
-"""Daily balances as one windowed pass instead of a loop over days.
-
-For each account, the rows are: the seed on ``start - 1`` and one row per
-day its version is valid.  Day D continues from the account's row on D - 1
-when there is one; a missing row, or a previous balance that is NULL (unknown
-side), restarts from 0.  Each unbroken run of days is a *segment*, and the
-balance is the running sum of signed turnover within it.
-
-All rows of an account meet in one partition: the inputs are hash
-partitioned by account once and sorted once, and every window pass reuses
-that partitioning and order.  An account holds at most two rows per day of
-the range (its balance and its turnover of the day, already aggregated), so
-no partition grows with the number of postings, however skewed.
+"""Daily balances from the points at which they change.
+
+For each account, the rows are its versions, the seed on ``start - 1`` and the
+days with turnover.  Day D continues from the account's balance on D - 1 when
+there is one; a day without a valid version, or a balance that is NULL
+(unknown side), restarts from 0.  Each unbroken run of days is a *segment*,
+and the balance is the running sum of signed turnover within it.
+
+Between two such points a balance stays the same.  So only the points are
+shuffled and sorted, once by account, and every balance is spread over its
+days afterwards.  An account has at most one point per day and version,
+however many postings it has.
 """
 
 from __future__ import annotations
@@ -35,147 +34,95 @@ def _signed(sign: Column, amount: Column) -> Column:
     return F.when(sign == 1, amount).when(sign == -1, -amount)
 
 
-def running_balance(
-    day_rows: DataFrame,
+def balance_spans(
+    versions: DataFrame,
     seed: DataFrame,
     turnover: DataFrame,
     start: str | dt.date,
     end: str | dt.date,
     turnover_lag: int = 1,
 ) -> DataFrame:
-    """Closing balance of each account-day in ``[start, end]``.
-
-    ``day_rows``: ``account_rk, on_date, sign`` (sign +1, -1 or NULL), one
-    row per account and valid day.  ``seed``: ``account_rk, balance_out,
-    balance_out_rub`` of ``start - 1``.  ``turnover``: the turnover mart,
-    one row per account and day.  With ``turnover_lag=1`` day D adds the
-    turnover of D - 1, and only when the account has a row on D - 1; with 0
-    it adds the turnover of D.
-
-    Seed, day and turnover rows are sorted together once per account, each
-    turnover row placed just before the day row of the day it applies to
-    (its ``on_date + turnover_lag``).  Three window passes over that order
-    follow: offsets (the turnover and the previous row of each day), running
-    sums, and the sum at each segment start.  There is no join and no
-    aggregate, so the rows are shuffled once, by account.
+    """Closing balances of ``[start, end]``, each with the days it holds.
+
+    Returns ``account_rk, first_day, last_day, balance_out, balance_out_rub``.
+    ``versions``: ``account_rk, first_day, last_day, sign`` (sign +1, -1 or NULL),
+    the days within the range on which an account is valid.  ``seed``:
+    ``account_rk, balance_out, balance_out_rub`` of ``start - 1``.  ``turnover``:
+    the turnover mart, one row per account and day.  With ``turnover_lag=1``
+    day D adds the turnover of D - 1, and only when the account is valid or
+    seeded on D - 1; with 0 it adds the turnover of D.  Two versions that share
+    a day fail the job.
     """
     if turnover_lag not in (0, 1):
         raise ValueError("turnover_lag must be 0 or 1")
     s, e = as_date(start), as_date(end)
-    seed_day = s - dt.timedelta(days=1)
-    null_money = F.lit(None).cast(MONEY)
-    null_delta = F.lit(None).cast(DELTA)
-    null_sign = F.lit(None).cast("int")
+    seed_day, lag_days = s - dt.timedelta(days=1), dt.timedelta(days=turnover_lag)
     # Row kinds, in their order within one account and day.
-    TURN, SEED, DAY = 0, 1, 2
-
-    days = day_rows.filter(F.col("on_date").between(F.lit(s), F.lit(e))).select(
-        "account_rk",
-        "on_date",
-        F.lit(DAY).alias("_kind"),
-        F.col("sign").cast("int").alias("sign"),
-        null_money.alias("_seed_bal"),
-        null_money.alias("_seed_rub"),
-        null_delta.alias("_d"),
-        null_delta.alias("_d_rub"),
-    )
-    seeds = seed.select(
-        "account_rk",
-        F.lit(seed_day).alias("on_date"),
-        F.lit(SEED).alias("_kind"),
-        null_sign.alias("sign"),
-        F.col("balance_out").cast(MONEY).alias("_seed_bal"),
-        F.col("balance_out_rub").cast(MONEY).alias("_seed_rub"),
-        null_delta.alias("_d"),
-        null_delta.alias("_d_rub"),
-    )
-    lag_days = dt.timedelta(days=turnover_lag)
-    moves = turnover.filter(F.col("on_date").between(F.lit(s - lag_days), F.lit(e - lag_days))).select(
-        "account_rk",
-        F.date_add(F.col("on_date"), turnover_lag).alias("on_date"),
-        F.lit(TURN).alias("_kind"),
-        null_sign.alias("sign"),
-        null_money.alias("_seed_bal"),
-        null_money.alias("_seed_rub"),
-        (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0))).cast(DELTA).alias("_d"),
-        (F.coalesce("debet_amount_rub", F.lit(0)) - F.coalesce("credit_amount_rub", F.lit(0))).cast(DELTA).alias("_d_rub"),
-    )
-    rows = days.unionByName(seeds).unionByName(moves)
+    SEED, VERSION, TURN = 0, 1, 2
 
-    w = Window.partitionBy("account_rk").orderBy("on_date", "_kind")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kind = F.col("_kind")
-
-    # Pass 1: offsets.  Before a day row sits at most one turnover row (its
-    # own day's), so the previous seed or day row is one or two rows back.
-    p1k, p1d, p1s = F.lag("_kind", 1).over(w), F.lag("on_date", 1).over(w), F.lag("sign", 1).over(w)
-    p2k, p2d, p2s = F.lag("_kind", 2).over(w), F.lag("on_date", 2).over(w), F.lag("sign", 2).over(w)
-    p1_delta, p1_delta_rub = F.lag("_d", 1).over(w), F.lag("_d_rub", 1).over(w)
-    offsets = rows.select(
-        "*",
-        p1k.alias("_p1k"), p1d.alias("_p1d"), p1s.alias("_p1s"),
-        p2k.alias("_p2k"), p2d.alias("_p2d"), p2s.alias("_p2s"),
-        p1_delta.alias("_p1_d"), p1_delta_rub.alias("_p1_d_rub"),
-    ).filter(kind != TURN)
-
-    own_turn = (F.col("_p1k") == TURN) & (F.col("_p1d") == F.col("on_date"))
-    prev_kind = F.when(own_turn, F.col("_p2k")).otherwise(F.col("_p1k"))
-    prev_date = F.when(own_turn, F.col("_p2d")).otherwise(F.col("_p1d"))
-    prev_sign = F.when(own_turn, F.col("_p2s")).otherwise(F.col("_p1s"))
-    has_prev = F.coalesce((prev_kind != TURN) & (prev_date == F.date_sub(F.col("on_date"), 1)), F.lit(False))
-    prev_null = F.coalesce((prev_kind == DAY) & prev_sign.isNull(), F.lit(False))
-    moved = F.when(own_turn, F.col("_p1_d")).otherwise(F.lit(0).cast(DELTA))
-    moved_rub = F.when(own_turn, F.col("_p1_d_rub")).otherwise(F.lit(0).cast(DELTA))
-    if turnover_lag == 1:
-        moved = F.when(has_prev, moved).otherwise(F.lit(0).cast(DELTA))
-        moved_rub = F.when(has_prev, moved_rub).otherwise(F.lit(0).cast(DELTA))
-    duplicate = (kind == DAY) & (F.col("_p1k") == DAY) & (F.col("_p1d") == F.col("on_date"))
-    is_seed = kind == SEED
-
-    def increment(seed_col: str, delta: Column) -> Column:
-        return (
-            F.when(is_seed, F.coalesce(F.col(seed_col), F.lit(0).cast(MONEY)))
-            .otherwise(F.coalesce(_signed(F.col("sign"), delta), F.lit(0)))
-            .cast(RUNNING)
+    def points(rows: DataFrame, kind: int, day: Column, last: Column | None, sign: Column | None, value: Column | None, value_rub: Column | None) -> DataFrame:
+        given = lambda c, t: F.lit(None).cast(t) if c is None else c.cast(t)
+        return rows.select(
+            "account_rk", day.alias("day"), F.lit(kind).alias("_kind"), given(last, "date").alias("_last"), given(sign, "int").alias("_sign"),
+            given(value, DELTA).alias("_v"), given(value_rub, DELTA).alias("_v_rub"),
         )
 
-    flagged = offsets.filter(
-        fail_if(
-            duplicate,
-            F.concat(
-                F.lit("two account versions valid on one day: "),
-                F.col("account_rk").cast("string"),
-                F.lit(" "),
-                F.col("on_date").cast("string"),
-            ),
+    moved = lambda suffix: F.coalesce(f"debet_amount{suffix}", F.lit(0)) - F.coalesce(f"credit_amount{suffix}", F.lit(0))
+    rows = (
+        points(versions, VERSION, F.col("first_day"), F.col("last_day"), F.col("sign"), None, None)
+        .unionByName(points(seed, SEED, F.lit(seed_day), F.lit(seed_day), F.lit(1), F.coalesce("balance_out", F.lit(0)), F.coalesce("balance_out_rub", F.lit(0))))
+        .unionByName(
+            points(turnover.filter(F.col("on_date").between(F.lit(s - lag_days), F.lit(e - lag_days))), TURN, F.date_add("on_date", turnover_lag), None, None, moved(""), moved("_rub"))
         )
-    ).select(
-        "account_rk",
-        "on_date",
-        "_kind",
-        "sign",
-        ((~has_prev) | prev_null).alias("_new_seg"),
-        increment("_seed_bal", moved).alias("_inc"),
-        increment("_seed_rub", moved_rub).alias("_inc_rub"),
     )
+    w = Window.partitionBy("account_rk").orderBy("day", "_kind")
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kind = F.col("_kind")
 
-    # Pass 2: running sums over the account.  Pass 3: the running sum just
-    # before the latest segment start; the balance is the difference.
-    sums = flagged.select(
-        "*",
-        F.sum("_inc").over(upto).cast(RUNNING).alias("_cum"),
-        F.sum("_inc_rub").over(upto).cast(RUNNING).alias("_cum_rub"),
+    # Pass 1: how each version follows the seed or version before it, and the day of the next point.
+    valid = F.when(kind != TURN, F.struct("_last", "_sign"))
+    previous = rows.select("*", F.last(valid, ignorenulls=True).over(before).alias("_p"), F.lead("day").over(w).alias("_next"))
+    follows = F.coalesce(F.col("_p._last") == F.date_sub("day", 1), F.lit(False))
+    shared = (kind == VERSION) & (F.col("_p._last") >= F.col("day"))
+    message = F.concat(F.lit("two account versions valid on one day: "), F.col("account_rk").cast("string"), F.lit(" "), F.col("day").cast("string"))
+    checked = previous.filter(fail_if(F.coalesce(shared, F.lit(False)), message)).withColumn("_follows", follows)
+
+    # Pass 2: the version on whose days each turnover falls, if any.
+    version = F.when(kind != TURN, F.struct("_kind", "day", "_last", "_sign", "_follows"))
+    own = F.last(version, ignorenulls=True).over(upto)
+    placed = checked.select("*", own.alias("_own")).filter((kind != TURN) | ((F.col("_own._kind") == VERSION) & (F.col("_own._last") >= F.col("day"))))
+    counts = F.lit(True) if turnover_lag == 0 else (F.col("day") > F.col("_own.day")) | F.col("_own._follows")
+
+    def increment(value: str) -> Column:
+        turned = F.when(counts, F.coalesce(_signed(F.col("_own._sign"), F.col(value)), F.lit(0)))
+        return F.coalesce(F.when(kind == SEED, F.col(value)).when(kind == TURN, turned), F.lit(0)).cast(RUNNING)
+
+    # Pass 3: running sums over the account.  Pass 4: the sum at the latest
+    # segment start; the balance is the difference.
+    begins = (kind == SEED) | ((kind == VERSION) & (~F.col("_follows") | F.col("_p._sign").isNull()))
+    sums = placed.select("*", begins.alias("_begins"), increment("_v").alias("_inc"), increment("_v_rub").alias("_inc_rub")).select(
+        "*", F.sum("_inc").over(upto).cast(RUNNING).alias("_cum"), F.sum("_inc_rub").over(upto).cast(RUNNING).alias("_cum_rub")
     )
-    base = F.last(F.when(F.col("_new_seg"), F.col("_cum") - F.col("_inc")), ignorenulls=True).over(upto)
-    base_rub = F.last(F.when(F.col("_new_seg"), F.col("_cum_rub") - F.col("_inc_rub")), ignorenulls=True).over(upto)
-    known = F.col("sign").isNotNull()
+    # Casts keep all decimal places, which differences of wider decimals would lose.
+    base = lambda suffix: F.last(F.when(F.col("_begins"), (F.col(f"_cum{suffix}") - F.col(f"_inc{suffix}")).cast(RUNNING)), ignorenulls=True).over(upto)
+    balance = lambda suffix: F.when(F.col("_own._sign").isNotNull(), F.col(f"_cum{suffix}") - base(suffix)).cast(MONEY)
+    last_day = F.least(F.col("_own._last"), F.date_sub("_next", 1))
     return (
-        sums.select("*", base.cast(RUNNING).alias("_base"), base_rub.cast(RUNNING).alias("_base_rub"))
-        .filter(F.col("_kind") == DAY)
-        .select(
-            "on_date",
-            "account_rk",
-            F.when(known, (F.col("_cum") - F.col("_base")).cast(MONEY)).alias("balance_out"),
-            F.when(known, (F.col("_cum_rub") - F.col("_base_rub")).cast(MONEY)).alias("balance_out_rub"),
-        )
+        sums.select("account_rk", "_kind", F.col("day").alias("first_day"), last_day.alias("last_day"), balance("").alias("balance_out"), balance("_rub").alias("balance_out_rub"))
+        .filter((kind != SEED) & (F.col("first_day") <= F.col("last_day")))
+        .drop("_kind")
     )
+
+
+def running_balance(
+    versions: DataFrame,
+    seed: DataFrame,
+    turnover: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    turnover_lag: int = 1,
+) -> DataFrame:
+    """The balances of :func:`balance_spans`, one row per account and day."""
+    spans = balance_spans(versions, seed, turnover, start, end, turnover_lag)
+    days = F.explode(F.sequence("first_day", "last_day")).alias("on_date")
+    return spans.select(days, "account_rk", "balance_out", "balance_out_rub")

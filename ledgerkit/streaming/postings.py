@@ -282,7 +282,7 @@ def refresh_balances(
         acct, "account_rk", "left_semi"
     )
     rows = running_balance(
-        bal.account_days(accounts.join(acct, "account_rk", "left_semi"), first, end),
+        bal.valid_spans(accounts.join(acct, "account_rk", "left_semi"), first, end),
         seed.select("account_rk", "balance_out", "balance_out_rub"),
         wh.read_if_written(DM_ACCOUNT_TURNOVER_F).join(acct, "account_rk", "left_semi"),
         first,
