@@ -44,8 +44,9 @@ def balance_spans(
 ) -> DataFrame:
     """Closing balances of ``[start, end]``, each with the days it holds.
 
-    Returns ``account_rk, first_day, last_day, balance_out, balance_out_rub``.
-    ``versions``: ``account_rk, first_day, last_day, sign`` (sign +1, -1 or NULL),
+    Returns ``account_rk, first_day, last_day, balance_out, balance_out_rub`` and what
+    :func:`add_turnover` needs: the ``sign``, the ``segment`` (its first day) and
+    ``continues``, whether turnover counts on the first day.  ``versions``: ``account_rk, first_day, last_day, sign`` (sign +1, -1 or NULL),
     the days within the range on which an account is valid.  ``seed``:
     ``account_rk, balance_out, balance_out_rub`` of ``start - 1``.  ``turnover``:
     the turnover mart, one row per account and day.  With ``turnover_lag=1``
@@ -107,13 +108,58 @@ def balance_spans(
     base = lambda suffix: F.last(F.when(F.col("_begins"), (F.col(f"_cum{suffix}") - F.col(f"_inc{suffix}")).cast(RUNNING)), ignorenulls=True).over(upto)
     balance = lambda suffix: F.when(F.col("_own._sign").isNotNull(), F.col(f"_cum{suffix}") - base(suffix)).cast(MONEY)
     last_day = F.least(F.col("_own._last"), F.date_sub("_next", 1))
+    segment = F.last(F.when(F.col("_begins"), F.col("day")), ignorenulls=True).over(upto)
     return (
-        sums.select("account_rk", "_kind", F.col("day").alias("first_day"), last_day.alias("last_day"), balance("").alias("balance_out"), balance("_rub").alias("balance_out_rub"))
+        sums.select(
+            "account_rk", "_kind", F.col("day").alias("first_day"), last_day.alias("last_day"),
+            balance("").alias("balance_out"), balance("_rub").alias("balance_out_rub"),
+            F.col("_own._sign").alias("sign"), segment.alias("segment"), counts.alias("continues"),
+        )
         .filter((kind != SEED) & (F.col("first_day") <= F.col("last_day")))
         .drop("_kind")
     )
 
 
+def add_turnover(spans: DataFrame, changes: DataFrame, turnover_lag: int = 1) -> DataFrame:
+    """The spans after late turnover: each change moves the later balances of its segment.
+
+    ``changes`` holds ``on_date, account_rk, moved, moved_rub``: how much more
+    was debited than credited on a day than the spans know of.  No earlier
+    turnover is needed.  Changes on days without a balance count for nothing.
+    """
+    fields = ["first_day", "last_day", "sign", "segment", "continues", "balance_out", "balance_out_rub"]
+    none = F.lit(None).cast(DELTA)
+    own_types = spans.select(F.struct(*fields).alias("_own")).schema["_own"].dataType
+    rows = spans.select("account_rk", F.col("first_day").alias("day"), F.struct(*fields).alias("_own"), none.alias("_d"), none.alias("_d_rub")).unionByName(
+        changes.select(
+            "account_rk", F.date_add("on_date", turnover_lag).alias("day"), F.lit(None).cast(own_types).alias("_own"),
+            F.col("moved").cast(DELTA).alias("_d"), F.col("moved_rub").cast(DELTA).alias("_d_rub"),
+        )
+    ).withColumn("_late", F.col("_own").isNull())
+    by_day = Window.partitionBy("account_rk").orderBy("day", "_late")
+    placed = rows.withColumn("_own", F.last("_own", ignorenulls=True).over(by_day)).filter(
+        ~F.col("_late") | ((F.col("_own.last_day") >= F.col("day")) & ((F.col("day") > F.col("_own.first_day")) | F.col("_own.continues")))
+    )
+    within = Window.partitionBy("account_rk", "_own.segment").orderBy("day", "_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    more = lambda c: F.coalesce(F.sum(_signed(F.col("_own.sign"), F.col(c)).cast(DELTA)).over(within), F.lit(0)).cast(RUNNING)
+    return placed.select(
+        "account_rk",
+        F.col("day").alias("first_day"),
+        F.least(F.col("_own.last_day"), F.date_sub(F.lead("day").over(by_day), 1)).alias("last_day"),
+        (F.col("_own.balance_out") + more("_d")).cast(MONEY).alias("balance_out"),
+        (F.col("_own.balance_out_rub") + more("_d_rub")).cast(MONEY).alias("balance_out_rub"),
+        "_own.sign",
+        "_own.segment",
+        ((F.col("day") > F.col("_own.first_day")) | F.col("_own.continues")).alias("continues"),
+    ).filter(F.col("first_day") <= F.col("last_day"))
+
+
+def spread_over_days(spans: DataFrame) -> DataFrame:
+    """One row for each account and day of the spans."""
+    days = F.explode(F.sequence("first_day", "last_day")).alias("on_date")
+    return spans.select(days, "account_rk", "balance_out", "balance_out_rub")
+
+
 def running_balance(
     versions: DataFrame,
     seed: DataFrame,
@@ -123,6 +169,4 @@ def running_balance(
     turnover_lag: int = 1,
 ) -> DataFrame:
     """The balances of :func:`balance_spans`, one row per account and day."""
-    spans = balance_spans(versions, seed, turnover, start, end, turnover_lag)
-    days = F.explode(F.sequence("first_day", "last_day")).alias("on_date")
-    return spans.select(days, "account_rk", "balance_out", "balance_out_rub")
+    return spread_over_days(balance_spans(versions, seed, turnover, start, end, turnover_lag))

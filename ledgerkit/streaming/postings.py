@@ -14,7 +14,9 @@ which with the checkpoint gives exactly-once results.
 State that grows with the data (which postings were already seen, the
 turnover added by each batch) lives in partitioned tables, not in the
 streaming state store, so it is bounded by storage rather than by executor
-memory; each batch reads only the days it touches.
+memory; each batch reads only the days it touches.  Balances are kept as
+spans of days in buckets of accounts, and a batch adds what it changed to
+the later spans of the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -23,14 +25,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType
 
-from ledgerkit.functions.dates import day_list
-from ledgerkit.operators.balance import running_balance
+from ledgerkit.functions.money import MONEY, to_rubles
+from ledgerkit.operators.balance import add_turnover, balance_spans, spread_over_days
 from ledgerkit.plans import balances as bal
 from ledgerkit.plans import turnover as turn
 from ledgerkit.schemas import (
-    DM_ACCOUNT_BALANCE_F,
     DM_ACCOUNT_TURNOVER_F,
     FT_POSTING_F,
     POSTING_COLUMNS,
@@ -58,8 +59,27 @@ TURNOVER_DELTAS = TableSpec(
     (("on_date", DateType()), ("account_rk", LongType()))
     + MONEY_COLS
     + (("batch_id", LongType()),),
-    partition_by=("batch_id",),
+    partition_by=("on_date", "batch_id"),
+)
+BALANCE_SPANS = TableSpec(
+    "balance_spans",
+    "stream",
+    (
+        ("account_rk", LongType()),
+        ("first_day", DateType()),
+        ("last_day", DateType()),
+        ("balance_out", MONEY),
+        ("balance_out_rub", MONEY),
+        ("sign", IntegerType()),
+        ("segment", DateType()),
+        ("continues", BooleanType()),
+        ("batch_id", LongType()),
+        ("bucket", IntegerType()),
+    ),
+    partition_by=("bucket",),
 )
+#: Buckets of accounts; a batch rewrites those with changes.
+BALANCE_BUCKETS = 64
 LATE_ROW_COUNTS = TableSpec(
     "late_row_counts",
     "stream",
@@ -176,7 +196,7 @@ def store_deltas(wh: Warehouse, fresh: DataFrame, batch_id: int) -> None:
     """Write the sums per account and day of this batch's new postings under its batch id."""
     lo, hi = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
     deltas = turn.account_day_sums(fresh, lo, hi).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
-    wh.replace_slices(deltas, TURNOVER_DELTAS, [(batch_id,)])
+    wh.replace_slices(deltas, TURNOVER_DELTAS)
 
 
 def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -240,62 +260,63 @@ def close_turnover(wh: Warehouse, accounts: DataFrame, rates: DataFrame) -> None
         publish_days(wh, open_days(wh, last + 1), last + 1, accounts, rates)
 
 
-def seed_balance_mart(
-    wh: Warehouse, seed_balances: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date
-) -> None:
-    """Fill an empty balance mart with the seed day and the balances of ``[start, end]``.
+def turnover_changes(
+    wh: Warehouse, touched: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame, whole_days: bool = False
+) -> DataFrame:
+    """How this batch moved the turnover of the touched keys: ``on_date, account_rk, moved, moved_rub``.
 
-    Both are written beside the mart and take their place in it together, so
-    a job that stops on the way leaves the mart empty and starts over.
+    A day's sum is converted and rounded as a whole, so the ruble change is the
+    difference between the sum with this batch and the one without it.  With
+    ``whole_days`` nothing of the days was known before.  Both sums come from
+    the stored sums of each batch, so a batch that is retried finds the same.
     """
-    if not wh.read_if_written(DM_ACCOUNT_BALANCE_F).isEmpty():
+    days = batch_days(touched, "on_date")
+    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
+    known = F.lit(False) if whole_days else F.col("batch_id") < F.lit(batch_id)
+    total = lambda which, name: F.coalesce(F.sum(F.when(which, F.col(name))), F.lit(0)).cast(MONEY)
+    sides = ("debet_amount", "credit_amount")
+    totals = sums.join(touched.distinct(), ["on_date", "account_rk"], "left_semi").groupBy("on_date", "account_rk").agg(
+        *[total(F.lit(True), c).alias(c) for c in sides], *[total(known, c).alias(f"old_{c}") for c in sides]
+    )
+    first, last = (min(days), max(days)) if days else (dt.date(1970, 1, 1),) * 2
+    valued = turn.with_account_terms(totals, accounts, rates, first, last)
+    more = lambda c: F.col(c) - F.col(f"old_{c}")
+    more_rub = lambda c: to_rubles(c, "rate") - to_rubles(f"old_{c}", "rate")
+    return valued.select(
+        "on_date", "account_rk", (more(sides[0]) - more(sides[1])).alias("moved"), (more_rub(sides[0]) - more_rub(sides[1])).alias("moved_rub")
+    )
+
+
+def account_bucket() -> Column:
+    return F.pmod(F.xxhash64("account_rk"), F.lit(BALANCE_BUCKETS)).cast(IntegerType())
+
+
+def seed_balances(wh: Warehouse, seed: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Fill the balances of ``[start, end]`` from the seed day alone, unless a run has done so before."""
+    if wh.exists(BALANCE_SPANS):
         return
-    seed = wh.stage(seed_balances, DM_ACCOUNT_BALANCE_F)
-    rows = bal.balance_range(accounts, seed, wh.read_if_written(DM_ACCOUNT_TURNOVER_F), start, end)
-    wh.replace_all(seed.unionByName(rows.select(*seed.columns)), DM_ACCOUNT_BALANCE_F)
+    turnover = wh.spark.createDataFrame([], DM_ACCOUNT_TURNOVER_F.schema)
+    spans = balance_spans(bal.valid_spans(accounts, start, end), seed, turnover, start, end)
+    wh.replace_all(spans.withColumns({"batch_id": F.lit(-1).cast(LongType()), "bucket": account_bucket()}), BALANCE_SPANS)
 
 
-def refresh_balances(
-    wh: Warehouse,
-    touched: DataFrame,
-    accounts: DataFrame,
-    start: dt.date,
-    end: dt.date,
-    turnover_lag: int = 1,
-) -> None:
-    """Recompute the balances of touched accounts from the earliest touched day.
+def refresh_balances(wh: Warehouse, changes: DataFrame, batch_id: int) -> None:
+    """Add a batch's changes to the later balances of their accounts.
 
-    A change to day D moves every later balance of the account, so the
-    accounts touched by the batch are recomputed from ``min(D)`` to the end
-    of the range in one windowed pass, seeded by their mart rows of the day
-    before; other accounts' rows are kept.  Every later day's slice is
-    rewritten, since each holds rows of touched accounts.
+    Only buckets with a changed account are read and rewritten.  Each bucket
+    carries the last batch added to it: if a batch stopped between buckets,
+    its retry adds nothing twice.
     """
-    first = touched.agg(F.min("on_date")).first()[0]
-    if first is None:
-        return
-    first = max(start, first)
-    if first > end:
-        return
-    acct = touched.select("account_rk").distinct()
-    seed = wh.read_if_written(DM_ACCOUNT_BALANCE_F).filter(F.col("on_date") == F.lit(first - dt.timedelta(days=1))).join(
-        acct, "account_rk", "left_semi"
-    )
-    rows = running_balance(
-        bal.valid_spans(accounts.join(acct, "account_rk", "left_semi"), first, end),
-        seed.select("account_rk", "balance_out", "balance_out_rub"),
-        wh.read_if_written(DM_ACCOUNT_TURNOVER_F).join(acct, "account_rk", "left_semi"),
-        first,
-        end,
-        turnover_lag,
-    )
-    kept = (
-        wh.read_if_written(DM_ACCOUNT_BALANCE_F)
-        .filter(F.col("on_date").between(F.lit(first), F.lit(end)))
-        .join(acct, "account_rk", "left_anti")
-    )
-    staged = wh.stage(kept.unionByName(rows.select(*kept.columns)), DM_ACCOUNT_BALANCE_F)
-    wh.replace_slices(staged, DM_ACCOUNT_BALANCE_F, [(d,) for d in day_list(first, end)])
+    changes = changes.withColumn("bucket", account_bucket())
+    buckets = [r.bucket for r in changes.select("bucket").distinct().collect()]
+    current = wh.read(BALANCE_SPANS).filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
+    rows = add_turnover(current, changes).withColumns({"batch_id": F.lit(batch_id).cast(LongType()), "bucket": account_bucket()})
+    wh.replace_slices(wh.stage(rows, BALANCE_SPANS), BALANCE_SPANS)
+
+
+def streamed_balances(wh: Warehouse) -> DataFrame:
+    """The balance of every account and day, as of the last batch."""
+    return spread_over_days(wh.read(BALANCE_SPANS))
 
 
 # -- jobs ---------------------------------------------------------------------
@@ -331,7 +352,7 @@ def maintain_turnover(
     accounts: DataFrame,
     rates: DataFrame,
     balance_range: tuple[dt.date, dt.date] | None = None,
-    seed_balances: DataFrame | None = None,
+    seed: DataFrame | None = None,
     final_after_days: int | None = None,
 ) -> None:
     """Keep the turnover mart (and optionally the balance mart) current.
@@ -342,12 +363,11 @@ def maintain_turnover(
     in a side table and changes nothing.  A day then enters the mart once,
     when the stream's arrival time passes that point and it can no longer
     change; ``close_turnover`` publishes the last days of a stream that has
-    ended.  With ``balance_range`` the balances of accounts whose turnover changed are
-    recomputed from the changed day on; ``seed_balances`` (the mart rows of
-    the day before the range) seed them the first time.
+    ended.  With ``balance_range`` the balances of these days are kept too, with
+    the account versions of the first run; ``seed`` holds the mart rows of the day before.
     """
     if balance_range is not None:
-        seed_balance_mart(wh, seed_balances, accounts, *balance_range)
+        seed_balances(wh, seed, accounts, *balance_range)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -372,7 +392,8 @@ def maintain_turnover(
             over = utc_midnight_micros(F.col("on_date"), final_after_days + 1) <= arrived
             touched = publish_days(wh, open_days(wh, batch_id).filter(over), batch_id, accounts, rates)
         if balance_range is not None:
-            refresh_balances(wh, touched, accounts, *balance_range)
+            changes = turnover_changes(wh, touched, batch_id, accounts, rates, whole_days=final_after_days is not None)
+            refresh_balances(wh, changes, batch_id)
         batch.unpersist()
 
     run_stream(stream, checkpoint, on_batch, "turnover")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerkit.operators import balance
 from ledgerkit.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D
-from ledgerkit.sources.store import Warehouse
+from ledgerkit.sources.store import Change, Warehouse
 from ledgerkit.streaming import postings as sp
+from tests.helpers import rows_of
 
 d = dt.date
 START, END = d(2018, 1, 1), d(2018, 1, 4)
@@ -34,7 +38,9 @@ def land(spark, folder, *rows):
     spark.createDataFrame([(day, 1, 2, D(n), D(n), ts) for day, n, ts in rows], FT_POSTING_F.schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_balances_survive_a_stop_while_seeding(spark, accounts, rates, monkeypatch):
+def test_late_postings_move_the_later_balances(spark, accounts, rates, monkeypatch):
+    """A stop while seeding and one after the balances are written change nothing; other buckets keep their files."""
+    monkeypatch.setattr(sp, "BALANCE_BUCKETS", 16)
     wh = Warehouse.scratch(spark, "stream-test")
     landing, checkpoint = wh.path("landing"), wh.work_path("checkpoints/test")
     land(spark, landing, (d(2018, 1, 2), 5, at(2)))
@@ -43,18 +49,61 @@ def test_balances_survive_a_stop_while_seeding(spark, accounts, rates, monkeypat
     def run():
         sp.maintain_turnover(wh, sp.posting_stream(spark, landing), checkpoint, accounts, rates, (START, END), seed)
 
-    def stop(*_):
-        raise OSError("stopped")
+    def balances():
+        return {(r.on_date.day, r.account_rk): r.balance_out for r in sp.streamed_balances(wh).collect()}
+
+    def files(account: int) -> set[str]:
+        rows = wh.read(sp.BALANCE_SPANS).where(F.col("account_rk") == account)
+        return {r[0] for r in rows.select(F.input_file_name()).collect()}
+
+    def stopping(own):
+        def stop(*args):
+            own(*args)
+            raise OSError("stopped")
+        return stop
 
     with monkeypatch.context() as broken:
-        broken.setattr(wh, "publish", stop)
+        broken.setattr(Change, "replace", stopping(Change.replace))
         with pytest.raises(OSError, match="stopped"):
             run()
     run()
-    found = {(r.on_date.day, r.account_rk): r.balance_out for r in wh.read(DM_ACCOUNT_BALANCE_F).where("on_date >= '2018-01-01'").collect()}
-    assert found == {
-        (day, n): 100 + (day >= 3) * {1: 5, 2: -5, 3: 0}[n] for day in range(1, 5) for n in (1, 2, 3)
+    assert balances() == {(day, n): 100 + (day >= 3) * {1: 5, 2: -5, 3: 0}[n] for day in range(1, 5) for n in (1, 2, 3)}
+    untouched, touched = files(3), files(1)
+    land(spark, landing, (d(2018, 1, 1), 7, at(4)), (d(2018, 1, 2), 5, at(4)))
+    with monkeypatch.context() as broken:
+        broken.setattr(sp, "refresh_balances", stopping(sp.refresh_balances))
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    assert balances() == {
+        (day, n): 100 + ((day >= 2) * 7 + (day >= 3) * 5) * {1: 1, 2: -1, 3: 0}[n] for day in range(1, 5) for n in (1, 2, 3)
     }
+    assert files(3) == untouched and files(1) != touched
+
+
+def test_late_turnover_equals_a_new_start(spark):
+    """Gaps, changes of side and unknown sides: adding turnover later gives the balances of adding it at once."""
+    rng = random.Random(5)
+    day = lambda n: d(2018, 1, 1) + dt.timedelta(days=n)
+    spans, moves = [], []
+    for account in range(60):
+        at = rng.randrange(3)
+        while at < 40:
+            end = at + rng.randrange(1, 15)
+            spans.append((account, day(at), day(min(end, 40)), rng.choice([1, -1, None])))
+            at = end + 1 + rng.choice([0, 0, 3])
+        moves += [(day(n), account, *(D(rng.randrange(100)) for _ in range(4))) for n in sorted(rng.sample(range(-1, 40), 12))]
+    versions = spark.createDataFrame(spans, "account_rk long, first_day date, last_day date, sign int")
+    seed = spark.createDataFrame([(n, D(n), None) for n in range(0, 60, 2)], "account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    turnover = spark.createDataFrame(moves, DM_ACCOUNT_TURNOVER_F.schema)
+    late = F.pmod(F.xxhash64("on_date", "account_rk"), F.lit(3)) == 0
+    changes = turnover.filter(late).select(
+        "on_date", "account_rk", (F.col("debet_amount") - F.col("credit_amount")).alias("moved"), (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("moved_rub")
+    )
+    for lag in (0, 1):
+        whole = balance.running_balance(versions, seed, turnover, day(0), day(40), lag)
+        early = balance.balance_spans(versions, seed, turnover.filter(~late), day(0), day(40), lag)
+        assert rows_of(balance.spread_over_days(balance.add_turnover(early, changes, lag))) == rows_of(whole)
 
 
 def test_days_appear_once_they_are_final(spark, accounts, rates):
@@ -66,7 +115,7 @@ def test_days_appear_once_they_are_final(spark, accounts, rates):
         return published()
 
     def published():
-        return {r.on_date.day: r.credit_amount for r in wh.read(DM_ACCOUNT_TURNOVER_F).where("account_rk = 1").collect()}
+        return {r.on_date.day: r.credit_amount for r in wh.read_if_written(DM_ACCOUNT_TURNOVER_F).where("account_rk = 1").collect()}
 
     land(spark, landing, (d(2018, 1, 1), 5, at(1)), (d(2018, 1, 2), 7, at(2)))
     assert turnover() == {}
