@@ -5,12 +5,17 @@ fixed width (a 2-stable hash).  A query also visits the cells around its own,
 in the order of their estimated chance to hold a near vector, until the
 chances add up to a level.  Exact neighbours of a small sample of queries set
 that level.  All vectors met in the visited cells are compared exactly.
+
+The sample also tells how near the last of a query's neighbours usually is.
+Cells return only vectors that near, so what a query gets back does not grow
+with the number of cells; the few queries that need more search once again.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,8 @@ BLOCK = 4096
 #: Cells that a query can visit in one table.
 MOST_PROBES = 2048
 STEPS = np.arange(-4, 5)
+#: Share of the queries that may have to search again, for vectors further away.
+AGAIN = 0.05
 _grid = np.linspace(-8, 8, 16001)
 _normal = np.array([0.5 * math.erfc(-x / math.sqrt(2)) for x in _grid])
 
@@ -43,6 +50,8 @@ class Hashing:
     width: float = 2.0
     reach: float = 1.0
     level: float = 1.0
+    #: Least inner product with a query of length 1 that cells return at first.
+    cut: float = -math.inf
 
     def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         """Positions in units of slots: one row per table, vector and projection."""
@@ -96,9 +105,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
+def best(queries: pa.Table, points: pa.Table, k: int, cut: float = -math.inf) -> pa.Table:
     """The ``k`` points with the largest inner product for each query, ties to smaller ids.
 
+    Points under ``cut`` times the query's length are left out.
+
     Products come from one matrix product first; those near the best are then
     added up term by term, so equal vectors get equal scores everywhere.
     """
@@ -109,6 +120,7 @@ def best(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
         rough = q[at : at + 256] @ p.T
         rough[asked[at : at + 256, None] == ids[None]] = -np.inf
         least = np.partition(rough, -min(k, len(p)), axis=1)[:, -min(k, len(p))]
+        least = np.maximum(least, cut * np.linalg.norm(q[at : at + 256], axis=1))
         for i, row in enumerate(rough):
             near = np.flatnonzero((row >= least[i] - 1e-9 * (1 + abs(least[i]))) & (row > -np.inf)) if least[i] > -np.inf else np.flatnonzero(row > -np.inf)
             exact = (p[near] * q[at + i]).sum(axis=1)
@@ -136,8 +148,8 @@ def fit_hashing(points: DataFrame, queries: DataFrame, k: int, tables: int = 2,
     """
     n, longest, size = points.select(F.count("*"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))), F.max(F.size("vector"))).first()
     rng = np.random.default_rng(seed)
-    per_table = max(1, math.ceil(math.log(max(2, n / 2000)) / math.log(3)))
-    hashing = Hashing(rng.normal(size=(tables, size + 1, per_table)), rng.uniform(size=(tables, per_table)), longest)
+    most = max(1, math.ceil(math.log(max(2, n / 2000)) / math.log(3)))
+    hashing = Hashing(rng.normal(size=(tables, size + 1, most)), rng.uniform(size=(tables, most)), longest)
     asked = queries.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
 
     def compare(batches):
@@ -146,21 +158,30 @@ def fit_hashing(points: DataFrame, queries: DataFrame, k: int, tables: int = 2,
                 yield from best(asked, pa.Table.from_batches([batch]), k).to_batches()
 
     near = _top(points.mapInArrow(compare, FOUND), k)
-    near = near.join(points.withColumnRenamed("id", "vec_id"), "vec_id").select("query_id", "vector").toArrow()
+    near = near.join(points.withColumnRenamed("id", "vec_id"), "vec_id").select("query_id", "score", "rank", "vector").toArrow()
     if not len(near):
         return hashing
     place = {x: i for i, x in enumerate(asked["id"].to_pylist())}
     of = np.array([place[x] for x in near["query_id"].to_pylist()])
     q, p = _matrix(asked["vector"]), _matrix(near["vector"])
-    cosine = (q[of] * p).sum(1) / np.linalg.norm(q[of], axis=1) / longest
-    hashing = replace(hashing, reach=float(np.sqrt(2 - 2 * np.clip(np.median(cosine), -1, 0.999))))
-    needed = np.ones(len(p))
-    slots = np.floor(hashing.places(p, query=False))
-    for t in range(tables):
-        visited, chance = hashing.probes(q, t)
-        hit = visited[of] == hashing.cells(slots[t], t)[:, None]
-        needed = np.minimum(needed, np.where(hit.any(1), chance[of, hit.argmax(1)], 1.0))
-    return replace(hashing, level=float(np.quantile(needed, recall)))
+    lengths = np.linalg.norm(q[of], axis=1)
+    cosine = (q[of] * p).sum(1) / lengths / longest
+    last = near["rank"].to_numpy() == k
+    cut = float(np.quantile((near["score"].to_numpy() / lengths)[last], AGAIN)) if last.any() else -math.inf
+    hashing = replace(hashing, reach=float(np.sqrt(2 - 2 * np.clip(np.median(cosine), -1, 0.999))), cut=cut)
+    # With fewer projections cells are larger, until the cells that can be visited hold enough neighbours.
+    for projections in range(most, 0, -1):
+        hashing = replace(hashing, projections=hashing.projections[:, :, :projections], offsets=hashing.offsets[:, :projections])
+        needed = np.full(len(p), np.inf)
+        slots = np.floor(hashing.places(p, query=False))
+        for t in range(tables):
+            visited, chance = hashing.probes(q, t)
+            hit = visited[of] == hashing.cells(slots[t], t)[:, None]
+            needed = np.minimum(needed, np.where(hit.any(1), chance[of, hit.argmax(1)], np.inf))
+        level = float(np.quantile(needed, recall, method="higher"))
+        if level < np.inf:
+            break
+    return replace(hashing, level=min(level, 1.0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, k: int = 20, recall: float = 0.97) -> DataFrame:
@@ -170,10 +191,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, k: int
     candidate for it.  ``score`` is the inner product in double precision;
     ties go to the smaller id.  Null and zero vectors, those with null or
     non-finite components or of another length than most, and rows without an
-    id take no part.  Repeated rows count once.  Cells of any size are split
+    id take no part.  Rows that repeat an id count once, with the smallest of their vectors.  Cells of any size are split
     into blocks that are compared in separate tasks.
     """
-    plain = lambda df: usable(df, vector).where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).dropDuplicates(["id"])
+    plain = lambda df: usable(df, vector).where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
     points, asked = plain(vectors), plain(queries)
     size = points.select(F.mode(F.size("vector"), True)).first()[0]
     if size is None:
@@ -202,22 +223,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str, vector: str, k: int
 
     index = saved(points.withColumn("cell", F.explode(kept_in("vector"))))
     probes = saved(asked.withColumn("cell", F.explode(F.array_distinct(visited("vector")))))
-    found = saved(_top(_compare(index, probes, k), k))
-    # A query that met too few vectors, or can't visit enough cells, is compared with all of them.
+    # A query that met too few near vectors takes all in its cells; one that still has too few is compared with every vector.
     enough = F.least(F.lit(k), F.lit(points.count() - 1))
-    met = found.groupBy("query_id").count().where(F.col("count") >= enough)
-    short = asked.join(met, asked["id"] == met["query_id"], "left_anti")
-    rest = _top(_compare(points.withColumn("cell", F.lit(0)), short.withColumn("cell", F.lit(0)), k), k)
-    return found.join(met, "query_id", "left_semi").unionByName(rest).select("query_id", "rank", "vec_id", "score")
-
-
-def _compare(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """The best of every cell for each query that visits it."""
+    results = []
+    for cut in (hashing.cut, -math.inf):
+        found = saved(_top(_compare(index, probes, k, cut), k))
+        met = saved(found.groupBy("query_id").count().where(F.col("count") >= enough).select(F.col("query_id").alias("id")))
+        results.append(found.join(met.withColumnRenamed("id", "query_id"), "query_id", "left_semi"))
+        asked, probes = asked.join(met, "id", "left_anti"), probes.join(met, "id", "left_anti")
+    results.append(_top(_compare(points.withColumn("cell", F.lit(0)), asked.withColumn("cell", F.lit(0)), k), k))
+    return reduce(DataFrame.unionByName, results).select("query_id", "rank", "vec_id", "score")
+
+
+def _compare(index: DataFrame, probes: DataFrame, k: int, cut: float = -math.inf) -> DataFrame:
+    """The best of every cell for each query that visits it, but for those under ``cut``."""
     sizes = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     blocks = sizes(index, "p").join(sizes(probes, "q"), "cell")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     points = index.join(blocks, "cell").withColumn("p", F.pmod(F.xxhash64("id"), "p").cast("int")).withColumn("q", every("q"))
     asked = probes.join(blocks, "cell").withColumn("q", F.pmod(F.xxhash64("id"), "q").cast("int")).withColumn("p", every("p"))
-    compare = lambda queries, near: best(queries, near, k) if len(queries) and len(near) else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    compare = lambda queries, near: best(queries, near, k, cut) if len(queries) and len(near) else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     keys = ["cell", "p", "q"]
     return asked.groupBy(keys).cogroup(points.groupBy(keys)).applyInArrow(compare, FOUND)
