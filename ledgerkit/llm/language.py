@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.lineage import free_name, saved
 from ledgerkit.llm.models import kept, small_batches
 
 WINDOW = 256
@@ -137,13 +138,15 @@ class Reader:
         return mean - np.log(np.exp(mean).sum(axis=1, keepdims=True))
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 300, pieces: int = 6) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 300, pieces: int = 6, most_languages: int = 200) -> LanguageModel:
     """Fit a model on a bounded sample of labelled texts.
 
     At most ``per_language`` different texts of each language come to the
-    driver, each as ``pieces`` passages spread over its whole length.  Copies
+    driver, each as ``pieces`` passages spread over its whole length, and at most
+    ``most_languages`` languages, those with the most texts first.  Copies
     count once.  Rows without a language or without a letter are left out.  The choice depends on the
-    texts alone.
+    texts alone.  Without any text to learn from, the model knows no language
+    and finds all texts undetermined.
     """
     t = F.col(text)
     passages = F.transform(
@@ -156,6 +159,9 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
         .where(F.col("place") <= per_language).drop("place")
     )
+    chosen = saved(chosen)
+    learned = chosen.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    chosen = chosen.join(F.broadcast(learned), "lang", "left_semi")
     rows = (
         read.join(F.broadcast(chosen), ["lang", "order"])
         .groupBy("lang", "order").agg(F.min("passages").alias("passages"))
@@ -163,7 +169,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         .collect()
     )
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return fit(["?"], [UNDETERMINED])
     rows.sort()
     return fit([r.passage for r in rows], [r.lang for r in rows])
 
@@ -172,7 +178,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Add ``lang_pred`` and ``score``, the probability of that language, to each row.
 
     The whole text counts.  A null text, or one without any letter, gets
-    ``und`` with a score of 0.  Columns of these names are replaced.
+    ``und`` with a score of 0.  Columns of these two names are replaced.
     """
     small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -190,16 +196,18 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     t = F.col(text)
-    found, letters = F.col("_found"), F.coalesce(t.rlike(r"\p{L}"), F.lit(False))
+    name = free_name(docs, "found")
+    found = F.col(name)
+    known = F.coalesce(t.rlike(r"\p{L}"), F.lit(False)) & (found["lang"] != UNDETERMINED)
     return (
-        docs.withColumn("_found", read(t))
-        .withColumns({"lang_pred": _known(letters, found["lang"], UNDETERMINED), "score": _known(letters, found["score"], 0.0)})
-        .drop("_found")
+        docs.withColumn(name, read(t))
+        .withColumns({"lang_pred": _known(known, found["lang"], UNDETERMINED), "score": _known(known, found["score"], 0.0)})
+        .drop(name)
     )
 
 
-def _known(letters: Column, value: Column, otherwise: object) -> Column:
-    return F.when(letters, value).otherwise(F.lit(otherwise))
+def _known(known: Column, value: Column, otherwise: object) -> Column:
+    return F.when(known, value).otherwise(F.lit(otherwise))
 
 
 def _parts(texts: list[bytes], size: int = 1 << 22):

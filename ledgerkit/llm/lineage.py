@@ -1,4 +1,4 @@
-"""Saving intermediate results where every executor can read them."""
+"""Saving intermediate results where every executor can read them, and naming columns beside a table's own."""
 
 from __future__ import annotations
 
@@ -23,3 +23,11 @@ def saved(df: DataFrame) -> DataFrame:
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` after as many underscores as it takes for the table to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -20,7 +20,7 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     Lines count as equal without the white space around them and without the
     case of A-Z; those under ``least_length`` characters always stay.  The
     text column gets the remaining lines, in order; ``n_lines`` and
-    ``n_dropped`` are added.  A document that repeats a common line loses
+    ``n_dropped`` are added, in place of columns of these names.  A document that repeats a common line loses
     every copy, unless it is the one that keeps it.
 
     A null text counts as one line and stays null.  Rows without an id are
@@ -43,16 +43,14 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
         lines.join(common, "_line").where(F.col("_id") < F.col("_keeper"))
         .groupBy("_id").agg(F.sort_array(F.collect_set("_at")).alias("_drop"))
     )
-    every, drop = F.split(F.col(text), "\n", -1), F.col("_drop")
-    return (
-        docs.join(dropped, F.col(id) == F.col("_id"), "left").drop("_id")
-        .withColumn("_lines", every)
-        .withColumns({
-            "n_lines": F.when(F.col(text).isNull(), 1).otherwise(F.size("_lines")).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(drop), F.lit(0)).cast("long"),
-            text: F.when(drop.isNull(), F.col(text)).otherwise(F.array_join(_without(F.col("_lines"), drop), "\n")),
-        })
-        .drop("_drop", "_lines")
+    # The row goes along as one column, so that its own names can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own"), F.col(text).alias("_text"), F.split(F.col(text), "\n", -1).alias("_lines"))
+    kept, drop = [c for c in docs.columns if c not in ("n_lines", "n_dropped")], F.col("_drop")
+    rest = F.when(drop.isNull(), F.col("_text")).otherwise(F.array_join(_without(F.col("_lines"), drop), "\n"))
+    return rows.join(dropped, F.col("_own") == F.col("_id"), "left").select(
+        *[rest.alias(c) if c == text else F.col(f"_row.`{c}`") for c in kept],
+        F.when(F.col("_text").isNull(), 1).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(drop), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

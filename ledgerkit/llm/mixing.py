@@ -97,6 +97,8 @@ def schedule(sources: DataFrame, part: int = PART) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", id: str = "doc_id", block: int = 16, resolution: int = 1000) -> DataFrame:
     """Add ``mix_slot`` and ``mix_place``; in their order the sources alternate by weight.
 
+    Columns of these two names are replaced, all others stay as they are.
+
     ``weights`` gives each source's weight; without it, weights follow the
     square root of a source's number of documents, which lifts small sources.
     Sources without a weight above zero share one part in ``resolution`` of
@@ -107,9 +109,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     A source of any size is numbered in many tasks: by the counts of its
     buckets, then within each bucket.  A null source counts as the source "".
     """
-    rows = docs.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
     buckets = max(1, docs.count() // BUCKET)
-    rows = rows.withColumn("_hash", F.xxhash64(id)).withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(buckets)))
+    # The row goes along as one column, so that its own names can't clash with those used here.
+    rows = docs.select(
+        F.struct("*").alias("_row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"), F.col(id).alias("_id"), F.xxhash64(id).alias("_hash")
+    ).withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(buckets)))
     counts = rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_rows"))
     if weights is None:
         target = counts.groupBy("_source").agg(F.sqrt(F.sum("_rows")).alias("_weight"))
@@ -130,7 +134,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
         starts.withColumn("_turn", turns).join(schedule(target.join(blocks, "_source")), ["_source", "_turn"], "left")
         .groupBy("_source", "_bucket", "_start").agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
     )
-    number = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", id)) - 1
+    number = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", "_id")) - 1
     return (
         rows.withColumn("_own", number)
         .join(slots, ["_source", "_bucket"]).withColumn("_number", F.col("_start") + F.col("_own"))
@@ -138,5 +142,5 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
             "mix_slot": F.element_at("_slots", (turn(F.col("_number")) - turn(F.col("_start")) + 1).cast("int")),
             "mix_place": (F.col("_number") % block).cast("int"),
         })
-        .select(*[c for c in docs.columns if c not in ("mix_slot", "mix_place")], "mix_slot", "mix_place")
+        .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_place")], "mix_slot", "mix_place")
     )

@@ -19,6 +19,8 @@ from ledgerkit.llm.models import kept
 #: Trie nodes and words that a worker keeps before it starts afresh.
 MOST_NODES = 1_500_000
 MOST_WORDS = 400_000
+#: Letters of a word that go into the trie; a longer word is counted on its own.
+LONGEST_WORD = 2_000
 #: How much less likely than the rarest piece a character without a piece is, as a logarithm.
 UNKNOWN = 10.0
 WORD_START = "▁"
@@ -52,10 +54,13 @@ class UnigramTrie(dict):
                 node = node.setdefault(letter, {})
             node[""] = score
         self.unknown = min(scores.values()) - UNKNOWN
+        self.longest = max(map(len, scores))
         self.root: dict = {}
         self.nodes = 0
 
     def __missing__(self, word: str) -> int:
+        if len(word) > LONGEST_WORD:
+            return self.count_long(WORD_START + word)
         if self.nodes >= MOST_NODES or len(self) >= MOST_WORDS:
             self.clear()
             self.root, self.nodes = {}, 0
@@ -71,6 +76,17 @@ class UnigramTrie(dict):
         self[word] = path[-1][1]
         return self[word]
 
+    def count_long(self, text: str) -> int:
+        """The tokens of a word of any length, of which only the part that a piece can span is held."""
+        path, before = [(0.0, 0)], ""
+        for at in range(0, len(text), LONGEST_WORD):
+            part = before + text[at : at + LONGEST_WORD]
+            for end in range(len(before) + 1, len(part) + 1):
+                path.append(self.best(part, end, path))
+            before = part[-self.longest :]
+            path = path[-len(before) - 1 :]
+        return path[-1][1]
+
     def best(self, text: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
         """Log-probability and token count of the best segmentation of ``text[:end]``.
 
