@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm import bpe, language, lines, mixing, near_duplicates
+from ledgerkit.llm.lineage import free_name
 from ledgerkit.llm.queries import learned_part, vocabulary
 
 
@@ -52,10 +53,11 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The rows are written in that order.
     """
     code = bpe.round_tripper(spark, vocabulary("byte_bpe_50k.json"))
-    coded = in_mixed_order(docs).withColumn("_coded", code(F.col("text")))
-    same = F.col("_coded.text") == F.coalesce("text", F.lit(""))
-    checked = F.when(same, F.col("_coded.ids")).otherwise(F.raise_error(F.lit("the ids do not decode to the text")))
-    return coded.withColumn("token_ids", checked).drop("text", "_coded")
+    name = free_name(docs, "coded")
+    coded = in_mixed_order(docs).withColumn(name, code(F.col("text")))
+    same = F.col(name)["text"] == F.coalesce("text", F.lit(""))
+    checked = F.when(same, F.col(name)["ids"]).otherwise(F.raise_error(F.lit("the ids do not decode to the text")))
+    return coded.withColumn("token_ids", checked).drop("text", name)
 
 
 STAGES = [
