@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 BUCKET = 4_000
 #: Slots given out together, at least.
 PART = 1_000
+#: Slots given out before they are put with the others of their part.
+RUN = 250
 #: Positions this close to a whole slot, relative to their size, count as whole.
 CLOSE = 1e-13
 
@@ -86,8 +88,16 @@ def schedule(sources: DataFrame, part: int = PART) -> DataFrame:
         .withColumn("ahead", F.transform(F.slice(open_blocks, F.lit(1), (F.col("from") - done).cast("int")), lambda b: b["i"]))
         .withColumn("next", advance(F.col("under_way"), F.col("ahead")))
     )
-    slots = F.sequence("from", F.least("n", F.col("start") + F.col("size")) - 1)
-    order = F.aggregate(slots, F.struct(F.col("next").alias("next"), F.slice("next", 1, 0).alias("order")), give, lambda state: state["order"])
+    # Growing an array copies it, so slots are given out in short runs, and only the runs are put together.
+    last, none = F.least("n", F.col("start") + F.col("size")) - 1, F.slice("next", 1, 0)
+
+    def run(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + (RUN - 1), last))
+        given = F.aggregate(slots, F.struct(state["next"].alias("next"), none.alias("order")), give)
+        return bound(given, lambda g: F.struct(g["next"].alias("next"), F.concat(state["runs"], F.array(g["order"])).alias("runs")))
+
+    begin = F.struct(F.col("next").alias("next"), F.array(none).alias("runs"))
+    order = F.aggregate(F.sequence(F.col("from"), last, F.lit(RUN).cast("long")), begin, run, lambda state: F.flatten(state["runs"]))
     return (
         begun.select("s", "start", F.posexplode(order).alias("at", "b"))
         .select(F.get("s", F.col("b.i"))["_source"].alias("_source"), F.col("b.turn").alias("_turn"), (F.col("start") + F.col("at")).alias("_slot"))
