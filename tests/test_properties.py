@@ -213,6 +213,16 @@ def test_csv_by_name_tokens_and_conversion(spark, tmp_path):
         conform(read_csv_by_name(spark, str(bad)), FT_POSTING_F).collect()
 
 
+def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
+    """Files made up for the test: other orders and cases of columns, one missing, and a file without rows."""
+    for name, text in {"a": "A;b;C\n1;2;3\n", "b": "c;B;a\n6;5;4\n", "c": "b;A\n8;7\n", "d": "a;b;c\n", "_e": "x\n0\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    found = read_csv_by_name(spark, str(tmp_path)).select("a", "b", "c").collect()
+    assert sorted(map(tuple, found)) == [("1", "2", "3"), ("4", "5", "6"), ("7", "8", None)]
+    with pytest.raises(FileNotFoundError):
+        read_csv_by_name(spark, str(tmp_path / "none"))
+
+
 def test_csv_by_position_keeps_na_text(spark, tmp_path):
     # A made-up product file: the header names are ignored, NA is text.
     from ledgerkit.schemas import PRODUCT
@@ -228,12 +238,12 @@ def test_csv_by_position_keeps_na_text(spark, tmp_path):
 
 
 def test_write_csv_reads_back(spark, tmp_path):
-    # Made-up text with separators, quotes and spaces.
-    df = spark.createDataFrame([("a;b", ' "q" ', None), ("", "x", "036")], "s string, t string, u string")
+    # Made-up text with separators, quotes, spaces and a line break.
+    df = spark.createDataFrame([("a;b", ' "q" ', None), ("", "x\ny", "036")], "s string, t string, u string")
     path = str(tmp_path / "out")
     write_csv(df, path)
-    back = read_csv_by_position(spark, path, df.schema, sep=";")
-    assert {tuple(r) for r in back.collect()} == {("a;b", ' "q" ', None), ("", "x", "036")}
+    back = read_csv_by_position(spark, path, df.schema, sep=";", quoted_newlines=True)
+    assert {tuple(r) for r in back.collect()} == {("a;b", ' "q" ', None), ("", "x\ny", "036")}
 
 
 def test_month_close_audits_every_step(spark, small_dir):
