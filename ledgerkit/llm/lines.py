@@ -44,12 +44,13 @@ def drop_common_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", l
         .groupBy("_id").agg(F.sort_array(F.collect_set("_at")).alias("_drop"))
     )
     # The row goes along as one column, so that its own names can't clash with those used here.
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own"), F.col(text).alias("_text"), F.split(F.col(text), "\n", -1).alias("_lines"))
-    kept, drop = [c for c in docs.columns if c not in ("n_lines", "n_dropped")], F.col("_drop")
-    rest = F.when(drop.isNull(), F.col("_text")).otherwise(F.array_join(_without(F.col("_lines"), drop), "\n"))
-    return rows.join(dropped, F.col("_own") == F.col("_id"), "left").select(
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_own")).join(dropped, F.col("_own") == F.col("_id"), "left")
+    rows = rows.select("_row", "_drop", F.split(F.col(f"_row.`{text}`"), "\n", -1).alias("_lines"))
+    kept, own, drop = [c for c in docs.columns if c not in ("n_lines", "n_dropped")], F.col(f"_row.`{text}`"), F.col("_drop")
+    rest = F.when(drop.isNull(), own).otherwise(F.array_join(_without(F.col("_lines"), drop), "\n"))
+    return rows.select(
         *[rest.alias(c) if c == text else F.col(f"_row.`{c}`") for c in kept],
-        F.when(F.col("_text").isNull(), 1).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
+        F.when(own.isNull(), 1).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(drop), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
