@@ -28,11 +28,6 @@ def ledger_code(account_number: Column | str) -> Column:
     return F.substring(c, 1, 5)
 
 
-def is_ruble(currency_code: Column | str) -> Column:
-    c = F.col(currency_code) if isinstance(currency_code, str) else currency_code
-    return c.isin(*RUBLE_CODES)
-
-
 def currency_split(measure: str, currency_code: str, prefix: str) -> list[Column]:
     """Ruble, foreign and total sums of one measure.
 

@@ -96,28 +96,6 @@ def validate(distinct_rows: DataFrame, spec: TableSpec, key: Sequence[str] | Non
         raise ValidationError(spec.name, failures)
 
 
-def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that occur on more than one row."""
-    return df.groupBy(*key).count().filter(F.col("count") > 1)
-
-
-def guard_unique(df: DataFrame, key: Sequence[str], what: str) -> DataFrame:
-    """Fail the job that evaluates ``df`` if ``key`` repeats.
-
-    A window count over the key, checked row by row with ``raise_error``;
-    the check runs inside the job that consumes ``df``.
-    """
-    from pyspark.sql import Window
-
-    n = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    return df.withColumn("_key_rows", n).filter(
-        F.when(
-            F.col("_key_rows") > 1,
-            F.raise_error(F.concat(F.lit(f"duplicate key in {what}: "), F.to_json(F.struct(*key)))),
-        ).otherwise(F.lit(True))
-    ).drop("_key_rows")
-
-
 def fail_if(condition: Column, message: Column | str) -> Column:
     """A boolean column that raises where ``condition`` holds, else true."""
     msg = F.lit(message) if isinstance(message, str) else message

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.profile import distinct_on
 from ledgerkit.plans import loans
 from ledgerkit.schemas import DEAL_INFO, LOAN_HOLIDAY, LOAN_HOLIDAY_INFO, PRODUCT
 from ledgerkit.sources.store import Change, Warehouse
@@ -65,6 +66,13 @@ def test_profiles_and_repeated_keys(spark, request, folder):
         assert rows_of(repeats(spark, path), list(rows[0].asDict())) == repeated(rows, key)
 
 
+def test_one_row_for_each_key(spark):
+    rows = [(1, "b", 1), (1, "a", 2), (1, None, 3), (None, "x", 4), (None, "x", 5)]
+    df = spark.createDataFrame(rows, "k int, v string, n int")
+    assert rows_of(distinct_on(df, ["k"])) == Counter([(1, "a", 2), (None, "x", 4)])
+    assert rows_of(distinct_on(df, ["k"], [F.desc("n")])) == Counter([(1, None, 3), (None, "x", 5)])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_snapshot_differences(spark, request, folder):
     path = request.getfixturevalue(folder)
