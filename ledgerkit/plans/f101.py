@@ -25,7 +25,7 @@ from ledgerkit.functions.ledger import currency_split, ledger_code, side_sign
 from ledgerkit.functions.money import MONEY
 from ledgerkit.operators.quality import fail_if
 from ledgerkit.operators.temporal import lookup_at
-from ledgerkit.schemas import DM_F101_ROUND_F, F101_COLUMNS
+from ledgerkit.schemas import DM_F101_ROUND_F, F101_COLUMNS, F101_MEASURES
 from ledgerkit.sources.store import ProcedureAudit, Warehouse
 
 REPORT_COLUMNS = [c for c, _ in F101_COLUMNS]
@@ -265,6 +265,27 @@ def f101_reconciliation(report: DataFrame) -> DataFrame:
     )
 
 
+def f101_subtotals(report: DataFrame, chart: DataFrame) -> DataFrame:
+    """Totals of Form 101 by chapter, section and first-order account, assets and liabilities apart.
+
+    ``level`` names the finest column a row is grouped by; finer ones are NULL.
+    Ledgers that the chart lacks form groups of their own, so every level adds
+    up to the whole report.  An amount is NULL if it is NULL in all its rows.
+    """
+    sections = chart.select(F.col("ledger_account").cast("string").alias("ledger_account"), "section_number", "ledger1_account").dropDuplicates()
+    if chart.count() <= CHART_BROADCAST_MAX_ROWS:
+        sections = F.broadcast(sections)
+    levels = ["chapter", "section_number", "ledger1_account"]
+    whole = [*PERIOD, "characteristic"]
+    level = F.when(F.grouping("section_number") == 1, "chapter").when(F.grouping("ledger1_account") == 1, "section").otherwise("ledger1")
+    return (
+        report.join(sections, "ledger_account", "left")
+        .groupingSets([[*whole, *levels[:n]] for n in (1, 2, 3)], *whole, *levels)
+        .agg(level.alias("level"), F.count(F.lit(1)).alias("ledger_accounts"), *[F.sum(m).cast(MONEY).alias(m) for m in F101_MEASURES])
+        .select(*PERIOD, "level", *levels, "characteristic", "ledger_accounts", *F101_MEASURES)
+    )
+
+
 def read_f101(wh: Warehouse, report_dates: Sequence[str | dt.date] | None = None) -> DataFrame:
     df = wh.read(DM_F101_ROUND_F).select(*REPORT_COLUMNS)
     if report_dates is None:

@@ -408,6 +408,12 @@ def f101_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return f101.f101_reconciliation(f101_report_monthly(spark, source_dir))
 
 
+def f101_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subtotals of Form 101 for every month of 2018 by chapter, section and first-order account."""
+    p = monthly_reports(spark, source_dir)
+    return f101.f101_subtotals(f101.read_f101(p.wh), p.src.md_ledger_account_s)
+
+
 def f101_chart_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 for every month of 2018 with the chart row valid at each period's end.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -213,6 +214,16 @@ DM_ACCOUNT_BALANCE_F = TableSpec(
     partition_by=("on_date",),
 )
 
+# One row per posting day: its number of postings and a sketch of the accounts that they name.
+DM_POSTING_ACTIVITY_F = TableSpec(
+    "dm_posting_activity_f",
+    "dm",
+    (("on_date", DATE), ("posting_rows", LONG), ("accounts", BinaryType())),
+    key=("on_date",),
+    not_null=("on_date",),
+    partition_by=("on_date",),
+)
+
 F101_MEASURES = tuple(
     f"{m}_{b}"
     for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")
