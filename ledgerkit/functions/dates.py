@@ -47,3 +47,8 @@ def valid_on(day: Column | dt.date | str, start: str, end: str) -> Column:
 
 def lit_date(day: str | dt.date) -> Column:
     return F.lit(as_date(day))
+
+
+def utc_date(ts: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -54,7 +54,7 @@ def _versions(accounts: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
-def _by_ledger(rows: DataFrame, accounts: DataFrame, version_day: str, measures: dict[str, str]) -> DataFrame:
+def by_ledger(rows: DataFrame, accounts: DataFrame, version_day: str, measures: dict[str, str]) -> DataFrame:
     """Join rows to the account version valid on ``version_day`` and sum per ledger."""
     joined = lookup_at(
         rows,
@@ -86,7 +86,7 @@ def f101_opening(accounts: DataFrame, balances: DataFrame, periods) -> DataFrame
     days = sorted({a - dt.timedelta(days=1) for a, _ in plist})
     p = F.broadcast(periods_frame(balances.sparkSession, plist).select(F.date_sub("from_date", 1).alias("on_date"), *PERIOD))
     rows = balances.filter(F.col("on_date").isin(days)).select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
-    return _by_ledger(rows, accounts, "from_date", {"balance_out_rub": "balance_in"})
+    return by_ledger(rows, accounts, "from_date", {"balance_out_rub": "balance_in"})
 
 
 def f101_turnover(accounts: DataFrame, turnover: DataFrame, periods) -> DataFrame:
@@ -99,7 +99,7 @@ def f101_turnover(accounts: DataFrame, turnover: DataFrame, periods) -> DataFram
         .select("on_date", "account_rk", "debet_amount_rub", "credit_amount_rub")
         .join(F.broadcast(days), "on_date")
     )
-    return _by_ledger(rows, accounts, "on_date", {"debet_amount_rub": "turn_deb", "credit_amount_rub": "turn_cre"})
+    return by_ledger(rows, accounts, "on_date", {"debet_amount_rub": "turn_deb", "credit_amount_rub": "turn_cre"})
 
 
 def f101_closing(accounts: DataFrame, balances: DataFrame, periods) -> DataFrame:
@@ -108,7 +108,7 @@ def f101_closing(accounts: DataFrame, balances: DataFrame, periods) -> DataFrame
     days = sorted({b for _, b in plist})
     p = F.broadcast(periods_frame(balances.sparkSession, plist).select(F.col("to_date").alias("on_date"), *PERIOD))
     rows = balances.filter(F.col("on_date").isin(days)).select("on_date", "account_rk", "balance_out_rub").join(p, "on_date")
-    return _by_ledger(rows, accounts, "on_date", {"balance_out_rub": "balance_out"})
+    return by_ledger(rows, accounts, "on_date", {"balance_out_rub": "balance_out"})
 
 
 def _chart(chart: DataFrame) -> DataFrame:

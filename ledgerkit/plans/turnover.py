@@ -48,8 +48,8 @@ def distinct_postings(postings: DataFrame) -> DataFrame:
     return postings.select(*POSTING_COLUMNS).dropDuplicates()
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
-    """Both legs of each posting: ``oper_date, account_rk, credit, debet``.
+def posting_legs(postings: DataFrame, *keep: str) -> DataFrame:
+    """Both legs of each posting: ``oper_date, account_rk, credit, debet``, after the columns to ``keep``.
 
     One ``explode`` of a two-element array per posting, so the postings are
     scanned (and deduplicated) once for both sides.
@@ -67,7 +67,7 @@ def posting_legs(postings: DataFrame) -> DataFrame:
             F.col("debet_amount").alias("debet"),
         ),
     )
-    return postings.select("oper_date", F.explode(legs).alias("leg")).select("oper_date", "leg.*")
+    return postings.select(*keep, "oper_date", F.explode(legs).alias("leg")).select(*keep, "oper_date", "leg.*")
 
 
 def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date, repeats: bool = False) -> DataFrame:

@@ -248,6 +248,22 @@ DM_F101_ROUND_F = TableSpec(
     partition_by=("from_date", "to_date"),
 )
 
+# Reported amounts that late postings have changed since.
+DM_F101_RESTATEMENT_F = TableSpec(
+    "dm_f101_restatement_f",
+    "dm",
+    (
+        ("from_date", DATE),
+        ("to_date", DATE),
+        ("ledger_account", STR),
+        ("measure", STR),
+        ("published_amount", MONEY),
+        ("current_amount", MONEY),
+        ("change_amount", MONEY),
+    ),
+    key=("from_date", "to_date", "ledger_account", "measure"),
+)
+
 DM_F101_ROUND_F_V2 = TableSpec(
     "dm_f101_round_f_v2",
     "dm",

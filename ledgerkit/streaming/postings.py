@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType
 
+from ledgerkit.functions.dates import utc_date
 from ledgerkit.functions.money import MONEY, to_rubles
 from ledgerkit.operators.balance import add_turnover, balance_spans, spread_over_days
 from ledgerkit.plans import balances as bal
@@ -108,11 +109,6 @@ VALIDATION_COUNTS = TableSpec(
 MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast(IntegerType()))
-
-
 def utc_midnight_micros(day: Column, plus_days: int = 0) -> Column:
     """Microseconds since the epoch of a date's midnight in UTC, shifted by days."""
     return (F.unix_date(day).cast(LongType()) + F.lit(plus_days)) * F.lit(MICROS_PER_DAY)
