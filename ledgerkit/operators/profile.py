@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.digest import digest
+
+# Parts in which two snapshots are compared; the list of those that differ is broadcast.
+DIFF_PARTS = 4096
+
 
 def key_profile(
     df: DataFrame, date_col: str, key: str, min_rows: int = 1, approx_rsd: float | None = None
@@ -56,10 +61,17 @@ def snapshot_diff(incoming: DataFrame, current: DataFrame) -> DataFrame:
     Both sides are compared as sets of whole rows, NULL equal to NULL; each
     differing row appears once.  Only the incoming side is filtered by the
     caller, so rows of other dates in ``current`` all appear.
+
+    The rows of both sides fall into the same parts by their hash.  Parts with
+    equal digests hold the same rows and are left out before any row is
+    shuffled, so snapshots that hardly differ cost little more than two scans.
     """
     cols = current.columns
-    a = incoming.select(*cols)
-    b = current.select(*cols)
+    part = F.pmod(F.xxhash64(*cols), F.lit(DIFF_PARTS)).alias("_part")
+    a, b = incoming.select(*cols, part), current.select(*cols, part)
+    digests = lambda df, name: df.groupBy("_part").agg(digest(cols).alias(name))
+    unequal = digests(a, "_a").join(digests(b, "_b"), "_part", "full").where(~F.col("_a").eqNullSafe(F.col("_b")))
+    a, b = (df.join(F.broadcast(unequal.select("_part")), "_part", "left_semi").select(*cols) for df in (a, b))
     return a.subtract(b).unionByName(b.subtract(a))
 
 

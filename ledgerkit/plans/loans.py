@@ -97,10 +97,33 @@ def deduplicate_products(products: DataFrame) -> DataFrame:
     return products.select(*PRODUCT.names).dropDuplicates()
 
 
+def repeated_mart_rows(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
+    """Every mart row of the deals that the mart repeats within some snapshot date.
+
+    How many rows a deal will have is the product of how many holidays and
+    products match it, so it is known from counts by key.  Only deals with
+    a repeat enter the join.
+    """
+    held = holidays.groupBy("deal_rk", "effective_from_date").agg(F.count(F.lit(1)).alias("held"))
+    named = products.groupBy("product_rk", "effective_from_date", F.col("product_name").alias("deal_name")).agg(F.count(F.lit(1)).alias("named"))
+    if products.count() <= PRODUCT_BROADCAST_MAX_ROWS:
+        named = F.broadcast(named)
+    one = F.lit(1).cast("bigint")
+    repeating = (
+        deals.select("deal_rk", "effective_from_date", "product_rk", "deal_name").where(F.col("deal_rk").isNotNull())
+        .join(held, ["deal_rk", "effective_from_date"], "left")
+        .join(named, ["product_rk", "effective_from_date", "deal_name"], "left")
+        # The mart takes its date from the holiday.
+        .groupBy("deal_rk", F.when(F.col("held").isNotNull(), F.col("effective_from_date")).alias("mart_date"))
+        .agg(F.sum(F.coalesce("held", one) * F.coalesce("named", one)).alias("rows"))
+        .where(F.col("rows") > 1).select("deal_rk").distinct()
+    )
+    return loan_holiday_info(deals.join(repeating, "deal_rk", "left_semi"), holidays, products)
+
+
 def mart_fanout_check(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
     """Dry-run of the mart on deduplicated products: every row of a deal it duplicates."""
-    joined = loan_holiday_info(deals, holidays, deduplicate_products(products)).select(*FANOUT_COLUMNS)
-    return duplicate_key_rows(joined, "effective_from_date", "deal_rk")
+    return repeated_mart_rows(deals, holidays, deduplicate_products(products)).select(*FANOUT_COLUMNS)
 
 
 # -- jobs --------------------------------------------------------------------
@@ -292,8 +315,7 @@ def product_v2_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame
 def loan_holiday_info_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every mart row whose deal repeats within some snapshot."""
     s = _src(spark, source_dir)
-    mart = loan_holiday_info(s.deal_info, s.loan_holiday, s.product)
-    return duplicate_key_rows(mart, "effective_from_date", "deal_rk")
+    return repeated_mart_rows(s.deal_info, s.loan_holiday, s.product)
 
 
 # Reference SQL (DuckDB) for the product table after appending the

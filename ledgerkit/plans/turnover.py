@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.dates import as_date, day_list
 from ledgerkit.functions.ledger import ledger_code
 from ledgerkit.functions.money import MONEY, sum_or_zero, to_rubles
+from ledgerkit.operators.digest import digest
 from ledgerkit.operators.quality import fail_if
 from ledgerkit.operators.temporal import lookup_at, rate_lookup
-from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, POSTING_COLUMNS
+from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_POSTING_DIGEST_F, POSTING_COLUMNS
 from ledgerkit.sources.store import ProcedureAudit, Warehouse
 
 TURNOVER_OUT = [
@@ -238,3 +239,21 @@ def recompute_days(
     chosen = postings.filter(F.col("oper_date").isin(days))
     rows = account_turnover(chosen, accounts, rates, min(days), max(days))
     wh.replace_slices(rows, DM_ACCOUNT_TURNOVER_F, [(d,) for d in days])
+
+
+def refresh_changed_days(wh: Warehouse, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> list[dt.date]:
+    """Recompute turnover for exactly the days whose postings have changed since the last call; returns these days.
+
+    A digest of each day's distinct postings is kept beside the mart.  It is
+    replaced only once the turnover is, so a run that stops is done again.
+    Changed accounts or rates don't count; use :func:`recompute_days` for them.
+    """
+    now = wh.stage(
+        distinct_postings(postings).groupBy(F.col("oper_date").alias("on_date")).agg(digest(POSTING_COLUMNS).alias("digest")), DM_POSTING_DIGEST_F
+    )
+    before = wh.read_if_written(DM_POSTING_DIGEST_F).withColumnRenamed("digest", "old")
+    changed = now.join(before, "on_date", "full").where(~F.col("digest").eqNullSafe(F.col("old")))
+    days = sorted(r.on_date for r in changed.select("on_date").collect())
+    recompute_days(wh, postings, accounts, rates, days)
+    wh.replace_all(now, DM_POSTING_DIGEST_F)
+    return days

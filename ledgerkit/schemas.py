@@ -224,6 +224,9 @@ DM_POSTING_ACTIVITY_F = TableSpec(
     partition_by=("on_date",),
 )
 
+# What the postings of each day were when its turnover was last computed.
+DM_POSTING_DIGEST_F = TableSpec("dm_posting_digest_f", "dm", (("on_date", DATE), ("digest", STR)), key=("on_date",))
+
 F101_MEASURES = tuple(
     f"{m}_{b}"
     for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.temporal import overlapping_pairs
-from ledgerkit.plans import activity, f101, ledger_jobs, loan_reports, version_repair
-from ledgerkit.schemas import DM_POSTING_ACTIVITY_F, F101_COLUMNS, F101_MEASURES, MD_LEDGER_ACCOUNT_S
+from ledgerkit.plans import activity, f101, ledger_jobs, loan_reports, turnover, version_repair
+from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_POSTING_ACTIVITY_F, F101_COLUMNS, F101_MEASURES, MD_LEDGER_ACCOUNT_S
 from ledgerkit.sources.store import Warehouse
+from ledgerkit.sources.tables import SourceFolder
 from tests.helpers import assert_same, rows_of
 
 FOLDERS = ["small_dir", "odd_dir"]
@@ -117,3 +118,19 @@ def test_subtotals_of_the_year(spark, small_dir):
     subtotals = ledger_jobs.f101_subtotals(spark, small_dir)
     sums = rows_of(subtotals.groupBy("from_date", "level").agg(F.sum("ledger_accounts"), F.sum("balance_in_total")).drop("level"))
     assert len(sums) == 12 and set(sums.values()) == {3}
+
+
+def test_only_changed_days_are_recomputed(spark, small_dir):
+    """A day counts as changed when a posting is added, altered or taken away, not when one is repeated."""
+    source = SourceFolder(spark, small_dir)
+    first, last = day("03-01"), day("03-10")
+    postings = source.ft_posting_f.where(F.col("oper_date").between(F.lit(first), F.lit(last)))
+    wh = Warehouse.scratch(spark, "turnover")
+    refresh = lambda rows: turnover.refresh_changed_days(wh, rows, source.md_account_d, source.md_exchange_rate_d)
+    assert refresh(postings) == sorted(r.oper_date for r in postings.select("oper_date").distinct().collect())
+    assert refresh(postings.unionAll(postings).orderBy(F.rand(1))) == []
+    second, third = F.col("oper_date") == F.lit(day("03-05")), F.col("oper_date") == F.lit(day("03-07"))
+    altered = postings.where(~third).withColumn("debet_amount", F.when(second, F.col("debet_amount") + 1).otherwise(F.col("debet_amount")).cast("decimal(23,8)"))
+    assert refresh(altered) == [day("03-05"), day("03-07")]
+    expected = turnover.account_turnover(altered, source.md_account_d, source.md_exchange_rate_d, first, last)
+    assert rows_of(wh.read(DM_ACCOUNT_TURNOVER_F), expected.columns) == rows_of(expected)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.profile import distinct_on
+from ledgerkit.operators.profile import distinct_on, snapshot_diff
 from ledgerkit.plans import loans
 from ledgerkit.schemas import DEAL_INFO, LOAN_HOLIDAY, LOAN_HOLIDAY_INFO, PRODUCT
 from ledgerkit.sources.store import Change, Warehouse
@@ -81,24 +81,37 @@ def test_snapshot_differences(spark, request, folder):
     assert rows_of(loans.product_snapshot_diff(spark, path)) == Counter(incoming - current) + Counter(current - incoming)
 
 
+def test_differences_of_few_rows(spark):
+    """Where a NULL stands and how often a row comes; rows in parts without a difference are the same on both sides."""
+    old = spark.range(20_000).selectExpr("id", "cast(id % 7 as string) AS name", "cast(null AS string) AS note")
+    new = old.where("id <> 5").selectExpr("id", "if(id = 9, null, name) AS name", "if(id = 9, name, null) AS note")
+    assert rows_of(snapshot_diff(new, old)) == Counter([(5, "5", None), (9, "2", None), (9, None, "2")])
+    assert snapshot_diff(old.orderBy(F.rand(1)), old).isEmpty()
+    assert snapshot_diff(old.unionAll(old.limit(10)), old).isEmpty()
+
+
+def of_repeating_deals(mart: Counter) -> Counter:
+    """The mart's rows of deals with several rows on one date."""
+    days = Counter()
+    for row, n in mart.items():
+        days[row[1], row[0]] += n
+    again = {deal for (_, deal), n in days.items() if n > 1 and deal is not None}
+    return Counter({row: n for row, n in mart.items() if row[0] in again})
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_the_mart_and_its_checks(spark, request, folder):
     path = request.getfixturevalue(folder)
     deals, holidays, products = (table(spark, path, t) for t in ("deal_info", "loan_holiday", "product"))
     assert rows_of(loans.build_loan_holiday_info(spark, path)) == mart_rows(deals, holidays, products)
-    distinct = {tuple(p): p for p in products}.values()
-    repaired = mart_rows(deals, holidays, distinct)
+    repaired = mart_rows(deals, holidays, {tuple(p): p for p in products}.values())
     assert rows_of(loans.loan_mart_repair(spark, path)) == repaired
-    # The dry run shows the repaired mart's rows of every deal that repeats.
-    days = Counter()
-    for row, n in repaired.items():
-        days[row[1], row[0]] += n
-    again = {deal for (_, deal), n in days.items() if n > 1 and deal is not None}
-    left = Counter()
-    for row, n in repaired.items():
-        if row[0] in again:
-            left[row[:4] + row[5:]] += n
-    assert rows_of(loans.loan_mart_fanout_check(spark, path), loans.FANOUT_COLUMNS) == left
+    # The dry run shows the repaired mart's rows of every deal that repeats; the other report, those of the mart as it is.
+    without_account = Counter()
+    for row, n in of_repeating_deals(repaired).items():
+        without_account[row[:4] + row[5:]] += n
+    assert rows_of(loans.loan_mart_fanout_check(spark, path), loans.FANOUT_COLUMNS) == without_account
+    assert rows_of(loans.loan_holiday_info_duplicate_rows(spark, path)) == of_repeating_deals(mart_rows(deals, holidays, products))
 
 
 #: Delivered files made up for the test: spaces, quotes, the text NA, a repeated line and a skipped snapshot.
