@@ -35,14 +35,14 @@ def key_profile(
     )
 
 
-def duplicate_key_rows(df: DataFrame, date_col: str, key: str) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, date_col: str, key: str, in_order: bool = False) -> DataFrame:
     """Every row whose key repeats within some snapshot date, on any date.
 
     A key repeats when it occurs on more than one row of one date group
     (NULL dates form one group).  Rows are then fetched by key alone, so
     clean snapshots of a repeating key come too; rows with a NULL key are
     never returned.  The repeating keys are a small distinct list joined
-    back with a semi-join.
+    back with a semi-join.  For reading, ``in_order`` sorts the rows by date and key.
     """
     repeating = (
         df.filter(F.col(key).isNotNull())
@@ -52,7 +52,8 @@ def duplicate_key_rows(df: DataFrame, date_col: str, key: str) -> DataFrame:
         .select(key)
         .distinct()
     )
-    return df.join(repeating, key, "left_semi")
+    found = df.join(repeating, key, "left_semi")
+    return found.orderBy(date_col, key) if in_order else found
 
 
 def snapshot_diff(incoming: DataFrame, current: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.profile import distinct_on, snapshot_diff
+from ledgerkit.operators.profile import distinct_on, duplicate_key_rows, snapshot_diff
 from ledgerkit.plans import loans
 from ledgerkit.schemas import DEAL_INFO, LOAN_HOLIDAY, LOAN_HOLIDAY_INFO, PRODUCT
 from ledgerkit.sources.store import Change, Warehouse
@@ -66,6 +66,13 @@ def test_profiles_and_repeated_keys(spark, request, folder):
         assert rows_of(repeats(spark, path), list(rows[0].asDict())) == repeated(rows, key)
 
 
+def test_repeated_keys_in_order(spark):
+    rows = [("b", 2), ("a", 2), ("b", 1), ("a", 1), ("b", 2), ("a", 1), ("a", 3), (None, 1)]
+    df = spark.createDataFrame(rows, "day string, k int").repartition(4)
+    listed = [tuple(r) for r in duplicate_key_rows(df, "day", "k", in_order=True).select("day", "k").collect()]
+    assert listed == [(None, 1), ("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 2)]
+
+
 def test_one_row_for_each_key(spark):
     rows = [(1, "b", 1), (1, "a", 2), (1, None, 3), (None, "x", 4), (None, "x", 5)]
     df = spark.createDataFrame(rows, "k int, v string, n int")
