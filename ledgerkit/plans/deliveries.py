@@ -69,7 +69,7 @@ def upload_file(wh: Warehouse, lines: DataFrame, header: str, spec: TableSpec) -
         table = wh.read(spec)
         replaced = staged.join(table.select(*spec.key), list(spec.key), "left_semi").count()
         present = [c for c in spec.names if c in text.columns]
-        wh.replace_all(upsert(table, staged.select(*present), spec.key, spec.names), spec)
+        wh.merge(staged, spec, lambda rows: upsert(rows, staged.select(*present), spec.key, spec.names))
     else:
         replaced = 0
         wh.append(staged, spec)

@@ -63,8 +63,7 @@ def f101_import(wh: Warehouse, path: str, target: TableSpec = DM_F101_ROUND_F_V2
     rows = wh.stage(read_f101_csv(wh.spark, path), target)
     validate(rows, target)
     clone_table(wh, DM_F101_ROUND_F, target)
-    current = wh.read(target)
-    wh.replace_all(upsert_rows(current, rows, target.key), target)
+    wh.merge(rows, target, lambda current: upsert_rows(current, rows, target.key))
     return wh.read(target)
 
 

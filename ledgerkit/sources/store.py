@@ -12,6 +12,10 @@ the newest file counts.  So a change to several tables appears at once when
 its file does, and a job that stops at any earlier point changes nothing.
 Nothing is renamed but that file.
 
+Large tables with a key are cut into buckets of keys, each with a folder of its
+own.  An upsert rewrites the buckets that its keys fall into; the commit names
+the other buckets' folders again, whose files stay as they are.
+
 The store assumes a single writer; a second one that commits at the same time
 fails.  Staging copies and stream checkpoints go to the shared folder the
 session names in ``spark.checkpoint.dir``, and under the warehouse root only
@@ -22,18 +26,28 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.schemas import DATA_LOGS, TableSpec
 from ledgerkit.sources.tables import conform_columns
 
 RUNS_FOLDER = "ledgerkit-runs"
+#: Bytes of files in a bucket when a table is cut.
+BUCKET_BYTES = 256 << 20
+#: A table is cut, or cut anew, once its buckets are so many times larger.
+BUCKET_GROWTH = 4
+#: A commit names the folder of each bucket, so their number is bounded.
+MOST_BUCKETS = 4096
+
+_bucket_folder = re.compile(r"-of-(\d+)/bucket=(\d+)$")
 
 
 def _warehouse_base(spark: SparkSession) -> str:
@@ -45,12 +59,24 @@ def empty_like_schema(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
+def key_bucket(spec: TableSpec, buckets: int) -> Column:
+    """The bucket of a row's key; keys of other types are converted first, since types hash differently."""
+    return F.pmod(F.xxhash64(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.key]), F.lit(buckets)).cast("int")
+
+
+def bucket_count(folders: Sequence[str]) -> int:
+    """How many buckets a table's folders form; 1 if it isn't cut, or rows were added outside its buckets."""
+    found = [_bucket_folder.search(f) for f in folders]
+    return int(found[0][1]) if found and all(found) else 1
+
+
 class Warehouse:
     """Tables of one warehouse root plus its audit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_bytes = bucket_bytes
         self.run_id = uuid.uuid4().hex[:12]
         self._seq = 0
         self._staged: list[str] = []
@@ -119,6 +145,10 @@ class Warehouse:
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Add rows without any conflict handling."""
+        if bucket_count(self._folders(spec)) > 1:
+            with self.change() as change:
+                change.append(df, spec)
+            return
         self._writer(df, spec, "append").parquet(self.path(spec))
 
     def replace_all(self, df: DataFrame, spec: TableSpec) -> None:
@@ -126,6 +156,11 @@ class Warehouse:
         with self.change() as change:
             change.replace(df, spec)
 
+    def merge(self, incoming: DataFrame, spec: TableSpec, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Change the rows that share keys with ``incoming``; see :meth:`Change.merge`."""
+        with self.change() as change:
+            change.merge(incoming, spec, merged)
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Change several tables together: all of them when the block ends, none if it fails.
@@ -157,6 +192,11 @@ class Warehouse:
     def _files(self):
         return self._jpath(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _size(self, folders: Iterable[str]) -> int:
+        """Bytes of all files in some of the warehouse's folders."""
+        files = self._files()
+        return sum(files.getContentSummary(self._jpath(f"{self.root}/{f}")).getLength() for f in folders)
+
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}.json"
 
@@ -299,6 +339,44 @@ class Change:
             raise ValueError(f"{spec.name} is partitioned; replace its slices instead")
         self.folders[f"{spec.layer}/{spec.name}"] = [*self._now(spec), self._written(df, spec)]
 
+    def merge(self, incoming: DataFrame, spec: TableSpec, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Change the rows that share keys with ``incoming``.
+
+        ``merged`` gets the table's rows from all buckets with such keys and
+        returns what they become.  It may change or add rows with keys of
+        ``incoming`` only.  Other buckets are neither read nor written.
+
+        A small table is one bucket.  Once it has grown to several times the
+        wanted size, or its buckets have, it is rewritten whole in more of
+        them.  Keys are spread by hash, so the buckets read tell the size of
+        all.
+        """
+        if spec.partition_by:
+            raise ValueError(f"{spec.name} is partitioned; replace its slices instead")
+        now = self._now(spec)
+        buckets, old = bucket_count(now), now
+        if buckets > 1:
+            touched = {row[0] for row in incoming.select(key_bucket(spec, buckets)).distinct().collect()}
+            old = [f for f in now if int(_bucket_folder.search(f)[2]) in touched]
+        size = self.wh._size(old) * len(now) / max(len(old), 1)
+        if size > BUCKET_GROWTH * buckets * self.wh.bucket_bytes and buckets < MOST_BUCKETS:
+            buckets, old = min(MOST_BUCKETS, math.ceil(size / self.wh.bucket_bytes)), now
+        if old or buckets == 1:
+            rows = conform_columns(self.wh._reader(spec, [f"{self.wh.root}/{f}" for f in old]), spec)
+        else:
+            rows = empty_like_schema(self.wh.spark, spec)
+        kept = [f for f in now if f not in set(old)]
+        new = self._written_in_buckets(merged(rows), spec, buckets) if buckets > 1 else [self._written(merged(rows), spec)]
+        self.folders[f"{spec.layer}/{spec.name}"] = kept + new
+
+    def _written_in_buckets(self, df: DataFrame, spec: TableSpec, buckets: int) -> list[str]:
+        folder = f"{spec.layer}/{spec.name}.{uuid.uuid4().hex[:12]}-of-{buckets}"
+        path = f"{self.wh.root}/{folder}"
+        rows = conform_columns(df, spec).withColumn("bucket", key_bucket(spec, buckets))
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        names = [f.getPath().getName() for f in self.wh._files().listStatus(self.wh._jpath(path))]
+        return [f"{folder}/{name}" for name in sorted(names) if name.startswith("bucket=")]
+
 
 class ProcedureAudit:
     """The five audit rows of a mart procedure call.

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ledgerkit.plans.loaders import upsert, upsert_extract
 from ledgerkit.plans.turnover import account_turnover
 from ledgerkit.schemas import MD_ACCOUNT_D, MD_EXCHANGE_RATE_D, PRODUCT
-from ledgerkit.sources.store import Warehouse
+from ledgerkit.sources.store import BUCKET_BYTES, Warehouse, bucket_count
+from tests.helpers import rows_of
 
 
 def test_failed_replacement_keeps_the_table(spark, small_dir):
@@ -52,6 +54,35 @@ def test_a_change_appears_at_once_or_not_at_all(spark, small_dir, monkeypatch):
     assert wh.read(PRODUCT).count() == 6
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, small_dir):
+    """A table cut into buckets changes as an uncut one does, and other buckets keep their files."""
+    accounts = spark.read.parquet(f"{small_dir}/md_account_d.parquet").dropDuplicates(MD_ACCOUNT_D.key)
+    size = accounts.count()
+    wh = Warehouse(spark, Warehouse.scratch(spark, "buckets").root, bucket_bytes=1500)
+    wh.replace_all(accounts, MD_ACCOUNT_D)
+    few = wh.spark.createDataFrame(accounts.limit(2).collect(), accounts.schema).withColumn("char_type", F.lit(None).cast("string"))
+    added = few.limit(1).withColumn("account_rk", F.lit(-5))  # an int where the table has a long
+    upsert_extract(wh, few.unionByName(added), MD_ACCOUNT_D)
+    before = wh._folders(MD_ACCOUNT_D)
+    assert bucket_count(before) > 4
+    assert wh.read(MD_ACCOUNT_D).count() == size + 1
+
+    wh.bucket_bytes = BUCKET_BYTES
+    changed = few.unionByName(added).withColumn("account_number", F.lit("changed"))
+    expected = rows_of(upsert(wh.read(MD_ACCOUNT_D), changed, MD_ACCOUNT_D.key, MD_ACCOUNT_D.names))
+    upsert_extract(wh, changed, MD_ACCOUNT_D)
+    after = wh._folders(MD_ACCOUNT_D)
+    assert rows_of(wh.read(MD_ACCOUNT_D)) == expected
+    assert len(after) == len(before) and 1 <= len(set(before) - set(after)) <= 3
+
+    wh.append(added.withColumn("account_rk", F.lit(-6)), MD_ACCOUNT_D)
+    assert wh.read(MD_ACCOUNT_D).count() == size + 2 and wh._folders(MD_ACCOUNT_D)[:-1] == after
+    upsert_extract(wh, changed, MD_ACCOUNT_D)
+    assert wh.read(MD_ACCOUNT_D).count() == size + 2
+    wh.undo()
+    assert wh._folders(MD_ACCOUNT_D)[:-1] == after
+
+
 def test_a_table_that_was_never_written_raises(spark):
     wh = Warehouse.scratch(spark, "store")
     assert not wh.exists(PRODUCT) and wh.read_if_written(PRODUCT).count() == 0
