@@ -147,6 +147,46 @@ def sized_for_join(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
 
 
+def first_cells(large: DataFrame) -> DataFrame:
+    """The members ``key, bucket, n`` of large buckets in blocks: ``key, bucket, i, j``, where ``i`` is ``j``.
+
+    One member of a bucket is in all of its blocks, so that sets like it come
+    together however many blocks they are spread over.
+    """
+    shared = large.groupBy("bucket").agg(F.min_by("key", F.xxhash64("key")).alias("shared"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.array(F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    places = F.when(F.col("key") == F.col("shared"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
+    return large.join(shared, "bucket").select("key", "bucket", F.explode(places).alias("i")).withColumn("j", F.col("i"))
+
+
+def remaining_cells(large: DataFrame, known: DataFrame) -> DataFrame:
+    """Which sets of large buckets still have to meet, as cells of two blocks: ``key, bucket, i, j``.
+
+    ``large`` has the members ``key, bucket`` and ``known`` the groups
+    ``node, component`` found so far.  Two members of one group need no
+    comparison.  So those of a bucket's largest group meet only the others,
+    and the others meet all.  A bucket of one group has no cells.
+    """
+    placed = large.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", F.coalesce("component", "key").alias("component")
+    )
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n")
+    ).where("n > inside")
+    most, rest = F.ceil(F.col("inside") / BLOCK).cast("int"), F.ceil((F.col("n") - F.col("inside")) / BLOCK).cast("int")
+    outside = F.col("component") != F.col("main")
+    place = F.xxhash64("key")
+    # Blocks of the others come first; those of the largest group follow.
+    own = F.when(outside, F.pmod(place, rest)).otherwise(rest + F.pmod(place, most)).cast("int")
+    last = F.when(outside, rest + most - 1).otherwise(rest - 1)
+    return (
+        placed.join(main, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select("key", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+
 def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of word shingles are alike: ``id, n_shingles, component_id``.
 
@@ -159,9 +199,11 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     come back as often.  Sets are told apart by 64-bit hashes.
 
     Equal sets are compared once, as one.  A small bucket of sets that agree
-    in a band gives pairs; a large one is searched as a whole, cut into blocks
-    that are compared two by two in separate tasks.  So links between
-    different texts are all checked, but never all pairs written out.
+    in a band gives pairs; a large one is searched as a whole.  One of more
+    than ``BLOCK`` sets is cut into blocks that share one set, which joins
+    nearly all copies of a text.  Only blocks with sets that are still apart
+    are then compared two by two, in separate tasks.  So all groups that a link
+    joins are found, but all pairs are never written out.
     """
     small_batches(docs.sparkSession)
     sketches = saved(docs.select(F.col(id).alias("id"), sketcher(words)(F.col(text)).alias("s")).select("id", "s.*"))
@@ -200,14 +242,11 @@ def duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         found = linked_sets(group["key"].to_numpy(), [s.values.to_numpy() for s in group["shingles"]], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    # Each set meets every block of its bucket once: in the cell of its own block and that one.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    cells = (
-        large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    links = links.unionByName(cells.join(full, "key").groupBy("bucket", "i", "j").applyInArrow(search, "a long, b long"))
+    searched = lambda cells: cells.join(full, "key").groupBy("bucket", "i", "j").applyInArrow(search, "a long, b long")
+    links = saved(links.unionByName(searched(first_cells(large))))
+    vast = large.where(F.col("n") > BLOCK)
+    if not vast.isEmpty():
+        links = links.unionByName(searched(remaining_cells(vast, connected_components(links))))
 
     groups = connected_components(links).withColumnRenamed("node", "key")
     labelled = sets.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))

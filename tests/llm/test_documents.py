@@ -62,13 +62,10 @@ def test_common_lines(docs, rows, empty):
     assert lines.drop_common_lines(empty).count() == 0
 
 
-@pytest.mark.parametrize("size, pairs", [(2, 12), (5, 3)])
-def test_near_duplicates(docs, rows, empty, monkeypatch, size, pairs):
-    """Small buckets as pairs and large ones in blocks find the same links as all comparisons."""
-    monkeypatch.setattr(near_duplicates, "PAIRS", pairs)
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+def compared_groups(texts: dict[int, str | None], size: int) -> tuple[dict, dict]:
+    """Shingle sets and groups of near-duplicates by comparing every pair."""
     sets, group = {}, {}
-    for i, text, *_ in rows:
+    for i, text in texts.items():
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
         group[i] = i
@@ -76,11 +73,35 @@ def test_near_duplicates(docs, rows, empty, monkeypatch, size, pairs):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+@pytest.mark.parametrize("size, pairs", [(2, 12), (5, 3)])
+def test_near_duplicates(docs, rows, empty, monkeypatch, size, pairs):
+    """Small buckets as pairs and large ones in blocks find the same links as all comparisons."""
+    monkeypatch.setattr(near_duplicates, "PAIRS", pairs)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    sets, group = compared_groups({i: text for i, text, *_ in rows}, size)
     found = by_id(near_duplicates.duplicate_groups(docs, size))
     assert {i: (len(sets[i]), group[i]) for i in sets} == {i: (r.n_shingles, r.component_id) for i, r in found.items()}
     assert near_duplicates.duplicate_groups(empty, size).count() == 0
 
 
+def test_versions_that_drift_apart_stay_linked(spark, monkeypatch):
+    """Made-up versions of a text, each like the next alone: no block holds a whole group."""
+    monkeypatch.setattr(near_duplicates, "PAIRS", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    words, versions = [f"word{k}" for k in range(240)], {}
+    for step in range(40):
+        for k in range(step * 11, step * 11 + (40 if step == 25 else 11)):
+            words[k * 7 % 240] = f"step{step}of{k}"
+        versions[step * 17 % 40] = " ".join(words)
+    _, group = compared_groups(versions, 2)
+    assert 2 <= len(set(group.values())) < 6
+    found = by_id(near_duplicates.duplicate_groups(spark.createDataFrame(list(versions.items()), "doc_id long, text string"), 2))
+    assert group == {i: r.component_id for i, r in found.items()}
+
+
 def test_quality_counts(docs, rows, empty):
     found = by_id(quality.apply_rules(docs))
     for i, text, *_ in rows:
