@@ -14,7 +14,9 @@ which with the checkpoint gives exactly-once results.
 State that grows with the data (which postings were already seen, the
 turnover added by each batch) lives in partitioned tables, not in the
 streaming state store, so it is bounded by storage rather than by executor
-memory; each batch reads only the days it touches.  Balances are kept as
+memory; each batch reads only the days it touches.  Where days become final,
+batches only add their postings, and a day's copies are removed once, when it
+is published.  Balances are kept as
 spans of days in buckets of accounts, and a batch adds what it changed to
 the later spans of the buckets that it touches.
 """
@@ -32,6 +34,7 @@ from ledgerkit.functions.money import MONEY, to_rubles
 from ledgerkit.operators.balance import add_turnover, balance_spans, spread_over_days
 from ledgerkit.plans import balances as bal
 from ledgerkit.plans import turnover as turn
+from ledgerkit.plans.loaders import distinct_extract
 from ledgerkit.schemas import (
     DM_ACCOUNT_TURNOVER_F,
     FT_POSTING_F,
@@ -163,7 +166,7 @@ def fresh_postings(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     posting holds its earliest copy.  Earlier batches are read only for the
     days this batch touches (partition pruning on ``oper_date``).
     """
-    distinct = batch.groupBy(*POSTING_COLUMNS).agg(F.min("load_ts").alias("load_ts"))
+    distinct = distinct_extract(batch, FT_POSTING_F)
     days = batch_days(distinct)
     if not days:
         return distinct
@@ -189,7 +192,7 @@ def store_postings(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
 
 
 def store_deltas(wh: Warehouse, fresh: DataFrame, batch_id: int) -> None:
-    """Write the sums per account and day of this batch's new postings under its batch id."""
+    """Write the sums per account and day of some postings under a batch id; equal postings count once."""
     lo, hi = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
     deltas = turn.account_day_sums(fresh, lo, hi).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
     wh.replace_slices(deltas, TURNOVER_DELTAS)
@@ -227,31 +230,32 @@ def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: Dat
 def publish_days(wh: Warehouse, days: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Write the turnover of whole days that no longer change; returns their keys.
 
-    The days are recorded as final after their rows are in the mart, so a
+    Each day's postings are read here alone, from all batches, and copies count
+    once however far apart they arrived.  The days are recorded as final after their rows are in the mart, so a
     batch that stops in between publishes them again.
     """
     chosen = batch_days(days, "on_date")
-    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen))
     if chosen:
-        totals = sums.groupBy("on_date", "account_rk").agg(
-            F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount")
-        )
-        rows = turn.convert_sums(totals, accounts, rates, min(chosen), max(chosen))
+        store_deltas(wh, wh.read(INGESTED_POSTINGS).filter(F.col("oper_date").isin(chosen)), batch_id)
+    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen) & (F.col("batch_id") == F.lit(batch_id)))
+    if chosen:
+        rows = turn.convert_sums(sums.drop("batch_id"), accounts, rates, min(chosen), max(chosen))
         wh.replace_slices(rows, DM_ACCOUNT_TURNOVER_F, [(d,) for d in chosen])
         final = wh.spark.createDataFrame([(d, batch_id) for d in chosen], FINAL_DAYS.schema)
         wh.replace_slices(final, FINAL_DAYS)
-    return sums.select("on_date", "account_rk").distinct()
+    return sums.select("on_date", "account_rk")
 
 
 def open_days(wh: Warehouse, batch_id: int) -> DataFrame:
     """Days with postings that no batch before ``batch_id`` has published."""
     published = wh.read_if_written(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
-    return wh.read_if_written(TURNOVER_DELTAS).select("on_date").distinct().join(published, "on_date", "left_anti")
+    days = wh.read_if_written(INGESTED_POSTINGS).select(F.col("oper_date").alias("on_date")).distinct()
+    return days.join(published, "on_date", "left_anti")
 
 
 def close_turnover(wh: Warehouse, accounts: DataFrame, rates: DataFrame) -> None:
     """Publish the days still open, once no more postings will arrive."""
-    last = wh.read_if_written(TURNOVER_DELTAS).agg(F.max("batch_id")).first()[0]
+    last = wh.read_if_written(INGESTED_POSTINGS).agg(F.max("batch_id")).first()[0]
     if last is not None:
         publish_days(wh, open_days(wh, last + 1), last + 1, accounts, rates)
 
@@ -379,11 +383,12 @@ def maintain_turnover(
             )
             wh.replace_slices(late, LATE_ROW_COUNTS, [(batch_id,)])
             rows = batch.filter(~too_late)
-        fresh = store_postings(wh, fresh_postings(wh, rows, batch_id), batch_id)
-        store_deltas(wh, fresh, batch_id)
         if final_after_days is None:
+            fresh = store_postings(wh, fresh_postings(wh, rows, batch_id), batch_id)
+            store_deltas(wh, fresh, batch_id)
             touched = apply_turnover(wh, batch_id, accounts, rates)
         else:
+            store_postings(wh, distinct_extract(rows, FT_POSTING_F), batch_id)
             arrived = F.lit(batch.agg(F.max(F.unix_micros("load_ts"))).first()[0])
             over = utc_midnight_micros(F.col("on_date"), final_after_days + 1) <= arrived
             touched = publish_days(wh, open_days(wh, batch_id).filter(over), batch_id, accounts, rates)

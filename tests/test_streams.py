@@ -119,7 +119,9 @@ def test_days_appear_once_they_are_final(spark, accounts, rates):
 
     land(spark, landing, (d(2018, 1, 1), 5, at(1)), (d(2018, 1, 2), 7, at(2)))
     assert turnover() == {}
-    land(spark, landing, (d(2018, 1, 1), 6, at(2, 23)), (d(2018, 1, 1), 9, at(3, 0)))
+    # The posting of 5 is sent again in time, the one of 6 twice at once.
+    again = (d(2018, 1, 1), 6, at(2, 23))
+    land(spark, landing, again, again, (d(2018, 1, 1), 5, at(2, 4)), (d(2018, 1, 1), 9, at(3, 0)))
     assert turnover() == {1: 11}
     land(spark, landing, (d(2018, 1, 2), 8, at(3, 1)), (d(2018, 1, 1), 4, at(3, 2)))
     assert turnover() == {1: 11}
