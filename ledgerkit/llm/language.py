@@ -154,14 +154,16 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         lambda i: F.substring(t, (i * F.length(t) / pieces).cast("int") + 1, F.lit(WINDOW)),
     )
     read = labelled.where(F.col(lang).isNotNull() & t.rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.xxhash64(t).alias("order"), passages.alias("passages"))
-    chosen = (
-        read.select("lang", "order").distinct()
+    # Hashes are spread evenly, so a bound from the number of texts leaves about twice as many as needed to rank.
+    languages = saved(
+        read.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts")).orderBy(F.desc("texts"), "lang").limit(most_languages)
+    )
+    low = F.col("order") / 2.0**64 + 0.5 < (2 * per_language + 100) / F.col("texts")
+    chosen = saved(
+        read.select("lang", "order").join(F.broadcast(languages), "lang").where(low).select("lang", "order").distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
         .where(F.col("place") <= per_language).drop("place")
     )
-    chosen = saved(chosen)
-    learned = chosen.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    chosen = chosen.join(F.broadcast(learned), "lang", "left_semi")
     rows = (
         read.join(F.broadcast(chosen), ["lang", "order"])
         .groupBy("lang", "order").agg(F.min("passages").alias("passages"))
