@@ -23,6 +23,7 @@ from pyspark.sql.types import DecimalType
 from ledgerkit.functions.dates import as_date
 from ledgerkit.functions.money import MONEY
 from ledgerkit.operators.quality import fail_if
+from ledgerkit.operators.spans import over_days
 
 DELTA = DecimalType(24, 8)
 RUNNING = DecimalType(30, 8)
@@ -156,8 +157,7 @@ def add_turnover(spans: DataFrame, changes: DataFrame, turnover_lag: int = 1) ->
 
 def spread_over_days(spans: DataFrame) -> DataFrame:
     """One row for each account and day of the spans."""
-    days = F.explode(F.sequence("first_day", "last_day")).alias("on_date")
-    return spans.select(days, "account_rk", "balance_out", "balance_out_rub")
+    return over_days(spans.select("first_day", "last_day", "account_rk", "balance_out", "balance_out_rub"))
 
 
 def running_balance(

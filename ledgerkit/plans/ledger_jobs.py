@@ -63,6 +63,14 @@ class LedgerPipeline:
     def balance_mart(self) -> DataFrame:
         return self.wh.read(DM_ACCOUNT_BALANCE_F)
 
+    def balance_spans(self, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+        return self.wh.read_spans(DM_ACCOUNT_BALANCE_F, start, end)
+
+    def report_balances(self, report_dates: list[dt.date]) -> DataFrame:
+        """The balances that Form 101 reads: of each period's last day and the day before its first."""
+        periods = [report_period(r) for r in report_dates]
+        return bal.read_balances_on(self.wh, sorted({day for a, b in periods for day in (a - dt.timedelta(days=1), b)}))
+
     def fill_turnover(self, start: dt.date = POSTINGS_START, end: dt.date = YEAR_END, audit: bool = False) -> None:
         turn.write_turnover(
             self.wh, self.src.ft_posting_f, self.accounts, self.src.md_exchange_rate_d, start, end, audit=audit, repeats=self.loaded
@@ -88,7 +96,7 @@ class LedgerPipeline:
             self.wh,
             self.accounts,
             self.src.md_ledger_account_s,
-            self.balance_mart(),
+            self.report_balances(report_dates),
             self.turnover_mart(),
             report_dates,
             audit=audit,
@@ -230,8 +238,7 @@ def account_balance_revaluation(spark: SparkSession, source_dir: str) -> DataFra
     """Daily balances of 2018 revalued at each day's rate, since carried rubles keep historical rates."""
     p = LedgerPipeline(spark, source_dir)
     p.fill_ledger(YEAR_END)
-    balances = bal.read_balances(p.wh, YEAR_START, YEAR_END)
-    return bal.revalued_balances(balances, p.accounts, p.src.md_exchange_rate_d, YEAR_START, YEAR_END)
+    return bal.revalued_balances(p.balance_spans(), p.accounts, p.src.md_exchange_rate_d, YEAR_START, YEAR_END)
 
 
 def account_balance_range_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +312,7 @@ def _f101_parts(spark: SparkSession, source_dir: str, report_date: dt.date = REP
 def f101_opening(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening balance per ledger account for the period starting 2018-01-01."""
     p, periods = _f101_parts(spark, source_dir)
-    return f101.f101_opening(p.accounts, p.balance_mart(), periods).select(
+    return f101.f101_opening(p.accounts, p.report_balances([REPORT_DATE]), periods).select(
         "ledger_account", "balance_in_rub", "balance_in_val", "balance_in_total"
     )
 
@@ -327,7 +334,7 @@ def f101_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 def f101_closing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closing balance per ledger account on 2018-01-31."""
     p, periods = _f101_parts(spark, source_dir)
-    return f101.f101_closing(p.accounts, p.balance_mart(), periods).select(
+    return f101.f101_closing(p.accounts, p.report_balances([REPORT_DATE]), periods).select(
         "ledger_account", "balance_out_rub", "balance_out_val", "balance_out_total"
     )
 

@@ -132,7 +132,7 @@ def f101_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     periods = [report_period(r) for r in MONTHLY_REPORT_DATES]
     turnover, rates = p.turnover_mart(), p.src.md_exchange_rate_d
     current = p.wh.stage(
-        f101.f101_report(spark, p.accounts, p.src.md_ledger_account_s, p.balance_mart(), turnover, MONTHLY_REPORT_DATES), DM_F101_ROUND_F
+        f101.f101_report(spark, p.accounts, p.src.md_ledger_account_s, p.report_balances(MONTHLY_REPORT_DATES), turnover, MONTHLY_REPORT_DATES), DM_F101_ROUND_F
     )
     late = late_turnover(p.src.ft_posting_f, turnover, p.accounts, rates, periods)
     published = as_published(current, late_amounts(late, p.accounts, read_balances(p.wh, SEED_DAY, SEED_DAY), periods))
