@@ -282,7 +282,7 @@ def account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     p = LedgerPipeline(spark, source_dir, turnover_lag=0)
     p.fill_ledger(YEAR_END)
     return bal.account_statement(
-        bal.read_balances(p.wh, YEAR_START, YEAR_END),
+        p.balance_spans(),
         bal.read_balances(p.wh, SEED_DAY, SEED_DAY),
         turn.read_turnover(p.wh, YEAR_START, YEAR_END),
     )

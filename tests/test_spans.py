@@ -83,3 +83,20 @@ def test_revaluation_of_spans_finds_the_rate_of_each_day(spark, random_spans):
         bal.revalued_balances(used, twice, rate_rows, day(0), day(40)).collect()
     unused = spark.createDataFrame([(day(25), day(29), 0, D(1), D(1)), (day(32), day(33), 0, D(1), D(1))], SPAN)
     assert bal.revalued_balances(unused, twice, rate_rows, day(0), day(40)).count() == 7
+
+
+def test_statement_of_spans_has_each_days_turnover(spark, random_spans):
+    rng = random.Random(4)
+    seed = {n: D(n) for n in range(0, 30, 3)}
+    moved = {(n, day(at)): (D(rng.randrange(9)), D(rng.randrange(9))) for n in range(30) for at in rng.sample(range(41), 9)}
+    seed_rows = spark.createDataFrame([(day(-1), n, b, b) for n, b in seed.items()], DM_ACCOUNT_BALANCE_F.schema)
+    turnover = spark.createDataFrame([(on, n, c, c, d, d) for (n, on), (c, d) in moved.items()], DM_ACCOUNT_TURNOVER_F.schema)
+    found = bal.account_statement(spark.createDataFrame(random_spans, SPAN), seed_rows, turnover)
+    closing = by_day(random_spans)
+    known = {**closing, **{(n, day(-1)): b for n, b in seed.items()}}
+    expected = []
+    for (n, on), balance in closing.items():
+        credit, debet = moved.get((n, on), (D(0), D(0)))
+        expected.append((on, n, known.get((n, on - dt.timedelta(days=1))), debet, credit, balance))
+    schema = "on_date date, account_rk long, opening_balance decimal(23,8), debet_amount decimal(23,8), credit_amount decimal(23,8), closing_balance decimal(23,8)"
+    assert rows_of(found) == rows_of(spark.createDataFrame(expected, schema))
