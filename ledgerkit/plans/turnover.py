@@ -43,6 +43,9 @@ TURNOVER_OUT = [
     "debet_amount_rub",
 ]
 
+#: From so many days on, postings are dealt to tasks by day.
+DAYS_APART = 180
+
 
 def distinct_postings(postings: DataFrame) -> DataFrame:
     """One row per posting: equal in the five posting columns, whatever ``load_ts``."""
@@ -71,10 +74,16 @@ def posting_legs(postings: DataFrame, *keep: str) -> DataFrame:
     return postings.select(*keep, "oper_date", F.explode(legs).alias("leg")).select(*keep, "oper_date", "leg.*")
 
 
-def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date, repeats: bool = False) -> DataFrame:
-    """Credit and debit sums per ``(on_date, account_rk)``; postings with equal values count once unless ``repeats``."""
+def account_day_sums(postings: DataFrame, start: str | dt.date, end: str | dt.date, repeats: bool = False, by_day: bool = False) -> DataFrame:
+    """Credit and debit sums per ``(on_date, account_rk)``; postings with equal values count once unless ``repeats``.
+
+    With ``by_day`` the postings of a day come together once, to find copies and
+    to sum them alike; it suits ranges of many days.
+    """
     s, e = as_date(start), as_date(end)
     window = postings.filter(F.col("oper_date").between(F.lit(s), F.lit(e)))
+    if by_day:
+        window = window.select(*POSTING_COLUMNS).repartition("oper_date")
     return (
         posting_legs(window if repeats else distinct_postings(window))
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
@@ -97,7 +106,8 @@ def account_turnover(
     missing rate or a NULL rate converts at 1.
     """
     end = start if end is None else end
-    return convert_sums(account_day_sums(postings, start, end, repeats), accounts, rates, start, end)
+    by_day = not repeats and (as_date(end) - as_date(start)).days >= DAYS_APART
+    return convert_sums(account_day_sums(postings, start, end, repeats, by_day), accounts, rates, start, end)
 
 
 def with_account_terms(
