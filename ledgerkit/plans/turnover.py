@@ -44,7 +44,7 @@ TURNOVER_OUT = [
 ]
 
 #: From so many days on, postings are dealt to tasks by day.
-DAYS_APART = 180
+DAYS_APART = 60
 
 
 def distinct_postings(postings: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def account_turnover(
     missing rate or a NULL rate converts at 1.
     """
     end = start if end is None else end
-    by_day = not repeats and (as_date(end) - as_date(start)).days >= DAYS_APART
+    by_day = (as_date(end) - as_date(start)).days >= DAYS_APART
     return convert_sums(account_day_sums(postings, start, end, repeats, by_day), accounts, rates, start, end)
 
 
@@ -157,7 +157,12 @@ def convert_sums(
     sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:
     """Add ruble amounts to ``(on_date, account_rk, credit_amount, debet_amount)`` sums of ``[start, end]``."""
-    return with_account_terms(sums, accounts, rates, start, end).select(
+    return in_rubles(with_account_terms(sums, accounts, rates, start, end))
+
+
+def in_rubles(valued: DataFrame) -> DataFrame:
+    """Turnover rows of sums that have their ``rate``."""
+    return valued.select(
         "on_date",
         "account_rk",
         F.col("credit_amount").cast(MONEY).alias("credit_amount"),

@@ -46,3 +46,12 @@ def assert_same(df, folder: str, sql: str, views: dict | None = None) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
     )
+
+
+def plan(df) -> str:
+    """The physical plan, before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(df) -> int:
+    return sum("Exchange hashpartitioning" in line for line in plan(df).splitlines())

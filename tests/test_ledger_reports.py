@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.temporal import overlapping_pairs
 from ledgerkit.plans import activity, f101, ledger_jobs, loan_reports, turnover, version_repair
-from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_POSTING_ACTIVITY_F, F101_COLUMNS, F101_MEASURES, MD_LEDGER_ACCOUNT_S
+from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_POSTING_ACTIVITY_F, F101_COLUMNS, F101_MEASURES, FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S
 from ledgerkit.sources.store import Warehouse
 from ledgerkit.sources.tables import SourceFolder
-from tests.helpers import assert_same, rows_of
+from tests.helpers import assert_same, plan, rows_of
 
 FOLDERS = ["small_dir", "odd_dir"]
 
@@ -134,3 +134,9 @@ def test_only_changed_days_are_recomputed(spark, small_dir):
     assert refresh(altered) == [day("03-05"), day("03-07")]
     expected = turnover.account_turnover(altered, source.md_account_d, source.md_exchange_rate_d, first, last)
     assert rows_of(wh.read(DM_ACCOUNT_TURNOVER_F), expected.columns) == rows_of(expected)
+
+
+def test_turnover_of_a_quarter_shuffles_postings_once(spark):
+    none = [spark.createDataFrame([], t.schema) for t in (FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D)]
+    found = plan(turnover.account_turnover(*none, dt.date(2018, 1, 1), dt.date(2018, 4, 2)))
+    assert "hashpartitioning(oper_date" in found and "hashpartitioning(on_date" not in found
