@@ -171,10 +171,12 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------
 
-    def _writer(self, df: DataFrame, spec: TableSpec, mode: str):
+    def _writer(self, df: DataFrame, spec: TableSpec, mode: str, together: bool = False):
         rows = conform_columns(df, spec)
         if not spec.partition_by:
             return rows.write.mode(mode)
+        if together:
+            return rows.write.mode(mode).partitionBy(*spec.partition_by)
         # Rebalance on the slice columns: each slice lands in few tasks, so a
         # write makes a few files per slice instead of one per task and
         # slice, and AQE splits an oversized slice over several tasks.
@@ -266,19 +268,20 @@ class Warehouse:
         if files.exists(target) or not files.rename(draft, target):
             raise OSError(f"another job has changed the tables of {self.root} since this one began")
 
-    def replace_slices(self, df: DataFrame, spec: TableSpec, slices: Iterable[tuple] | None = None) -> None:
+    def replace_slices(self, df: DataFrame, spec: TableSpec, slices: Iterable[tuple] | None = None, together: bool = False) -> None:
         """Replace the named partition slices with the rows of ``df``.
 
         Partitions present in ``df`` are overwritten in one job (dynamic
         partition overwrite); a named slice that came out empty is cleared as
         well, so a recomputed day that lost all its rows is emptied.
         ``slices`` holds tuples of partition values, in ``partition_by`` order.
+        Rows whose slices are each in one task already (``together``) are written from there.
         """
         cols = spec.partition_by
         obs = Observation(f"slices_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.collect_set(F.struct(*cols)).alias("written"))
         (
-            self._writer(observed, spec, "overwrite")
+            self._writer(observed, spec, "overwrite", together)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(spec))
         )

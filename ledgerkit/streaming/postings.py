@@ -11,14 +11,14 @@ mart slices are recomputed from those stores.  A batch that is retried after
 a failure therefore rewrites the same rows instead of adding them twice,
 which with the checkpoint gives exactly-once results.
 
-State that grows with the data (which postings were already seen, the
-turnover added by each batch) lives in partitioned tables, not in the
-streaming state store, so it is bounded by storage rather than by executor
-memory; each batch reads only the days it touches.  Where days become final,
-batches only add their postings, and a day's copies are removed once, when it
-is published.  Balances are kept as
-spans of days in buckets of accounts, and a batch adds what it changed to
-the later spans of the buckets that it touches.
+State that grows with the data (which postings were already seen) lives in
+tables partitioned by day, not in the streaming state store, so it is bounded
+by storage rather than by executor memory; each batch reads only the days it
+touches.  A batch's postings are dealt to tasks by day once, which finds copies
+and writes the days alike.  Where days become final, batches only add their
+postings, and a day's copies are removed once, when it is published.  Balances
+are kept as spans of days in buckets of accounts, and a batch adds what it
+changed to the later spans of the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType
 
 from ledgerkit.functions.dates import utc_date
-from ledgerkit.functions.money import MONEY, to_rubles
+from ledgerkit.functions.money import MONEY, sum_or_zero, to_rubles
 from ledgerkit.operators.balance import add_turnover, balance_spans, spread_over_days
 from ledgerkit.plans import balances as bal
 from ledgerkit.plans import turnover as turn
-from ledgerkit.plans.loaders import distinct_extract
 from ledgerkit.schemas import (
     DM_ACCOUNT_TURNOVER_F,
     FT_POSTING_F,
@@ -43,28 +42,25 @@ from ledgerkit.schemas import (
 )
 from ledgerkit.sources.store import Warehouse
 
-MONEY_COLS = (("credit_amount", FT_POSTING_F.schema["credit_amount"].dataType), ("debet_amount", FT_POSTING_F.schema["debet_amount"].dataType))
-
 INGESTED_POSTINGS = TableSpec(
     "ingested_postings",
     "stream",
     FT_POSTING_F.columns + (("batch_id", LongType()),),
     partition_by=("oper_date", "batch_id"),
 )
+#: The postings that the turnover mart is made of; their time of arrival no longer matters.
+COUNTED_POSTINGS = TableSpec(
+    "counted_postings",
+    "stream",
+    tuple((c, FT_POSTING_F.schema[c].dataType) for c in POSTING_COLUMNS) + (("batch_id", LongType()),),
+    partition_by=("oper_date", "batch_id"),
+)
 POSTING_QUARANTINE = TableSpec(
     "posting_quarantine",
     "stream",
     FT_POSTING_F.columns + (("reason", StringType()), ("batch_id", LongType())),
     partition_by=("batch_id",),
 )
-TURNOVER_DELTAS = TableSpec(
-    "turnover_deltas",
-    "stream",
-    (("on_date", DateType()), ("account_rk", LongType()))
-    + MONEY_COLS
-    + (("batch_id", LongType()),),
-    partition_by=("on_date", "batch_id"),
-)
 BALANCE_SPANS = TableSpec(
     "balance_spans",
     "stream",
@@ -158,132 +154,103 @@ def batch_days(df: DataFrame, col: str = "oper_date") -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def fresh_postings(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Distinct postings of this batch not ingested by an earlier batch.
+def postings_so_far(wh: Warehouse, batch: DataFrame, batch_id: int, table: TableSpec) -> DataFrame:
+    """The distinct postings of all days that a batch touches, with the first batch that brought them as ``batch_id``.
 
-    Within the batch the earliest ``load_ts`` of a posting's copies is kept;
-    as the stream arrives in ``load_ts`` order, the first batch that sees a
-    posting holds its earliest copy.  Earlier batches are read only for the
-    days this batch touches (partition pruning on ``oper_date``).
+    The postings of a day are in one task.  Of a posting's copies the earliest
+    ``load_ts`` is kept, if ``table`` has it.  Earlier batches are read from
+    ``table``, only for the days of this batch (partition pruning on ``oper_date``).
     """
-    distinct = distinct_extract(batch, FT_POSTING_F)
-    days = batch_days(distinct)
-    if not days:
-        return distinct
-    seen = (
-        wh.read_if_written(INGESTED_POSTINGS)
-        .filter(F.col("oper_date").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
-        .select(*POSTING_COLUMNS)
-        .distinct()
-    )
-    cond = [distinct[c].eqNullSafe(seen[c]) for c in POSTING_COLUMNS]
-    return distinct.join(seen, cond, "left_anti")
-
-
-def store_postings(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
-    """Write this batch's new postings under its batch id; returns them read back."""
-    rows = fresh.withColumn("batch_id", F.lit(batch_id).cast(LongType()))
-    wh.replace_slices(rows, INGESTED_POSTINGS)
-    return (
-        wh.read_if_written(INGESTED_POSTINGS)
-        .filter(F.col("batch_id") == F.lit(batch_id))
-        .select(*FT_POSTING_F.names)
-    )
+    earlier = (F.col("batch_id") < F.lit(batch_id)) & F.col("oper_date").isin(batch_days(batch))
+    new = batch.withColumn("batch_id", F.lit(batch_id).cast(LongType())).select(*table.names)
+    both = new.unionByName(wh.read_if_written(table).filter(earlier).select(*table.names)).repartition("oper_date")
+    return both.groupBy(*POSTING_COLUMNS).agg(*[F.min(c).alias(c) for c in table.names if c not in POSTING_COLUMNS])
+
 
+def store_postings(wh: Warehouse, rows: DataFrame, batch_id: int, table: TableSpec) -> None:
+    """Write the postings that are new with this batch, each day by the task that has it."""
+    wh.replace_slices(rows.filter(F.col("batch_id") == F.lit(batch_id)), table, together=True)
 
-def store_deltas(wh: Warehouse, fresh: DataFrame, batch_id: int) -> None:
-    """Write the sums per account and day of some postings under a batch id; equal postings count once."""
-    lo, hi = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
-    deltas = turn.account_day_sums(fresh, lo, hi).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
-    wh.replace_slices(deltas, TURNOVER_DELTAS)
 
+def whole_days(wh: Warehouse, days: list[dt.date], batch_id: int) -> DataFrame:
+    """The distinct postings of days that no longer change, as if this batch had brought them all."""
+    stored = wh.read_if_written(COUNTED_POSTINGS).filter(F.col("oper_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
+    return turn.distinct_postings(stored.repartition("oper_date")).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
 
-def apply_turnover(wh: Warehouse, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Fold this batch's sums into the turnover mart.
 
-    For each touched ``(on_date, account_rk)`` the totals over all batches so
-    far are re-summed and converted to rubles, and only those rows of the
-    touched days are replaced.  Returns the touched keys.
+def batch_turnover(postings: DataFrame, days: list[dt.date], batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """The sums that a batch changed, with what holds for the account on the day; ``old_`` sums are those before the batch.
+
+    ``postings`` are all distinct ones of these days so far, with the batch that
+    brought them.  They never come from the mart, so a batch that is retried finds the same sums.
     """
-    touched = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("batch_id") == F.lit(batch_id)).select("on_date", "account_rk")
-    days = batch_days(touched, "on_date")
-    if not days:
-        return touched
-    totals = (
-        wh.read_if_written(TURNOVER_DELTAS)
-        .filter(F.col("on_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
-        .join(touched, ["on_date", "account_rk"], "left_semi")
-        .groupBy("on_date", "account_rk")
-        .agg(F.sum("credit_amount").alias("credit_amount"), F.sum("debet_amount").alias("debet_amount"))
-    )
-    updated = turn.convert_sums(totals, accounts, rates, min(days), max(days))
-    kept = (
-        wh.read_if_written(DM_ACCOUNT_TURNOVER_F)
-        .filter(F.col("on_date").isin(days))
-        .join(touched, ["on_date", "account_rk"], "left_anti")
+    sides = {"credit_amount": "credit", "debet_amount": "debet"}
+    old = F.col("batch_id") < F.lit(batch_id)
+    sums = (
+        turn.posting_legs(postings, "batch_id")
+        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+        .agg(
+            F.max("batch_id").alias("_last"),
+            *[sum_or_zero(c).alias(name) for name, c in sides.items()],
+            *[sum_or_zero(F.when(old, F.col(c))).alias(f"old_{name}") for name, c in sides.items()],
+        )
+        .filter(F.col("_last") == F.lit(batch_id))
+        .drop("_last")
     )
-    staged = wh.stage(kept.unionByName(updated.select(*kept.columns)), DM_ACCOUNT_TURNOVER_F)
-    wh.replace_slices(staged, DM_ACCOUNT_TURNOVER_F, [(d,) for d in days])
-    return touched
+    first, last = (min(days), max(days)) if days else (dt.date(1970, 1, 1),) * 2
+    return turn.with_account_terms(sums, accounts, rates, first, last)
 
 
-def publish_days(wh: Warehouse, days: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Write the turnover of whole days that no longer change; returns their keys.
+def update_turnover(wh: Warehouse, valued: DataFrame, days: list[dt.date]) -> None:
+    """Put the changed sums of some days into the turnover mart; all other rows keep their values.
 
-    Each day's postings are read here alone, from all batches, and copies count
-    once however far apart they arrived.  The days are recorded as final after their rows are in the mart, so a
-    batch that stops in between publishes them again.
+    Old and new rows of a day meet in the task that writes it.
     """
-    chosen = batch_days(days, "on_date")
-    if chosen:
-        store_deltas(wh, wh.read(INGESTED_POSTINGS).filter(F.col("oper_date").isin(chosen)), batch_id)
-    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(chosen) & (F.col("batch_id") == F.lit(batch_id)))
-    if chosen:
-        rows = turn.convert_sums(sums.drop("batch_id"), accounts, rates, min(chosen), max(chosen))
-        wh.replace_slices(rows, DM_ACCOUNT_TURNOVER_F, [(d,) for d in chosen])
-        final = wh.spark.createDataFrame([(d, batch_id) for d in chosen], FINAL_DAYS.schema)
-        wh.replace_slices(final, FINAL_DAYS)
-    return sums.select("on_date", "account_rk")
+    if not days:
+        return
+    amounts = turn.TURNOVER_OUT[2:]
+    rows = turn.in_rubles(valued).select("on_date", "account_rk", F.struct(F.lit(True).alias("_new"), *amounts).alias("_row"))
+    kept = wh.read_if_written(DM_ACCOUNT_TURNOVER_F).filter(F.col("on_date").isin(days))
+    both = rows.unionByName(kept.select("on_date", "account_rk", F.struct(F.lit(False).alias("_new"), *amounts).alias("_row")))
+    merged = both.repartition("on_date").groupBy("on_date", "account_rk").agg(F.max("_row").alias("_row"))
+    wh.replace_slices(merged.select("on_date", "account_rk", "_row.*").drop("_new"), DM_ACCOUNT_TURNOVER_F, together=True)
+
+
+def record_final(wh: Warehouse, days: list[dt.date], batch_id: int) -> None:
+    """Record days as final once their turnover is in the mart, so a batch that stops in between publishes them again."""
+    if days:
+        wh.replace_slices(wh.spark.createDataFrame([(d, batch_id) for d in days], FINAL_DAYS.schema), FINAL_DAYS)
 
 
 def open_days(wh: Warehouse, batch_id: int) -> DataFrame:
     """Days with postings that no batch before ``batch_id`` has published."""
     published = wh.read_if_written(FINAL_DAYS).filter(F.col("batch_id") < F.lit(batch_id)).select("on_date")
-    days = wh.read_if_written(INGESTED_POSTINGS).select(F.col("oper_date").alias("on_date")).distinct()
+    days = wh.read_if_written(COUNTED_POSTINGS).select(F.col("oper_date").alias("on_date")).distinct()
     return days.join(published, "on_date", "left_anti")
 
 
 def close_turnover(wh: Warehouse, accounts: DataFrame, rates: DataFrame) -> None:
     """Publish the days still open, once no more postings will arrive."""
-    last = wh.read_if_written(INGESTED_POSTINGS).agg(F.max("batch_id")).first()[0]
+    last = wh.read_if_written(COUNTED_POSTINGS).agg(F.max("batch_id")).first()[0]
     if last is not None:
-        publish_days(wh, open_days(wh, last + 1), last + 1, accounts, rates)
+        days = batch_days(open_days(wh, last + 1), "on_date")
+        update_turnover(wh, batch_turnover(whole_days(wh, days, last + 1), days, last + 1, accounts, rates), days)
+        record_final(wh, days, last + 1)
 
 
-def turnover_changes(
-    wh: Warehouse, touched: DataFrame, batch_id: int, accounts: DataFrame, rates: DataFrame, whole_days: bool = False
-) -> DataFrame:
-    """How this batch moved the turnover of the touched keys: ``on_date, account_rk, moved, moved_rub``.
+def turnover_changes(valued: DataFrame) -> DataFrame:
+    """How a batch moved the turnover that it changed: ``on_date, account_rk, moved, moved_rub``.
 
     A day's sum is converted and rounded as a whole, so the ruble change is the
-    difference between the sum with this batch and the one without it.  With
-    ``whole_days`` nothing of the days was known before.  Both sums come from
-    the stored sums of each batch, so a batch that is retried finds the same.
+    difference between the sum with this batch and the one without it.
     """
-    days = batch_days(touched, "on_date")
-    sums = wh.read_if_written(TURNOVER_DELTAS).filter(F.col("on_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
-    known = F.lit(False) if whole_days else F.col("batch_id") < F.lit(batch_id)
-    total = lambda which, name: F.coalesce(F.sum(F.when(which, F.col(name))), F.lit(0)).cast(MONEY)
-    sides = ("debet_amount", "credit_amount")
-    totals = sums.join(touched.distinct(), ["on_date", "account_rk"], "left_semi").groupBy("on_date", "account_rk").agg(
-        *[total(F.lit(True), c).alias(c) for c in sides], *[total(known, c).alias(f"old_{c}") for c in sides]
-    )
-    first, last = (min(days), max(days)) if days else (dt.date(1970, 1, 1),) * 2
-    valued = turn.with_account_terms(totals, accounts, rates, first, last)
-    more = lambda c: F.col(c) - F.col(f"old_{c}")
+    more = lambda c: (F.col(c) - F.col(f"old_{c}")).cast(MONEY)
     more_rub = lambda c: to_rubles(c, "rate") - to_rubles(f"old_{c}", "rate")
     return valued.select(
-        "on_date", "account_rk", (more(sides[0]) - more(sides[1])).alias("moved"), (more_rub(sides[0]) - more_rub(sides[1])).alias("moved_rub")
+        "on_date",
+        "account_rk",
+        (more("debet_amount") - more("credit_amount")).alias("moved"),
+        (more_rub("debet_amount") - more_rub("credit_amount")).alias("moved_rub"),
     )
 
 
@@ -331,7 +298,7 @@ def ingest_postings(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
         bad = reasoned.filter(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
         wh.replace_slices(bad, POSTING_QUARANTINE, [(batch_id,)])
         good = reasoned.filter(F.col("reason").isNull()).drop("reason")
-        store_postings(wh, fresh_postings(wh, good, batch_id), batch_id)
+        store_postings(wh, postings_so_far(wh, good, batch_id, INGESTED_POSTINGS), batch_id, INGESTED_POSTINGS)
         batch.unpersist()
 
     run_stream(stream, checkpoint, on_batch, "posting_ingest")
@@ -383,18 +350,31 @@ def maintain_turnover(
             )
             wh.replace_slices(late, LATE_ROW_COUNTS, [(batch_id,)])
             rows = batch.filter(~too_late)
-        if final_after_days is None:
-            fresh = store_postings(wh, fresh_postings(wh, rows, batch_id), batch_id)
-            store_deltas(wh, fresh, batch_id)
-            touched = apply_turnover(wh, batch_id, accounts, rates)
-        else:
-            store_postings(wh, distinct_extract(rows, FT_POSTING_F), batch_id)
+        final = final_after_days is not None
+        if final:
+            new = turn.distinct_postings(rows.repartition("oper_date")).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
+            store_postings(wh, new, batch_id, COUNTED_POSTINGS)
             arrived = F.lit(batch.agg(F.max(F.unix_micros("load_ts"))).first()[0])
             over = utc_midnight_micros(F.col("on_date"), final_after_days + 1) <= arrived
-            touched = publish_days(wh, open_days(wh, batch_id).filter(over), batch_id, accounts, rates)
+            days = batch_days(open_days(wh, batch_id).filter(over), "on_date")
+            postings = whole_days(wh, days, batch_id)
+        else:
+            postings = postings_so_far(wh, rows, batch_id, COUNTED_POSTINGS).persist()
+            days = batch_days(postings.filter(F.col("batch_id") == F.lit(batch_id)))
+        valued = batch_turnover(postings, days, batch_id, accounts, rates)
+        if balance_range is not None:
+            valued = valued.persist()
+        update_turnover(wh, valued, days)
         if balance_range is not None:
-            changes = turnover_changes(wh, touched, batch_id, accounts, rates, whole_days=final_after_days is not None)
-            refresh_balances(wh, changes, batch_id)
+            refresh_balances(wh, turnover_changes(valued), batch_id)
+            valued.unpersist()
+        if final:
+            record_final(wh, days, batch_id)
+        else:
+            # Last, as a write to the table that they were read from drops the kept rows.
+            # A batch that stops before finds its postings new again, with the same sums.
+            store_postings(wh, postings, batch_id, COUNTED_POSTINGS)
+            postings.unpersist()
         batch.unpersist()
 
     run_stream(stream, checkpoint, on_batch, "turnover")

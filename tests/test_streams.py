@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.operators import balance
+from ledgerkit.plans import turnover as turn
 from ledgerkit.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D
 from ledgerkit.sources.store import Change, Warehouse
 from ledgerkit.streaming import postings as sp
+from tests import helpers
 from tests.helpers import rows_of
 
 d = dt.date
@@ -128,3 +130,20 @@ def test_days_appear_once_they_are_final(spark, accounts, rates):
     sp.close_turnover(wh, accounts, rates)
     assert published() == {1: 11, 2: 15}
     assert {r.oper_date.day: r.late_rows for r in sp.late_row_counts(wh).collect()} == {1: 2}
+
+
+def test_a_batch_meets_the_postings_of_its_days_once(spark):
+    """One shuffle finds copies, old ones included, and serves both the sums and the files by day."""
+    wh = Warehouse.scratch(spark, "stream-test")
+
+    def batch(number, *amounts):
+        rows = spark.createDataFrame([(d(2018, 1, 1), 1, 2, D(n), D(n), at(number)) for n in amounts], FT_POSTING_F.schema)
+        return sp.postings_so_far(wh, rows, number, sp.COUNTED_POSTINGS)
+
+    sp.store_postings(wh, batch(1, 5, 5, 6), 1, sp.COUNTED_POSTINGS)
+    second = batch(2, 6, 7)
+    assert {(int(r.credit_amount), r.batch_id) for r in second.collect()} == {(5, 1), (6, 1), (7, 2)}
+    sums = turn.posting_legs(second, "batch_id").groupBy("oper_date", "account_rk").count()
+    assert helpers.shuffles(sums) == 1
+    sp.store_postings(wh, second, 2, sp.COUNTED_POSTINGS)
+    assert sorted(int(r.credit_amount) for r in wh.read(sp.COUNTED_POSTINGS).collect()) == [5, 6, 7]
