@@ -67,7 +67,8 @@ def upload_file(wh: Warehouse, lines: DataFrame, header: str, spec: TableSpec) -
     n = staged.count()
     if spec.key:
         table = wh.read(spec)
-        replaced = staged.join(table.select(*spec.key), list(spec.key), "left_semi").count()
+        # Keys are sorted and merged: a broadcast would gather all keys of the table in the driver.
+        replaced = staged.join(table.select(*spec.key).hint("merge"), list(spec.key), "left_semi").count()
         present = [c for c in spec.names if c in text.columns]
         wh.merge(staged, spec, lambda rows: upsert(rows, staged.select(*present), spec.key, spec.names))
     else:
