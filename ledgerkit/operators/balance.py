@@ -121,30 +121,34 @@ def balance_spans(
     )
 
 
-def add_turnover(spans: DataFrame, changes: DataFrame, turnover_lag: int = 1) -> DataFrame:
+def add_turnover(spans: DataFrame, changes: DataFrame, turnover_lag: int = 1, bucket: str | None = None) -> DataFrame:
     """The spans after late turnover: each change moves the later balances of its segment.
 
     ``changes`` holds ``on_date, account_rk, moved, moved_rub``: how much more
     was debited than credited on a day than the spans know of.  No earlier
     turnover is needed.  Changes on days without a balance count for nothing.
+    If both have a ``bucket`` of accounts, the result has it too, with each bucket in one task.
     """
+    keys = [bucket, "account_rk"] if bucket else ["account_rk"]
     fields = ["first_day", "last_day", "sign", "segment", "continues", "balance_out", "balance_out_rub"]
     none = F.lit(None).cast(DELTA)
     own_types = spans.select(F.struct(*fields).alias("_own")).schema["_own"].dataType
-    rows = spans.select("account_rk", F.col("first_day").alias("day"), F.struct(*fields).alias("_own"), none.alias("_d"), none.alias("_d_rub")).unionByName(
+    rows = spans.select(*keys, F.col("first_day").alias("day"), F.struct(*fields).alias("_own"), none.alias("_d"), none.alias("_d_rub")).unionByName(
         changes.select(
-            "account_rk", F.date_add("on_date", turnover_lag).alias("day"), F.lit(None).cast(own_types).alias("_own"),
+            *keys, F.date_add("on_date", turnover_lag).alias("day"), F.lit(None).cast(own_types).alias("_own"),
             F.col("moved").cast(DELTA).alias("_d"), F.col("moved_rub").cast(DELTA).alias("_d_rub"),
         )
     ).withColumn("_late", F.col("_own").isNull())
-    by_day = Window.partitionBy("account_rk").orderBy("day", "_late")
+    if bucket:
+        rows = rows.repartition(bucket)
+    by_day = Window.partitionBy(*keys).orderBy("day", "_late")
     placed = rows.withColumn("_own", F.last("_own", ignorenulls=True).over(by_day)).filter(
         ~F.col("_late") | ((F.col("_own.last_day") >= F.col("day")) & ((F.col("day") > F.col("_own.first_day")) | F.col("_own.continues")))
     )
-    within = Window.partitionBy("account_rk", "_own.segment").orderBy("day", "_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*keys, "_own.segment").orderBy("day", "_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     more = lambda c: F.coalesce(F.sum(_signed(F.col("_own.sign"), F.col(c)).cast(DELTA)).over(within), F.lit(0)).cast(RUNNING)
     return placed.select(
-        "account_rk",
+        *keys,
         F.col("day").alias("first_day"),
         F.least(F.col("_own.last_day"), F.date_sub(F.lead("day").over(by_day), 1)).alias("last_day"),
         (F.col("_own.balance_out") + more("_d")).cast(MONEY).alias("balance_out"),

@@ -79,7 +79,7 @@ BALANCE_SPANS = TableSpec(
     partition_by=("bucket",),
 )
 #: Buckets of accounts; a batch rewrites those with changes.
-BALANCE_BUCKETS = 64
+BALANCE_BUCKETS = 256
 LATE_ROW_COUNTS = TableSpec(
     "late_row_counts",
     "stream",
@@ -270,15 +270,15 @@ def seed_balances(wh: Warehouse, seed: DataFrame, accounts: DataFrame, start: dt
 def refresh_balances(wh: Warehouse, changes: DataFrame, batch_id: int) -> None:
     """Add a batch's changes to the later balances of their accounts.
 
-    Only buckets with a changed account are read and rewritten.  Each bucket
-    carries the last batch added to it: if a batch stopped between buckets,
-    its retry adds nothing twice.
+    Only buckets with a changed account are read and rewritten, each by the
+    task that adds its changes.  A bucket carries the last batch added to it:
+    if a batch stopped between buckets, its retry adds nothing twice.
     """
     changes = changes.withColumn("bucket", account_bucket())
     buckets = [r.bucket for r in changes.select("bucket").distinct().collect()]
     current = wh.read(BALANCE_SPANS).filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
-    rows = add_turnover(current, changes).withColumns({"batch_id": F.lit(batch_id).cast(LongType()), "bucket": account_bucket()})
-    wh.replace_slices(wh.stage(rows, BALANCE_SPANS), BALANCE_SPANS)
+    rows = add_turnover(current, changes, bucket="bucket").withColumn("batch_id", F.lit(batch_id).cast(LongType()))
+    wh.replace_slices(rows, BALANCE_SPANS, together=True)
 
 
 def streamed_balances(wh: Warehouse) -> DataFrame:

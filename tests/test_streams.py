@@ -147,3 +147,14 @@ def test_a_batch_meets_the_postings_of_its_days_once(spark):
     assert helpers.shuffles(sums) == 1
     sp.store_postings(wh, second, 2, sp.COUNTED_POSTINGS)
     assert sorted(int(r.credit_amount) for r in wh.read(sp.COUNTED_POSTINGS).collect()) == [5, 6, 7]
+
+
+def test_buckets_change_with_one_shuffle(spark):
+    """Balances and changes of a bucket meet once, in the task that can write it."""
+    own = [(n, n % 2, START, END, 1, START, False, D(n), D(0)) for n in range(4)]
+    spans = spark.createDataFrame(own, "account_rk long, bucket int, first_day date, last_day date, sign int, segment date, continues boolean, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    changes = spark.createDataFrame([(START, n, n % 2, D(7), D(1)) for n in (1, 2)], "on_date date, account_rk long, bucket int, moved decimal(23,8), moved_rub decimal(23,8)")
+    dealt = balance.add_turnover(spans, changes, bucket="bucket")
+    assert helpers.shuffles(dealt) == 1
+    assert rows_of(dealt.drop("bucket")) == rows_of(balance.add_turnover(spans, changes))
+    assert {(r.account_rk, r.bucket) for r in dealt.collect()} == {(n, n % 2) for n in range(4)}
