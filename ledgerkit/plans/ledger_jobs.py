@@ -267,13 +267,16 @@ def balance_daily_catchup(
 
     This is the scheduler's catch-up: one Spark job per day, in date order,
     each replacing its own slice.  :func:`account_balance_range` gives the
-    same rows in one pass.
+    same rows in one pass.  The account versions are dealt by account once and
+    kept, so a day moves only its balances and turnover.
     """
     p = LedgerPipeline(spark, source_dir)
     p.fill_turnover(POSTINGS_START, end)
     p.fill_seed()
+    accounts = p.accounts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "account_rk").persist()
     for d in day_list(start, end):
-        bal.write_balance_day(p.wh, p.accounts, p.turnover_mart(), d, p.turnover_lag)
+        bal.write_balance_day(p.wh, accounts, p.turnover_mart(), d, p.turnover_lag)
+    accounts.unpersist()
     return bal.read_balances(p.wh, start, end)
 
 
