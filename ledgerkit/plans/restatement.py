@@ -23,39 +23,49 @@ from ledgerkit.plans import turnover as turn
 from ledgerkit.plans.balances import read_balances, valid_spans
 from ledgerkit.plans.f101 import PERIOD
 from ledgerkit.plans.ledger_jobs import MONTHLY_REPORT_DATES, SEED_DAY, YEAR_END, LedgerPipeline
-from ledgerkit.plans.loaders import distinct_extract
-from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_F101_RESTATEMENT_F, DM_F101_ROUND_F, F101_MEASURES, FT_POSTING_F
+from ledgerkit.schemas import DM_ACCOUNT_TURNOVER_F, DM_F101_RESTATEMENT_F, DM_F101_ROUND_F, F101_MEASURES, POSTING_COLUMNS
 from ledgerkit.sources.store import Warehouse
 
 Periods = Sequence[tuple[dt.date, dt.date]]
 
 
-def late_turnover(postings: DataFrame, turnover: DataFrame, accounts: DataFrame, rates: DataFrame, periods: Periods) -> DataFrame:
+def late_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, periods: Periods) -> DataFrame:
     """The turnover that each period's report lacked: ``from_date, to_date, on_date, account_rk`` and both ruble amounts.
 
     Days before the period are included, as they count for its balances.
     Copies of a posting arrive with the first of them.  A day's sum is converted
     and rounded as a whole, so the difference is that between two whole sums.
+    Both sums come from postings that are dealt by day once; accounts and rates
+    are looked up only for days with late postings.
     """
     first, last = min(a for a, _ in periods) - dt.timedelta(days=1), max(b for _, b in periods)
     every = F.array(*[F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for a, b in periods])
     # The report date is the day after the period.
-    lacked = F.filter(every, lambda p: (F.col("oper_date") <= p["to_date"]) & (utc_date(F.col("load_ts")) > F.date_add(p["to_date"], 1)))
-    arrived = distinct_extract(postings.where(F.col("oper_date").between(F.lit(first), F.lit(last))), FT_POSTING_F)
+    lacked = F.filter(every, lambda p: (F.col("oper_date") <= p["to_date"]) & (F.col("_arrival") > F.date_add(p["to_date"], 1)))
+    by_day = (
+        postings.where(F.col("oper_date").between(F.lit(first), F.lit(last)))
+        .select(*POSTING_COLUMNS, utc_date(F.col("load_ts")).alias("_arrival"))
+        .repartition("oper_date")
+    )
+    arrived = by_day.groupBy(*POSTING_COLUMNS).agg(F.min("_arrival").alias("_arrival"))
     keys = ["on_date", "account_rk"]
-    late = (
-        turn.posting_legs(arrived.select("*", F.inline(lacked)), *PERIOD)
-        .groupBy(*PERIOD, F.col("oper_date").alias("on_date"), "account_rk")
-        .agg(sum_or_zero("debet").alias("late_debet"), sum_or_zero("credit").alias("late_credit"))
+    # Few sets of periods lack a posting, so a day's list for one account is short.
+    late = F.when(F.size("_lacked") > 0, F.struct("_lacked", "_debet", "_credit"))
+    sums = (
+        turn.posting_legs(arrived.select("*", lacked.alias("_lacked")), "_lacked")
+        .groupBy(F.col("oper_date").alias("on_date"), "account_rk", "_lacked")
+        .agg(sum_or_zero("debet").alias("_debet"), sum_or_zero("credit").alias("_credit"))
+        .groupBy(*keys)
+        .agg(sum_or_zero("_debet").alias("debet_amount"), sum_or_zero("_credit").alias("credit_amount"), F.collect_list(late).alias("_late"))
+        .where(F.size("_late") > 0)
     )
-    totals = turnover.select(*keys, "debet_amount", "credit_amount").join(late.select(*keys).distinct(), keys, "left_semi")
-    terms = turn.with_account_terms(totals, accounts, rates, first, last)
+    terms = turn.with_account_terms(sums, accounts, rates, first, last).select(*keys, "debet_amount", "credit_amount", "rate", F.inline("_late"))
 
     def rubles(side: str):
-        whole = F.col(f"{side}_amount")
-        return (to_rubles(whole, "rate") - to_rubles(whole - F.col(f"late_{side}"), "rate")).cast(MONEY).alias(f"{side}_amount_rub")
+        whole = F.first(f"{side}_amount")
+        return (to_rubles(whole, F.first("rate")) - to_rubles(whole - sum_or_zero(f"_{side}"), F.first("rate"))).cast(MONEY).alias(f"{side}_amount_rub")
 
-    return late.join(terms, keys).select(*PERIOD, *keys, rubles("debet"), rubles("credit"))
+    return terms.select("*", F.inline("_lacked")).groupBy(*PERIOD, *keys).agg(rubles("debet"), rubles("credit"))
 
 
 def late_balances(late: DataFrame, accounts: DataFrame, seed: DataFrame, periods: Periods) -> DataFrame:
@@ -130,11 +140,11 @@ def f101_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     p = LedgerPipeline(spark, source_dir)
     p.fill_ledger(YEAR_END)
     periods = [report_period(r) for r in MONTHLY_REPORT_DATES]
-    turnover, rates = p.turnover_mart(), p.src.md_exchange_rate_d
     current = p.wh.stage(
-        f101.f101_report(spark, p.accounts, p.src.md_ledger_account_s, p.report_balances(MONTHLY_REPORT_DATES), turnover, MONTHLY_REPORT_DATES), DM_F101_ROUND_F
+        f101.f101_report(spark, p.accounts, p.src.md_ledger_account_s, p.report_balances(MONTHLY_REPORT_DATES), p.turnover_mart(), MONTHLY_REPORT_DATES), DM_F101_ROUND_F
     )
-    late = late_turnover(p.src.ft_posting_f, turnover, p.accounts, rates, periods)
+    late = late_turnover(p.src.ft_posting_f, p.accounts, p.src.md_exchange_rate_d, periods).persist()
     published = as_published(current, late_amounts(late, p.accounts, read_balances(p.wh, SEED_DAY, SEED_DAY), periods))
     p.wh.replace_slices(published, DM_F101_ROUND_F, periods)
+    late.unpersist()
     return restate_reports(p.wh, current)

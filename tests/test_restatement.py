@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,9 +12,9 @@ import pyarrow.parquet as pq
 
 from ledgerkit.functions.dates import report_period
 from ledgerkit.plans import f101, ledger_jobs, restatement
-from ledgerkit.schemas import F101_MEASURES, POSTING_COLUMNS
+from ledgerkit.schemas import F101_MEASURES, FT_POSTING_F, POSTING_COLUMNS
 from ledgerkit.sources.store import Warehouse
-from tests.helpers import rows_of
+from tests.helpers import plan, rows_of
 from tests.ledger_model import Ledger
 
 
@@ -58,3 +59,21 @@ def test_restated_reports(spark, small_dir, tmp_path, monkeypatch):
     reports = f101.read_f101(used[0])
     assert rows_of(reports) == rows_of(ledger_jobs.f101_report_monthly(spark, small_dir))
     assert restatement.restate_reports(used[0], reports).isEmpty()
+
+
+def test_late_turnover_deals_postings_once(spark):
+    """A copy that arrives late changes nothing; late amounts are converted as part of the whole day's sum."""
+    day, on_time, late = dt.date(2018, 1, 10), dt.datetime(2018, 1, 11), dt.datetime(2018, 3, 5)
+    postings = [(day, 1, 2, 10, 10, on_time), (day, 1, 2, 10, 10, late), (day, 1, 2, 5, 5, late), (day, 3, 4, 7, 7, on_time)]
+    frame = lambda rows, spec: spark.createDataFrame(rows, spec.schema, verifySchema=False)
+    money = lambda r: (*r[:3], Decimal(r[3]), Decimal(r[4]), r[5])
+    accounts = spark.createDataFrame(
+        [(rk, dt.date(2017, 1, 1), dt.date(2050, 12, 31), 2, "40702840") for rk in (1, 2, 3)],
+        "account_rk long, data_actual_date date, data_actual_end_date date, currency_rk long, account_number string",
+    )
+    rates = spark.createDataFrame([(2, day, day, Decimal("60"))], "currency_rk long, data_actual_date date, data_actual_end_date date, reduced_cource decimal(14,8)")
+    periods = [report_period(dt.date(2018, m, 1)) for m in (2, 3, 4)]
+    found = restatement.late_turnover(frame([money(p) for p in postings], FT_POSTING_F), accounts, rates, periods)
+    assert sum("REPARTITION_BY_COL" in line for line in plan(found).splitlines()) == 1
+    moved = {(r.from_date, r.account_rk): (r.debet_amount_rub, r.credit_amount_rub) for r in found.collect()}
+    assert moved == {(a, rk): (300 * (rk == 2), 300 * (rk == 1)) for a, _ in periods[:2] for rk in (1, 2)}
